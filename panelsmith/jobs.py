@@ -275,21 +275,23 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 # Reports on the model freshly built from raw -------------------------------------------
 
 
-def _model(spark: SparkSession, root: str) -> DataFrame:
-    return model.model(_raw(spark, root))
+def _model(spark: SparkSession, root: str, columns: int) -> DataFrame:
+    """The freshly built model, reading only the first ``columns`` payload
+    columns of the tie order that a report needs."""
+    return model.model(_raw(spark, root), columns)
 
 
 def refreshed_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.kpi_summary(_model(spark, root))
+    return aggregates.kpi_summary(_model(spark, root, 1))
 
 
 def refreshed_yearly_summary(spark: SparkSession, root: str) -> DataFrame:
-    return aggregates.model_yearly_summary(_model(spark, root))
+    return aggregates.model_yearly_summary(_model(spark, root, 3))
 
 
 def refreshed_top_by_views(spark: SparkSession, root: str) -> DataFrame:
     return topk.model_top(
-        _model(spark, root),
+        _model(spark, root, 2),
         [F.col("views").desc_nulls_last()],
         5,
         ["title", "published_date", "views", "review_score", "cost_eur"],
@@ -297,7 +299,7 @@ def refreshed_top_by_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refreshed_top_by_value(spark: SparkSession, root: str) -> DataFrame:
-    m = _model(spark, root).withColumn(
+    m = _model(spark, root, 1).withColumn(
         "views_per_euro", topk.views_per_euro(F.col("views"), F.col("cost_eur"))
     )
     return topk.model_top(

@@ -141,14 +141,18 @@ def distinct_key_count(df: DataFrame, label: str, key: str = KEY) -> DataFrame:
     return row_count(df.select(key).distinct(), label)
 
 
-def approx_distinct(df: DataFrame, key: str = KEY, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct non-NULL keys.
-
-    With a relative standard deviation of 0.5% the estimate stays within 2% of
-    the exact count with overwhelming probability. The sketch is merged by
-    register-wise maximum, so row order and partitioning do not change it.
+def approx_distinct(df: DataFrame, key: str = KEY, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct non-NULL keys, from a DataSketches HLL
+    sketch with 2**lg_k buckets.
+
+    At lg_k = 16 the relative standard error is about 0.4%, so the estimate
+    stays within 2% of the exact count with overwhelming probability. Each
+    task builds one fixed-size sketch and the sketches are merged by union,
+    so only sketches are shuffled, and row order and partitioning do not
+    change the estimate.
     """
-    return df.agg(F.approx_count_distinct(key, rsd).cast("double").alias("distinct_ids"))
+    sketch = F.hll_sketch_agg(F.col(key), lg_k)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_ids"))
 
 
 # Reference SQL (DuckDB) over ``comic_dim`` and ``comic_metrics``. Means are

@@ -20,20 +20,37 @@ from ..operators.cleaning import clean_text, with_letter_count
 from ..operators.dedup import latest_per_key
 from ..sources import tables
 
-# Columns staging reads from raw; source_url and raw_json are never read.
-_STAGING_INPUT = [c for c in schemas.RAW_COLUMNS if c not in ("source_url", "raw_json")]
+# Payload columns of a staged row, in the order that breaks ties between raw
+# rows of one id fetched at the same time. source_url and raw_json are never
+# read.
+TIE_ORDER = [
+    "title", "published_date", "year", "month", "day",
+    "safe_title", "alt", "img_url", "transcript", "news", "link",
+]
+
+
+def latest_rows(raw: DataFrame, columns: int = len(TIE_ORDER)) -> DataFrame:
+    """The latest raw row of each comic id, reading only comic_id, fetched_at
+    and the first ``columns`` payload columns of ``TIE_ORDER``.
+
+    Ties on fetched_at are broken by the columns read, in that order, so a
+    narrow read keeps the same values as the full one for every column it
+    reads, and reports that need only a title never read transcripts.
+    """
+    kept = TIE_ORDER[:columns]
+    return latest_per_key(
+        raw.select("comic_id", "fetched_at", *kept),
+        "comic_id",
+        [F.col("fetched_at").desc_nulls_last()],
+        kept,
+    )
 
 
 def staging(raw: DataFrame) -> DataFrame:
     """One cleaned row per comic id: the latest fetch (rows tied on
     fetched_at are ordered by their content), trimmed text, blank text as
     NULL except in title, and ``title_letter_count``."""
-    latest = latest_per_key(
-        raw.select(*_STAGING_INPUT),
-        "comic_id",
-        [F.col("fetched_at").desc_nulls_last()],
-        [c for c in _STAGING_INPUT if c not in ("comic_id", "fetched_at")],
-    )
+    latest = latest_rows(raw)
     return with_letter_count(clean_text(latest)).select(*schemas.STAGING_COLUMNS)
 
 
@@ -61,15 +78,19 @@ def fact_build(dim: DataFrame) -> DataFrame:
     )
 
 
-def model(raw: DataFrame) -> DataFrame:
+def model(raw: DataFrame, columns: int = len(TIE_ORDER)) -> DataFrame:
     """Dimension and fact columns of every comic side by side.
 
     Both tables hold exactly one row per distinct comic_id of the same
     staging rows, so joining them on comic_id is the identity; the model is
-    one projection of staging and needs no join or second shuffle.
+    one projection of staging and needs no join or second shuffle. With
+    ``columns`` below the full count only the leading payload columns of
+    ``TIE_ORDER`` are read and the others are NULL.
     """
-    dim = dim_build(staging(raw))
-    return dim.select(
+    latest = latest_rows(raw, columns)
+    missing = {c: F.lit(None).cast(raw.schema[c].dataType) for c in TIE_ORDER[columns:]}
+    stage = with_letter_count(clean_text(latest.withColumns(missing)))
+    return dim_build(stage.select(*schemas.STAGING_COLUMNS)).select(
         *schemas.DIM_COLUMNS,
         seeded_views(F.col("comic_id")).alias("views"),
         seeded_review_score(F.col("comic_id")).alias("review_score"),
@@ -126,10 +147,10 @@ SELECT comic_id,
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY comic_id
-    ORDER BY fetched_at DESC NULLS LAST, month NULLS FIRST, day NULLS FIRST,
-             year NULLS FIRST, title NULLS FIRST, safe_title NULLS FIRST,
-             alt NULLS FIRST, img_url NULLS FIRST, transcript NULLS FIRST,
-             news NULLS FIRST, link NULLS FIRST, published_date NULLS FIRST) AS rn
+    ORDER BY fetched_at DESC NULLS LAST, title NULLS FIRST, published_date NULLS FIRST,
+             year NULLS FIRST, month NULLS FIRST, day NULLS FIRST,
+             safe_title NULLS FIRST, alt NULLS FIRST, img_url NULLS FIRST,
+             transcript NULLS FIRST, news NULLS FIRST, link NULLS FIRST) AS rn
   FROM raw_comics
 ) WHERE rn = 1
 """

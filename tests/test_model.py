@@ -116,3 +116,23 @@ def test_refreshed_reports_one_row_per_comic(spark, data_dir):
     top = jobs.refreshed_top_by_views(spark, root).collect()
     assert len(top) == 5
     assert [r["views"] for r in top] == sorted((r["views"] for r in top), reverse=True)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_narrow_model_reads_agree_with_full_model(spark, data_dir, scale):
+    raw = spark.read.schema(schemas.RAW).parquet(f"{data_dir}/{scale}/raw_comics.parquet")
+    full = {r["comic_id"]: r for r in model.model(raw).collect()}
+    for columns in range(1, len(model.TIE_ORDER)):
+        kept = ["comic_id", "views", "review_score", "cost_eur", "title_letter_count", "title"]
+        narrow = model.model(raw, columns).collect()
+        assert len(narrow) == len(full)
+        for r in narrow:
+            assert all(r[c] == full[r["comic_id"]][c] for c in kept), (columns, r["comic_id"])
+
+
+def test_refreshed_kpi_reads_only_id_time_and_title(spark, data_dir):
+    from panelsmith import jobs
+
+    plan = jobs.refreshed_kpi_summary(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    schema_part = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert schema_part.startswith("struct<comic_id:bigint,title:string,fetched_at:timestamp>")
