@@ -96,8 +96,16 @@ def missing_ids(raw: DataFrame, head: int, block: int = HOLE_BLOCK) -> DataFrame
 def fetch_status(ids: DataFrame, feed: DataFrame) -> DataFrame:
     """Each id with its fetch, the latest attempt requesting it (greatest
     fetched_at, then fetch_id), classified. Ids never requested get
-    ``fetched = false``."""
-    latest = feedsrc.latest_attempt_per_id(feed)
+    ``fetched = false``.
+
+    The feed is first narrowed to attempts for the wanted ids (a semi join,
+    broadcast by adaptive execution when the id set turns out small), so the
+    latest-attempt window and the JSON parsing see only those attempts.
+    """
+    wanted = feed.join(
+        ids.select(F.col("comic_id").alias("requested_id")), "requested_id", "left_semi"
+    )
+    latest = feedsrc.latest_attempt_per_id(wanted)
     joined = ids.join(latest, ids["comic_id"] == latest["requested_id"], "left").select(
         ids["comic_id"].alias("wanted_id"), *[latest[c] for c in latest.columns]
     )

@@ -12,7 +12,7 @@ def fetch_outcome_summary(feed: DataFrame) -> DataFrame:
     """Attempts per UTC day of fetched_at, kind ('head' for polls of the
     latest endpoint, else 'comic') and outcome; repeated landings count
     once."""
-    c = feedsrc.classify(feedsrc.distinct_attempts(feed))
+    c = feedsrc.attempt_outcomes(feed)
     # Calendar day in UTC, from epoch microseconds, whatever the session zone.
     utc_day = F.date_from_unix_date(
         F.floor(F.unix_micros(F.col("fetched_at")) / F.lit(86_400_000_000.0)).cast("int")
@@ -28,7 +28,7 @@ def unknown_payload_keys(feed: DataFrame) -> DataFrame:
     """Top-level keys outside the eleven known ones, in attempts with status
     200 whose body is one JSON object: ``key_name``, ``attempts`` (attempts
     whose body has it) and ``first_seen`` (earliest fetched_at)."""
-    ok = feedsrc.distinct_attempts(feed.where(F.col("http_status") == 200))
+    ok = feed.where(F.col("http_status") == 200)
     keys = feedsrc.payload_keys(F.col("body"))
     well_formed = feedsrc.payload(F.col("body")).isNotNull() & keys.isNotNull()
     known = F.array(*[F.lit(k) for k in feedsrc.PAYLOAD_KEYS])
@@ -37,7 +37,8 @@ def unknown_payload_keys(feed: DataFrame) -> DataFrame:
         "fetched_at",
         F.explode(F.array_distinct(F.array_except(keys, known))).alias("key_name"),
     )
-    return extra.groupBy("key_name").agg(
+    # Copies of an attempt carry the same keys; count each attempt once.
+    return extra.dropDuplicates(["fetch_id", "key_name"]).groupBy("key_name").agg(
         F.count(F.lit(1)).alias("attempts"), F.min("fetched_at").alias("first_seen")
     )
 

@@ -96,9 +96,13 @@ def distinct_attempts(feed: DataFrame) -> DataFrame:
 def attempt_outcomes(feed: DataFrame) -> DataFrame:
     """Classify every distinct attempt: ``fetch_id, requested_id, source_url,
     fetched_at, outcome, comic_id``. comic_id is the payload's num when the
-    payload is well formed (outcome 'ok' or 'bad_date')."""
-    c = classify(distinct_attempts(feed))
-    return c.select(
+    payload is well formed (outcome 'ok' or 'bad_date').
+
+    Copies of an attempt are equal in every column, so they classify alike:
+    attempts are classified where they are read and only the small outcome
+    rows are shuffled to drop the copies; bodies never cross the network.
+    """
+    c = classify(feed).select(
         "fetch_id",
         "requested_id",
         "source_url",
@@ -106,6 +110,7 @@ def attempt_outcomes(feed: DataFrame) -> DataFrame:
         "outcome",
         F.when(F.col("outcome").isin(OK, BAD_DATE), F.col("num")).alias("comic_id"),
     )
+    return distinct_attempts(c)
 
 
 def raw_rows(classified: DataFrame, *extra: Column) -> DataFrame:

@@ -7,7 +7,8 @@ files of one job, a replace overwrites the directory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .. import schemas
@@ -58,24 +59,27 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def append_rows(batch: DataFrame, path: str) -> int:
     """Append a batch to a table in one write and return its row count.
 
-    The batch is materialised once with ``checkpoint()`` (in the session's
-    checkpoint directory), so the count and the appended rows come from the
-    same evaluation. An empty batch writes nothing at all.
+    An empty batch writes nothing at all: emptiness is probed first with a
+    one-row limit, and the rows are counted by an observation of the write
+    job itself, so the batch is evaluated once more only to find its first
+    row.
     """
-    stored = batch.checkpoint(eager=True)
-    rows = stored.count()
-    if rows:
-        stored.write.mode("append").parquet(path)
-    return rows
+    if batch.isEmpty():
+        return 0
+    return _observed_write(batch, path, "append")
 
 
 def replace_table(result: DataFrame, path: str) -> int:
-    """Overwrite a table with a query result and return the rows written.
+    """Overwrite a table with a query result and return the rows written,
+    counted by an observation of the write job.
 
     No earlier row survives. The overwrite is not atomic: a reader during the
     write may see a partial table.
     """
-    stored = result.checkpoint(eager=True)
-    rows = stored.count()
-    stored.write.mode("overwrite").parquet(path)
-    return rows
+    return _observed_write(result, path, "overwrite")
+
+
+def _observed_write(df: DataFrame, path: str, mode: str) -> int:
+    observation = Observation()
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    return int(observation.get["rows"])
