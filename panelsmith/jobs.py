@@ -18,7 +18,7 @@ from .operators import aggregates, checks, joins, topk
 from .operators.cleaning import clean_text as clean_text_op
 from .operators.cleaning import with_letter_count
 from .operators.dedup import dedup_latest as dedup_latest_op
-from .plans import ingest, model, monitoring
+from .plans import audit, ingest, model, monitoring
 from .sources import feed as feedsrc
 from .sources import tables
 
@@ -308,3 +308,26 @@ def refreshed_top_by_value(spark: SparkSession, root: str) -> DataFrame:
         5,
         ["title", "views", "cost_eur", "views_per_euro", "review_score"],
     )
+
+
+# Audits and feed health ------------------------------------------------------------
+
+
+def comic_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct cleaned (title, alt) versions of every comic in raw."""
+    return audit.comic_version_history(_raw(spark, root))
+
+
+def dim_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Stored dimension against the dimension rebuilt from raw, per comic."""
+    return audit.dim_drift(_dim(spark, root), _raw(spark, root))
+
+
+def persistent_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Requested ids whose every landed attempt failed."""
+    return monitoring.persistent_failures(_feed(spark, root))
+
+
+def landing_delay_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Attempts and late landings per landed day."""
+    return monitoring.landing_delay_summary(_feed(spark, root))

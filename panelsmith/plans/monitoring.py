@@ -70,3 +70,69 @@ SELECT key_name, count(*) AS attempts, min(fetched_at) AS first_seen FROM extra
 
 
 FETCH_OUTCOME_SUMMARY_SQL, UNKNOWN_PAYLOAD_KEYS_SQL = _monitoring_sql()
+
+
+def persistent_failures(feed: DataFrame) -> DataFrame:
+    """Requested comic ids with at least one landed attempt and none valid:
+    ``comic_id``, ``attempts``, ``first_fetched_at``, ``last_fetched_at`` and
+    ``last_outcome`` (of the latest attempt: greatest fetched_at, then
+    fetch_id). Attempts are reduced per id map-side, so an id retried very
+    often costs one partial row per task."""
+    outcomes = feedsrc.attempt_outcomes(feed.where(F.col("requested_id").isNotNull()))
+    per_id = outcomes.groupBy("requested_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("outcome") == feedsrc.OK).alias("valid"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max_by("outcome", F.struct("fetched_at", "fetch_id")).alias("last_outcome"),
+    )
+    return per_id.where(F.col("valid") == 0).select(
+        F.col("requested_id").alias("comic_id"), "attempts", "first_fetched_at",
+        "last_fetched_at", "last_outcome",
+    )
+
+
+# An attempt counts as landing late when it reaches storage more than this
+# many seconds after it was sent.
+LATE_AFTER_SECONDS = 3600
+
+
+def landing_delay_summary(feed: DataFrame) -> DataFrame:
+    """Per UTC day of landed_at: ``attempts`` (distinct fetch_id),
+    ``late_attempts`` (landed more than an hour after the fetch) and
+    ``max_delay_seconds``."""
+    attempts = feedsrc.distinct_attempts(feed.select("fetch_id", "fetched_at", "landed_at"))
+    delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000.0)
+    landed_day = F.date_from_unix_date(
+        F.floor(F.unix_micros(F.col("landed_at")) / F.lit(86_400_000_000.0)).cast("int")
+    )
+    return attempts.groupBy(landed_day.alias("landed_date")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(delay > F.lit(LATE_AFTER_SECONDS)).alias("late_attempts"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
+def _more_monitoring_sql():
+    from ..sources.feed import CLASSIFIED_ATTEMPTS_SQL
+
+    failures = f"""
+WITH {CLASSIFIED_ATTEMPTS_SQL}
+SELECT requested_id AS comic_id, count(*) AS attempts, min(fetched_at) AS first_fetched_at,
+       max(fetched_at) AS last_fetched_at, arg_max(outcome, (fetched_at, fetch_id)) AS last_outcome
+FROM classified WHERE requested_id IS NOT NULL
+GROUP BY requested_id HAVING count(*) FILTER (WHERE outcome = 'ok') = 0
+"""
+    delays = f"""
+WITH a AS (SELECT DISTINCT ON (fetch_id) fetch_id, fetched_at, landed_at FROM feed_fetches),
+d AS (SELECT *, (epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000.0 AS delay FROM a)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch_us(landed_at) / 86400000000) AS INTEGER) AS DATE)
+         AS landed_date,
+       count(*) AS attempts, count(*) FILTER (WHERE delay > {LATE_AFTER_SECONDS}) AS late_attempts,
+       max(delay) AS max_delay_seconds
+FROM d GROUP BY ALL
+"""
+    return failures, delays
+
+
+PERSISTENT_FAILURES_SQL, LANDING_DELAY_SUMMARY_SQL = _more_monitoring_sql()

@@ -8,7 +8,7 @@ import pytest
 
 from panelsmith import jobs
 from panelsmith.operators import aggregates, checks, cleaning, dedup, joins, topk
-from panelsmith.plans import ingest, model, monitoring
+from panelsmith.plans import audit, ingest, model, monitoring
 from panelsmith.sources import feed
 
 PAIRS = [
@@ -46,6 +46,9 @@ PAIRS = [
     (jobs.quality_gate, checks.QUALITY_GATE_SQL),
     (jobs.fetch_outcome_summary, monitoring.FETCH_OUTCOME_SUMMARY_SQL),
     (jobs.unknown_payload_keys, monitoring.UNKNOWN_PAYLOAD_KEYS_SQL),
+    (jobs.comic_version_history, audit.COMIC_VERSION_HISTORY_SQL),
+    (jobs.persistent_failures, monitoring.PERSISTENT_FAILURES_SQL),
+    (jobs.landing_delay_summary, monitoring.LANDING_DELAY_SUMMARY_SQL),
 ]
 
 TABLES = ["feed_fetches", "raw_comics", "comic_dim", "comic_metrics"]
