@@ -1,13 +1,16 @@
-"""FarmHash Fingerprint64 (farmhashna) as a vectorised pandas UDF.
+"""FarmHash Fingerprint64 (farmhashna) as a vectorised Arrow UDF.
 
 Spark ships ``hash`` (Murmur3) and ``xxhash64``, but the seeded measures are
 defined on the FarmHash fingerprint, so that the same id gives the same value
-on any machine. The hash runs in Arrow batches over NumPy ``uint64`` arrays,
-where multiplication wraps modulo 2**64 as the algorithm requires (64-bit
-column arithmetic in Spark raises on overflow under ANSI mode).
-
-Inputs of up to 64 bytes, which covers every decimal id with any salt, take
-the vectorised path; longer ones use the scalar loop of the same algorithm.
+on any machine. The hash runs on Arrow batches: the string buffers are read
+straight into NumPy ``uint64`` arithmetic (no Python object per row), where
+multiplication wraps modulo 2**64 as the algorithm requires (64-bit column
+arithmetic in Spark raises on overflow under ANSI mode).
+
+Strings are hashed in groups of equal byte length, so every read of the
+algorithm is a column slice of a byte block. Inputs of up to 64 bytes, which
+covers every decimal id with any salt, take this vectorised path; longer ones
+use the scalar loop of the same algorithm.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,81 +53,55 @@ def _len16(u, v, mul):
     return b * mul
 
 
-def _fetch(buf: np.ndarray, off: np.ndarray, width: int) -> np.ndarray:
-    """Little-endian unsigned reads of ``width`` bytes at per-row offsets."""
-    rows = np.arange(buf.shape[0])[:, None]
-    cols = off[:, None] + np.arange(width)[None, :]
-    picked = np.ascontiguousarray(buf[rows, cols])
+def _word(block: np.ndarray, at: int, width: int = 8) -> np.ndarray:
+    """Little-endian unsigned reads of ``width`` bytes at byte ``at`` of every
+    row of an (m, n) byte block."""
     dtype = "<u8" if width == 8 else "<u4"
-    return picked.view(dtype).ravel().astype(np.uint64)
+    return np.ascontiguousarray(block[:, at : at + width]).view(dtype).ravel().astype(np.uint64)
 
 
-def _hash_short(buf: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Vectorised fingerprint of rows whose byte length is at most 64."""
-    out = np.empty(len(n), dtype=np.uint64)
+def _hash_length(block: np.ndarray, n: int) -> np.ndarray:
+    """Fingerprints of m strings of the same byte length n <= 64, given as an
+    (m, n) byte block. With n fixed every read is at a constant offset."""
+    m = block.shape[0]
     k0, k1, k2 = _U(K0), _U(K1), _U(K2)
-    nn = n.astype(np.uint64)
-    mul = k2 + nn * _U(2)
-    zero = np.zeros(len(n), dtype=np.int64)
-
+    mul = k2 + _U(2 * n)
     with np.errstate(over="ignore"):
-        m = n == 0
-        out[m] = k2
-
-        m = (n > 0) & (n < 4)
-        if m.any():
-            b, ln = buf[m], n[m]
-            r = np.arange(len(ln))
-            a0 = b[r, 0].astype(np.uint64)
-            b0 = b[r, ln >> 1].astype(np.uint64)
-            c0 = b[r, ln - 1].astype(np.uint64)
-            y = a0 + (b0 << _U(8))
-            z = ln.astype(np.uint64) + (c0 << _U(2))
-            out[m] = _shift_mix(y * k2 ^ z * k0) * k2
-
-        m = (n >= 4) & (n < 8)
-        if m.any():
-            b, ln, mu = buf[m], n[m], mul[m]
-            a = _fetch(b, zero[m], 4)
-            c = _fetch(b, ln - 4, 4)
-            out[m] = _len16(ln.astype(np.uint64) + (a << _U(3)), c, mu)
-
-        m = (n >= 8) & (n <= 16)
-        if m.any():
-            b, ln, mu = buf[m], n[m], mul[m]
-            a = _fetch(b, zero[m], 8) + k2
-            bb = _fetch(b, ln - 8, 8)
-            c = _rot(bb, 37) * mu + a
-            d = (_rot(a, 25) + bb) * mu
-            out[m] = _len16(c, d, mu)
-
-        m = (n > 16) & (n <= 32)
-        if m.any():
-            b, ln, mu = buf[m], n[m], mul[m]
-            a = _fetch(b, zero[m], 8) * k1
-            bb = _fetch(b, zero[m] + 8, 8)
-            c = _fetch(b, ln - 8, 8) * mu
-            d = _fetch(b, ln - 16, 8) * k2
-            out[m] = _len16(
-                _rot(a + bb, 43) + _rot(c, 30) + d, a + _rot(bb + k2, 18) + c, mu
-            )
-
-        m = (n > 32) & (n <= 64)
-        if m.any():
-            b, ln, mu = buf[m], n[m], mul[m]
-            z0 = zero[m]
-            a = _fetch(b, z0, 8) * k2
-            bb = _fetch(b, z0 + 8, 8)
-            c = _fetch(b, ln - 8, 8) * mu
-            d = _fetch(b, ln - 16, 8) * k2
-            y = _rot(a + bb, 43) + _rot(c, 30) + d
-            z = _len16(y, a + _rot(bb + k2, 18) + c, mu)
-            e = _fetch(b, z0 + 16, 8) * mu
-            f = _fetch(b, z0 + 24, 8)
-            g = (y + _fetch(b, ln - 32, 8)) * mu
-            h = (z + _fetch(b, ln - 24, 8)) * mu
-            out[m] = _len16(_rot(e + f, 43) + _rot(g, 30) + h, e + _rot(f + a, 18) + g, mu)
-    return out
+        if n == 0:
+            return np.full(m, k2, dtype=np.uint64)
+        if n < 4:
+            a = block[:, 0].astype(np.uint64)
+            b = block[:, n >> 1].astype(np.uint64)
+            c = block[:, n - 1].astype(np.uint64)
+            y = a + (b << _U(8))
+            z = _U(n) + (c << _U(2))
+            return _shift_mix(y * k2 ^ z * k0) * k2
+        if n < 8:
+            a = _word(block, 0, 4)
+            return _len16(_U(n) + (a << _U(3)), _word(block, n - 4, 4), mul)
+        if n <= 16:
+            a = _word(block, 0) + k2
+            b = _word(block, n - 8)
+            c = _rot(b, 37) * mul + a
+            d = (_rot(a, 25) + b) * mul
+            return _len16(c, d, mul)
+        if n <= 32:
+            a = _word(block, 0) * k1
+            b = _word(block, 8)
+            c = _word(block, n - 8) * mul
+            d = _word(block, n - 16) * k2
+            return _len16(_rot(a + b, 43) + _rot(c, 30) + d, a + _rot(b + k2, 18) + c, mul)
+        a = _word(block, 0) * k2
+        b = _word(block, 8)
+        c = _word(block, n - 8) * mul
+        d = _word(block, n - 16) * k2
+        y = _rot(a + b, 43) + _rot(c, 30) + d
+        z = _len16(y, a + _rot(b + k2, 18) + c, mul)
+        e = _word(block, 16) * mul
+        f = _word(block, 24)
+        g = (y + _word(block, n - 32)) * mul
+        h = (z + _word(block, n - 24)) * mul
+        return _len16(_rot(e + f, 43) + _rot(g, 30) + h, e + _rot(f + a, 18) + g, mul)
 
 
 # Scalar version of the algorithm for inputs over 64 bytes, on Python ints.
@@ -202,36 +180,61 @@ def _hash_long(s: bytes) -> int:
     )
 
 
+def _fingerprint_buffers(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Fingerprints of the strings ``data[offsets[i]:offsets[i+1]]``, hashed
+    in groups of equal byte length."""
+    starts = offsets[:-1]
+    lengths = offsets[1:] - starts
+    out = np.zeros(len(lengths), dtype=np.uint64)
+    for n in np.unique(lengths):
+        n = int(n)
+        idx = np.flatnonzero(lengths == n)
+        if n > 64:
+            for k in idx:
+                out[k] = _U(_hash_long(data[starts[k] : starts[k] + n].tobytes()))
+            continue
+        block = data[starts[idx][:, None] + np.arange(n)[None, :]]
+        out[idx] = _hash_length(block, n)
+    return out.view(np.int64)
+
+
 def fingerprint_bytes(items: list[bytes]) -> np.ndarray:
     """Signed 64-bit fingerprints of a list of byte strings."""
-    n = np.fromiter((len(b) for b in items), dtype=np.int64, count=len(items))
-    out = np.zeros(len(items), dtype=np.uint64)
-    short = n <= 64
-    if short.any():
-        idx = np.flatnonzero(short)
-        buf = np.zeros((len(idx), 72), dtype=np.uint8)
-        for row, k in enumerate(idx):
-            b = items[k]
-            buf[row, : len(b)] = np.frombuffer(b, dtype=np.uint8)
-        out[idx] = _hash_short(buf, n[idx])
-    for k in np.flatnonzero(~short):
-        out[k] = _U(_hash_long(items[k]))
-    return out.view(np.int64)
+    lengths = np.fromiter((len(b) for b in items), dtype=np.int64, count=len(items))
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    data = np.frombuffer(b"".join(items), dtype=np.uint8)
+    return _fingerprint_buffers(data, offsets)
+
+
+def fingerprint_arrow(values: pa.Array) -> pa.Array:
+    """Fingerprints of the UTF-8 bytes of each string of an Arrow array, read
+    straight from its offset and data buffers; NULL stays NULL."""
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    if pa.types.is_string(values.type):
+        values = values.cast(pa.large_string())
+    n = len(values)
+    if n == 0:
+        return pa.array([], type=pa.int64())
+    _, offset_buf, data_buf = values.buffers()
+    offsets = np.frombuffer(offset_buf, dtype=np.int64)[values.offset : values.offset + n + 1]
+    data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, np.uint8)
+    hashes = _fingerprint_buffers(data, offsets)
+    nulls = values.is_null().to_numpy(zero_copy_only=False) if values.null_count else None
+    return pa.array(hashes, type=pa.int64(), mask=nulls)
 
 
 def fingerprint_strings(values: pd.Series) -> pd.Series:
     """Fingerprints of the UTF-8 bytes of each string; NULL stays NULL."""
-    present = values.notna().to_numpy()
-    result = pd.Series(pd.array([None] * len(values), dtype="Int64"), index=values.index)
-    if present.any():
-        encoded = [s.encode("utf-8") for s in values[present]]
-        result[present] = fingerprint_bytes(encoded)
-    return result
+    hashes = fingerprint_arrow(pa.array(values, type=pa.large_string(), from_pandas=True))
+    result = pd.array(hashes.fill_null(0).to_numpy(), dtype="Int64")
+    result[values.isna().to_numpy()] = pd.NA
+    return pd.Series(result, index=values.index)
 
 
-@F.pandas_udf(T.LongType())
-def _fingerprint64_udf(values: pd.Series) -> pd.Series:
-    return fingerprint_strings(values)
+@F.arrow_udf(T.LongType())
+def _fingerprint64_udf(values: pa.Array) -> pa.Array:
+    return fingerprint_arrow(values)
 
 
 def fingerprint64(col: Column) -> Column:
