@@ -53,12 +53,37 @@ def _outside(col: Column, low: float, high: float) -> Column:
     return (col < F.lit(low)) | (col > F.lit(high))
 
 
-def _key_suite(df: DataFrame, row_checks: dict[str, Column], names: list[str]) -> DataFrame:
-    """Null-key, duplicate-key and row-level checks in one pass: rows are
-    first reduced per key (map-side combined), then summed."""
-    per_key = df.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(cond).alias(name) for name, cond in row_checks.items()],
+def _dim_groups(dim: DataFrame) -> DataFrame:
+    """Dimension rows counted per key, letter count and row-level failure
+    flags. Shared by the dimension suite and the relationship suite: the
+    count is the only aggregate, so column pruning leaves both branches the
+    same plan and Spark reuses one scan and one shuffle for them."""
+    return dim.groupBy(
+        KEY,
+        "title_letter_count",
+        F.col("published_date").isNull().alias("null_published_date"),
+        F.col("title").isNull().alias("null_title"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _fact_groups(fact: DataFrame) -> DataFrame:
+    """Fact rows counted per key, cost and row-level failure flags."""
+    return fact.groupBy(
+        KEY,
+        "cost_eur",
+        F.coalesce(_outside(F.col("views"), *VIEWS_RANGE), F.lit(False)).alias("invalid_views"),
+        F.coalesce(_outside(F.col("review_score"), *REVIEW_SCORE_RANGE), F.lit(False)).alias(
+            "invalid_review_score"
+        ),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _key_suite(groups: DataFrame, row_checks: dict[str, Column], names: list[str]) -> DataFrame:
+    """Null-key, duplicate-key and row-level checks from per-group counts:
+    groups are summed per key, then over all keys."""
+    per_key = groups.groupBy(KEY).agg(
+        F.sum("n").alias("_rows"),
+        *[F.sum(expr).alias(name) for name, expr in row_checks.items()],
     )
     totals = per_key.agg(
         F.coalesce(F.sum(F.when(F.col(KEY).isNull(), F.col("_rows"))), F.lit(0)).alias(
@@ -78,11 +103,10 @@ def _as_report(totals: DataFrame, names: list[str]) -> DataFrame:
             F.array(
                 *[
                     F.struct(
-                        F.lit(i).alias("pos"),
                         F.lit(n).alias("check_name"),
                         F.col(n).cast("bigint").alias("failed_records"),
                     )
-                    for i, n in enumerate(names)
+                    for n in names
                 ]
             )
         ).alias("r")
@@ -90,46 +114,40 @@ def _as_report(totals: DataFrame, names: list[str]) -> DataFrame:
     return stacked.select("r.check_name", "r.failed_records")
 
 
-def dim_checks(dim: DataFrame) -> DataFrame:
-    """The five dimension checks."""
+def _dim_suite(groups: DataFrame) -> DataFrame:
     return _key_suite(
-        dim,
+        groups,
         {
-            "null_published_date": F.col("published_date").isNull(),
-            "null_title": F.col("title").isNull(),
-            "invalid_title_letter_count": F.col("title_letter_count") < 0,
+            "null_published_date": F.when(F.col("null_published_date"), F.col("n")),
+            "null_title": F.when(F.col("null_title"), F.col("n")),
+            "invalid_title_letter_count": F.when(F.col("title_letter_count") < 0, F.col("n")),
         },
         DIM_CHECKS,
     )
 
 
-def fact_checks(fact: DataFrame) -> DataFrame:
-    """The five fact checks."""
+def _fact_suite(groups: DataFrame) -> DataFrame:
     return _key_suite(
-        fact,
+        groups,
         {
-            "invalid_views": _outside(F.col("views"), *VIEWS_RANGE),
-            "invalid_review_score": _outside(F.col("review_score"), *REVIEW_SCORE_RANGE),
-            "invalid_cost_eur": F.col("cost_eur") < 0,
+            "invalid_views": F.when(F.col("invalid_views"), F.col("n")),
+            "invalid_review_score": F.when(F.col("invalid_review_score"), F.col("n")),
+            "invalid_cost_eur": F.when(F.col("cost_eur") < 0, F.col("n")),
         },
         FACT_CHECKS,
     )
 
 
-def relationship_checks(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    """``fact_row_missing_in_dim``: fact rows with no dimension row (a NULL key
-    never matches); ``invalid_cost_logic``: pairs with equal non-NULL key
-    whose cost is not five euros per letter, every pair counted.
-
-    Both sides are reduced to counts per (key, value) before one outer join,
-    so repeated keys multiply counts, not rows.
-    """
-    f = fact.groupBy(KEY, "cost_eur").agg(F.count(F.lit(1)).alias("nf"))
-    d = dim.groupBy(KEY, "title_letter_count").agg(F.count(F.lit(1)).alias("nd"))
-    joined = f.alias("f").join(d.alias("d"), F.col(f"f.{KEY}") == F.col(f"d.{KEY}"), "left")
+def _relationship_suite(fact_groups: DataFrame, dim_groups: DataFrame) -> DataFrame:
+    f = fact_groups.select(KEY, "cost_eur", F.col("n").alias("nf"))
+    d = dim_groups.select(KEY, "title_letter_count", F.col("n").alias("nd"))
+    # A full outer join keeps both sides whole, so no NULL-key filter is
+    # inferred on either side and both inputs stay the very plans the other
+    # suites use; dimension-only rows carry no fact count and add nothing.
+    joined = f.alias("f").join(d.alias("d"), F.col(f"f.{KEY}") == F.col(f"d.{KEY}"), "full_outer")
     mismatch = F.col("f.cost_eur") != F.col("d.title_letter_count") * F.lit(EUROS_PER_LETTER)
     totals = joined.agg(
-        F.coalesce(F.sum(F.when(F.col(f"d.{KEY}").isNull(), F.col("f.nf"))), F.lit(0)).alias(
+        F.coalesce(F.sum(F.when(F.col("d.nd").isNull(), F.col("f.nf"))), F.lit(0)).alias(
             "fact_row_missing_in_dim"
         ),
         F.coalesce(F.sum(F.when(mismatch, F.col("f.nf") * F.col("d.nd"))), F.lit(0)).alias(
@@ -139,12 +157,37 @@ def relationship_checks(fact: DataFrame, dim: DataFrame) -> DataFrame:
     return _as_report(totals, RELATIONSHIP_CHECKS)
 
 
+def dim_checks(dim: DataFrame) -> DataFrame:
+    """The five dimension checks."""
+    return _dim_suite(_dim_groups(dim))
+
+
+def fact_checks(fact: DataFrame) -> DataFrame:
+    """The five fact checks."""
+    return _fact_suite(_fact_groups(fact))
+
+
+def relationship_checks(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """``fact_row_missing_in_dim``: fact rows with no dimension row (a NULL key
+    never matches); ``invalid_cost_logic``: pairs with equal non-NULL key
+    whose cost is not five euros per letter, every pair counted.
+
+    Both sides are reduced to counts per (key, value) before one outer join,
+    so repeated keys multiply counts, not rows.
+    """
+    return _relationship_suite(_fact_groups(fact), _dim_groups(dim))
+
+
 def check_report(dim: DataFrame, fact: DataFrame) -> DataFrame:
-    """All twelve checks as ``(suite, check_name, failed_records)``."""
+    """All twelve checks as ``(suite, check_name, failed_records)``. Each
+    table is scanned and shuffled once: the per-(key, value) counts feed both
+    its own suite and the relationship suite (Spark reuses the exchange)."""
+    dim_groups = _dim_groups(dim)
+    fact_groups = _fact_groups(fact)
     parts = [
-        dim_checks(dim).select(F.lit("dim").alias("suite"), "*"),
-        fact_checks(fact).select(F.lit("fact").alias("suite"), "*"),
-        relationship_checks(fact, dim).select(F.lit("relationship").alias("suite"), "*"),
+        _dim_suite(dim_groups).select(F.lit("dim").alias("suite"), "*"),
+        _fact_suite(fact_groups).select(F.lit("fact").alias("suite"), "*"),
+        _relationship_suite(fact_groups, dim_groups).select(F.lit("relationship").alias("suite"), "*"),
     ]
     report = parts[0]
     for part in parts[1:]:
