@@ -2,10 +2,10 @@
 
 A report orders pairs by columns of one side (the driving side) and shows
 columns of both. Instead of building every pair and sorting them, the driving
-side is reduced to its best k rows that have a partner; only those k rows are
-joined to the other side (a broadcast of at most k rows), and the best k pairs
-are taken from that. Each pair of the result is a real pair, and a key that is
-repeated on both sides never multiplies rows before the limit.
+side is cut to a bounded set of its best rows without a shuffle, only those
+rows are joined to the other side (a broadcast whose size is capped), and the
+best k pairs are taken from that. Each pair of the result is a real pair, and
+a key that is repeated on both sides never multiplies rows before the limit.
 """
 
 from __future__ import annotations
@@ -21,23 +21,42 @@ from .joins import distinct_keys
 KEY = "comic_id"
 
 
+# Largest candidate set a top-k report broadcasts before it falls back to a
+# semi join with the other side.
+MAX_CANDIDATES = 1 << 16
+
+
 def top_pairs(
     driving: DataFrame,
     partner: DataFrame,
     order: Sequence[Column],
     k: int,
     columns: Sequence[str],
+    max_candidates: int = MAX_CANDIDATES,
 ) -> DataFrame:
     """The first ``k`` pairs (equal non-NULL comic_id) in ``order``, which
-    names only columns of ``driving``; ``comic_id`` ascending breaks ties."""
+    names only columns of ``driving``; ``comic_id`` ascending breaks ties.
+
+    The best ``m`` driving rows are taken without a shuffle (a per-task
+    top-m, merged), stored with ``checkpoint()``, and joined to the partner
+    side as a broadcast of at most ``m`` rows. When that gives k pairs, no
+    other driving row can come before them; otherwise ``m`` grows eightfold.
+    Past ``max_candidates`` rows the report falls back to a semi join that
+    keeps only driving rows with a partner, then takes k of them. Evaluates
+    eagerly and returns the stored result of at most k rows.
+    """
     ordering = list(order) + [F.col(KEY).asc()]
-    candidates = (
-        driving.where(F.col(KEY).isNotNull())
-        .join(distinct_keys(partner), KEY, "left_semi")
-        .orderBy(*ordering)
-        .limit(k)
-    )
-    # At most k rows, so broadcasting them is bounded whatever the data size.
+    base = driving.where(F.col(KEY).isNotNull())
+    m = max(2 * k, 16)
+    while m <= max_candidates:
+        candidates = base.orderBy(*ordering).limit(m).checkpoint(eager=True)
+        pairs = F.broadcast(candidates).join(partner, KEY, "inner")
+        top = pairs.orderBy(*ordering).limit(k).select(*columns).checkpoint(eager=True)
+        if top.count() >= k or candidates.count() < m:
+            return top
+        m *= 8
+    with_partner = base.join(distinct_keys(partner), KEY, "left_semi")
+    candidates = with_partner.orderBy(*ordering).limit(k)
     pairs = F.broadcast(candidates).join(partner, KEY, "inner")
     return pairs.orderBy(*ordering).limit(k).select(*columns)
 
