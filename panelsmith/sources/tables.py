@@ -7,6 +7,7 @@ files of one job, a replace overwrites the directory.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,14 +60,18 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 def append_rows(batch: DataFrame, path: str) -> int:
     """Append a batch to a table in one write and return its row count.
 
-    An empty batch writes nothing at all: emptiness is probed first with a
-    one-row limit, and the rows are counted by an observation of the write
-    job itself, so the batch is evaluated once more only to find its first
-    row.
+    An empty batch writes nothing at all. The batch is persisted while it is
+    probed for a first row and written, so it is evaluated once; the rows are
+    counted by an observation of the write job itself. Lost cached blocks are
+    recomputed from the batch's immutable inputs.
     """
-    if batch.isEmpty():
-        return 0
-    return _observed_write(batch, path, "append")
+    stored = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if stored.isEmpty():
+            return 0
+        return _observed_write(stored, path, "append")
+    finally:
+        stored.unpersist()
 
 
 def replace_table(result: DataFrame, path: str) -> int:
