@@ -33,6 +33,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one Parquet file rather than a table directory."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table with its declared schema; a table that was never
     written reads as empty."""
@@ -65,6 +73,10 @@ def append_rows(batch: DataFrame, path: str) -> int:
     counted by an observation of the write job itself. Lost cached blocks are
     recomputed from the batch's immutable inputs.
     """
+    if is_single_file(batch.sparkSession, path):
+        raise ValueError(
+            f"{path} is a single Parquet file; a table that takes appends must be a directory"
+        )
     stored = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if stored.isEmpty():
