@@ -57,23 +57,24 @@ def dim_drift(stored: DataFrame, raw: DataFrame) -> DataFrame:
     )
     r = rebuilt.select(KEY, *[F.col(c).alias(f"r_{c}") for c in compared], F.lit(True).alias("_in_rebuilt"))
     joined = s.join(r, KEY, "full_outer")
-    diff_names = F.filter(
-        F.array(*[F.when(_differs(F.col(f"s_{c}"), F.col(f"r_{c}")), F.lit(c)) for c in compared]),
-        lambda x: x.isNotNull(),
+    both = F.col("_in_stored") & F.col("_in_rebuilt")
+    # One flag per column and id, aggregated like a count: no id gathers its
+    # rows into a list, however many stored copies it has.
+    per_id = joined.groupBy(KEY).agg(
+        F.count_if(F.col("_in_stored")).alias("stored_rows"),
+        F.max(F.coalesce(F.col("_in_rebuilt"), F.lit(False)).cast("int")).alias("rebuilt"),
+        *[
+            F.max(F.when(both, _differs(F.col(f"s_{c}"), F.col(f"r_{c}")).cast("int"))).alias(f"d_{c}")
+            for c in compared
+        ],
     )
-    per_row = joined.select(
-        KEY,
-        F.coalesce(F.col("_in_stored"), F.lit(False)).alias("in_stored"),
-        F.coalesce(F.col("_in_rebuilt"), F.lit(False)).alias("in_rebuilt"),
-        F.when(F.col("_in_stored") & F.col("_in_rebuilt"), diff_names).alias("diffs"),
-    )
-    per_id = per_row.groupBy(KEY).agg(
-        F.count_if(F.col("in_stored")).alias("stored_rows"),
-        F.max(F.col("in_rebuilt").cast("int")).alias("rebuilt"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("diffs", F.array()))))).alias(
-            "changed_columns"
-        ),
+    changed = F.array_sort(
+        F.filter(
+            F.array(*[F.when(F.col(f"d_{c}") == 1, F.lit(c)) for c in compared]),
+            lambda x: x.isNotNull(),
+        )
     )
+    per_id = per_id.withColumn("changed_columns", changed)
     status = (
         F.when(F.col("stored_rows") == 0, F.lit("only_rebuilt"))
         .when(F.col("rebuilt") == 0, F.lit("only_stored"))
