@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions import measures
 from .functions.fingerprint import fingerprint64
-from .functions.measures import letter_cost, seeded_review_score, seeded_views
 from .operators import aggregates, checks, joins, topk
 from .operators.cleaning import clean_text as clean_text_op
 from .operators.cleaning import with_letter_count
@@ -148,12 +148,12 @@ def staging(spark: SparkSession, root: str) -> DataFrame:
     return model.staging(_raw(spark, root))
 
 
-def letter_cost_job(spark: SparkSession, root: str) -> DataFrame:
+def letter_cost(spark: SparkSession, root: str) -> DataFrame:
     """Each staged comic's letter count and cost."""
     return model.staging(_raw(spark, root)).select(
         "comic_id",
         "title_letter_count",
-        letter_cost(F.col("title_letter_count")).alias("cost_eur"),
+        measures.letter_cost(F.col("title_letter_count")).alias("cost_eur"),
     )
 
 
@@ -164,17 +164,17 @@ def key_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def seeded_views_job(spark: SparkSession, root: str) -> DataFrame:
+def seeded_views(spark: SparkSession, root: str) -> DataFrame:
     """Stable pseudo-random view count of each distinct comic id."""
     return _distinct_ids(spark, root).select(
-        "comic_id", seeded_views(F.col("comic_id")).alias("views")
+        "comic_id", measures.seeded_views(F.col("comic_id")).alias("views")
     )
 
 
-def seeded_review_score_job(spark: SparkSession, root: str) -> DataFrame:
+def seeded_review_score(spark: SparkSession, root: str) -> DataFrame:
     """Stable pseudo-random review score of each distinct comic id."""
     return _distinct_ids(spark, root).select(
-        "comic_id", seeded_review_score(F.col("comic_id")).alias("review_score")
+        "comic_id", measures.seeded_review_score(F.col("comic_id")).alias("review_score")
     )
 
 

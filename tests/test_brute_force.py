@@ -45,8 +45,8 @@ def case(request, data_dir):
 
 def test_seeded_measures_and_fingerprint(spark, case):
     root, model = case
-    views = {r["comic_id"]: r["views"] for r in jobs.seeded_views_job(spark, root).collect()}
-    scores = {r["comic_id"]: r["review_score"] for r in jobs.seeded_review_score_job(spark, root).collect()}
+    views = {r["comic_id"]: r["views"] for r in jobs.seeded_views(spark, root).collect()}
+    scores = {r["comic_id"]: r["review_score"] for r in jobs.seeded_review_score(spark, root).collect()}
     prints = {r["comic_id"]: r["fingerprint"] for r in jobs.key_fingerprint(spark, root).collect()}
     for m in model:
         assert views[m["comic_id"]] == m["views"]
@@ -56,7 +56,7 @@ def test_seeded_measures_and_fingerprint(spark, case):
 
 def test_letter_cost(spark, case):
     root, model = case
-    got = {r["comic_id"]: r["cost_eur"] for r in jobs.letter_cost_job(spark, root).collect()}
+    got = {r["comic_id"]: r["cost_eur"] for r in jobs.letter_cost(spark, root).collect()}
     assert got == {m["comic_id"]: m["cost"] for m in model}
 
 
