@@ -138,15 +138,27 @@ def raw_rows(classified: DataFrame, *extra: Column) -> DataFrame:
 
 
 def valid_comic_attempts(feed: DataFrame) -> DataFrame:
-    """Distinct comic attempts (requested_id set) whose outcome is 'ok', with
-    their classification columns."""
-    comics = distinct_attempts(feed.where(F.col("requested_id").isNotNull()))
+    """Comic attempts (requested_id set) whose outcome is 'ok', with their
+    classification columns; copies of an attempt are not yet dropped."""
+    comics = feed.where(F.col("requested_id").isNotNull())
     return classify(comics).where(F.col("outcome") == OK)
 
 
+def valid_comic_rows(feed: DataFrame, *extra: Column) -> DataFrame:
+    """Raw rows of the valid comic attempts, one per fetch_id, with the
+    attempt's id as ``_fetch_id`` and any ``extra`` columns.
+
+    Attempts are classified and shaped where they are read; only the
+    resulting raw rows are shuffled to drop landed copies, never the invalid
+    bodies or the parsed payload next to its text.
+    """
+    rows = raw_rows(valid_comic_attempts(feed), F.col("fetch_id").alias("_fetch_id"), *extra)
+    return rows.dropDuplicates(["_fetch_id"])
+
+
 def payload_to_raw(feed: DataFrame) -> DataFrame:
     """Raw rows of every valid comic attempt, one per distinct fetch_id."""
-    return raw_rows(valid_comic_attempts(feed))
+    return valid_comic_rows(feed).drop("_fetch_id")
 
 
 def head_polls(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:
