@@ -395,3 +395,31 @@ BACKFILL_REJECTS_SQL = _SQL["backfill_rejects"]
 BACKFILL_LOAD_SQL = _SQL["backfill_load"]
 LOAD_SUMMARY_SQL = _SQL["load_summary"]
 INCREMENTAL_LOAD_SQL = _SQL["incremental_load"]
+
+
+def _upsert_sql():
+    from ..sources.feed import CLASSIFIED_ATTEMPTS_SQL, PAYLOAD_TO_RAW_SQL, RAW_ROW_COLUMNS_SQL
+
+    append = f"SELECT CAST(count(*) AS BIGINT) AS rows_appended FROM ({PAYLOAD_TO_RAW_SQL})"
+    content = ", ".join(
+        f"{c} NULLS FIRST" for c in schemas.RAW_COLUMNS if c not in ("comic_id", "fetched_at")
+    )
+    merge = f"""
+WITH {CLASSIFIED_ATTEMPTS_SQL},
+candidates AS (
+  SELECT *, 0 AS is_attempt, CAST(NULL AS BIGINT) AS attempt_id FROM raw_comics
+  UNION ALL
+  SELECT {RAW_ROW_COLUMNS_SQL}, 1 AS is_attempt, fetch_id AS attempt_id
+  FROM classified WHERE outcome = 'ok' AND requested_id IS NOT NULL
+)
+SELECT {", ".join(schemas.RAW_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY comic_id
+    ORDER BY fetched_at DESC NULLS LAST, is_attempt DESC, attempt_id DESC NULLS LAST, {content}
+  ) AS rn FROM candidates
+) WHERE rn = 1
+"""
+    return append, merge
+
+
+APPEND_RAW_SQL, MERGE_LATEST_VERSIONS_SQL = _upsert_sql()

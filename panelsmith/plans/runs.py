@@ -168,3 +168,19 @@ def poll_and_load(
         if attempt < max_attempts:
             sleep(interval_seconds)
     return PollResult(max_attempts, load, freshness_gate(load))
+
+
+def _gate_sql():
+    from .ingest import INCREMENTAL_LOAD_SQL
+
+    return f"""
+SELECT CASE WHEN outcome = 'failed' THEN 0 ELSE rows_loaded END AS rows_loaded,
+       CASE WHEN outcome = 'failed' THEN 'load_failed'
+            WHEN rows_loaded = 0 THEN 'nothing_new' ELSE 'loaded' END AS reason,
+       outcome <> 'failed' AND rows_loaded > 0 AS passed
+FROM ({INCREMENTAL_LOAD_SQL})
+"""
+
+
+# Reference SQL (DuckDB) over ``raw_comics`` and ``feed_fetches``.
+FRESHNESS_GATE_SQL = _gate_sql()

@@ -96,3 +96,25 @@ def test_approx_distinct_within_two_percent(spark, tables_dir, duck):
     exact = duck.execute("SELECT count(DISTINCT comic_id) FROM raw_comics").fetchone()[0]
     est = jobs.approx_distinct_ids(spark, tables_dir).first()["distinct_ids"]
     assert abs(est - exact) <= 0.02 * exact
+
+
+def _raw(spark, root):
+    from panelsmith.sources import tables
+
+    return tables.read_raw(spark, tables.table_path(root, tables.RAW_TABLE))
+
+
+def test_dim_build_matches_reference_sql(spark, tables_dir, duck):
+    got = _rows(model.dim_build(model.staging(_raw(spark, tables_dir))).collect())
+    assert got == _rows(duck.execute(model.DIM_BUILD_SQL).fetchall())
+
+
+def test_merge_latest_versions_matches_reference_sql(spark, tables_dir, duck, scratch):
+    import uuid
+
+    from panelsmith.sources import tables
+
+    out = f"{scratch}/merge-{uuid.uuid4().hex}"
+    feed_df = tables.read_feed(spark, tables.table_path(tables_dir, tables.FEED_TABLE))
+    got = _rows(ingest.merge_latest_versions(spark, out, _raw(spark, tables_dir), feed_df).collect())
+    assert got == _rows(duck.execute(ingest.MERGE_LATEST_VERSIONS_SQL).fetchall())
