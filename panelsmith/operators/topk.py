@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,22 +39,28 @@ def top_pairs(
     names only columns of ``driving``; ``comic_id`` ascending breaks ties.
 
     The best ``m`` driving rows are taken without a shuffle (a per-task
-    top-m, merged), stored with ``checkpoint()``, and joined to the partner
-    side as a broadcast of at most ``m`` rows. When that gives k pairs, no
-    other driving row can come before them; otherwise ``m`` grows eightfold.
-    Past ``max_candidates`` rows the report falls back to a semi join that
-    keeps only driving rows with a partner, then takes k of them. Evaluates
-    eagerly and returns the stored result of at most k rows.
+    top-m, merged), kept while in use, and joined to the partner side as a
+    broadcast of at most ``m`` rows. When that gives k pairs, no other
+    driving row can come before them; otherwise ``m`` grows eightfold. Past
+    ``max_candidates`` rows the report falls back to a semi join that keeps
+    only driving rows with a partner, then takes k of them. Evaluates
+    eagerly and returns the result of at most k rows.
     """
     ordering = list(order) + [F.col(KEY).asc()]
     base = driving.where(F.col(KEY).isNotNull())
+    spark = driving.sparkSession
     m = max(2 * k, 16)
     while m <= max_candidates:
-        candidates = base.orderBy(*ordering).limit(m).checkpoint(eager=True)
-        pairs = F.broadcast(candidates).join(partner, KEY, "inner")
-        top = pairs.orderBy(*ordering).limit(k).select(*columns).checkpoint(eager=True)
-        if top.count() >= k or candidates.count() < m:
-            return top
+        candidates = base.orderBy(*ordering).limit(m).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            pairs = F.broadcast(candidates).join(partner, KEY, "inner")
+            top = pairs.orderBy(*ordering).limit(k).select(*columns)
+            rows = top.collect()
+            if len(rows) >= k or candidates.count() < m:
+                # At most k rows, handed back as a small local table.
+                return spark.createDataFrame(rows, top.schema)
+        finally:
+            candidates.unpersist()
         m *= 8
     with_partner = base.join(distinct_keys(partner), KEY, "left_semi")
     candidates = with_partner.orderBy(*ordering).limit(k)
