@@ -211,41 +211,50 @@ def enforce(report: DataFrame) -> list[tuple[str, str, int]]:
     return rows
 
 
-# Reference SQL (DuckDB) over ``comic_dim`` and ``comic_metrics``.
+# Reference SQL (DuckDB) over ``comic_dim`` and ``comic_metrics``: one
+# aggregate row of named counts per suite, unpivoted into report rows.
+
 DIM_CHECKS_SQL = """
-SELECT 'null_comic_id' AS check_name, count(*) AS failed_records FROM comic_dim WHERE comic_id IS NULL
-UNION ALL
-SELECT 'duplicate_comic_id', count(*) FROM (
-  SELECT comic_id FROM comic_dim GROUP BY comic_id HAVING count(*) > 1)
-UNION ALL
-SELECT 'null_published_date', count(*) FROM comic_dim WHERE published_date IS NULL
-UNION ALL
-SELECT 'null_title', count(*) FROM comic_dim WHERE title IS NULL
-UNION ALL
-SELECT 'invalid_title_letter_count', count(*) FROM comic_dim WHERE title_letter_count < 0
+WITH keys AS (SELECT comic_id, count(*) AS n FROM comic_dim GROUP BY ALL),
+counts AS (
+  SELECT
+    (SELECT count(*) FILTER (WHERE comic_id IS NULL) FROM comic_dim) AS null_comic_id,
+    (SELECT count(*) FILTER (WHERE n >= 2) FROM keys) AS duplicate_comic_id,
+    (SELECT count(*) FILTER (WHERE published_date IS NULL) FROM comic_dim) AS null_published_date,
+    (SELECT count(*) FILTER (WHERE title IS NULL) FROM comic_dim) AS null_title,
+    (SELECT count(*) FILTER (WHERE title_letter_count < 0) FROM comic_dim)
+      AS invalid_title_letter_count
+)
+UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE failed_records
 """
 
 FACT_CHECKS_SQL = """
-SELECT 'null_comic_id' AS check_name, count(*) AS failed_records FROM comic_metrics WHERE comic_id IS NULL
-UNION ALL
-SELECT 'duplicate_comic_id', count(*) FROM (
-  SELECT comic_id FROM comic_metrics GROUP BY comic_id HAVING count(*) > 1)
-UNION ALL
-SELECT 'invalid_views', count(*) FROM comic_metrics WHERE views < 0 OR views > 10000
-UNION ALL
-SELECT 'invalid_review_score', count(*) FROM comic_metrics WHERE review_score < 1 OR review_score > 10
-UNION ALL
-SELECT 'invalid_cost_eur', count(*) FROM comic_metrics WHERE cost_eur < 0
+WITH keys AS (SELECT comic_id, count(*) AS n FROM comic_metrics GROUP BY ALL),
+counts AS (
+  SELECT
+    (SELECT count(*) FILTER (WHERE comic_id IS NULL) FROM comic_metrics) AS null_comic_id,
+    (SELECT count(*) FILTER (WHERE n >= 2) FROM keys) AS duplicate_comic_id,
+    (SELECT count(*) FILTER (WHERE NOT views BETWEEN 0 AND 10000) FROM comic_metrics) AS invalid_views,
+    (SELECT count(*) FILTER (WHERE NOT review_score BETWEEN 1 AND 10) FROM comic_metrics)
+      AS invalid_review_score,
+    (SELECT count(*) FILTER (WHERE cost_eur < 0) FROM comic_metrics) AS invalid_cost_eur
+)
+UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE failed_records
 """
 
 RELATIONSHIP_CHECKS_SQL = """
-SELECT 'fact_row_missing_in_dim' AS check_name, count(*) AS failed_records
-FROM comic_metrics f LEFT JOIN comic_dim d ON f.comic_id = d.comic_id
-WHERE d.comic_id IS NULL
-UNION ALL
-SELECT 'invalid_cost_logic', count(*)
-FROM comic_metrics f JOIN comic_dim d ON f.comic_id = d.comic_id
-WHERE f.cost_eur <> d.title_letter_count * 5
+WITH counts AS (
+  SELECT
+    (SELECT count(*) FROM comic_metrics f
+      WHERE f.comic_id NOT IN (SELECT comic_id FROM comic_dim WHERE comic_id IS NOT NULL)
+         OR f.comic_id IS NULL) AS fact_row_missing_in_dim,
+    (SELECT coalesce(sum(nf * nd), 0) FROM
+      (SELECT comic_id, cost_eur, count(*) AS nf FROM comic_metrics GROUP BY ALL) f
+      JOIN (SELECT comic_id, title_letter_count, count(*) AS nd FROM comic_dim GROUP BY ALL) d
+      USING (comic_id)
+      WHERE cost_eur <> 5 * title_letter_count) AS invalid_cost_logic
+)
+UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE failed_records
 """
 
 CHECK_REPORT_SQL = f"""

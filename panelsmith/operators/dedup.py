@@ -45,16 +45,12 @@ def dedup_latest(raw: DataFrame, tie_breakers: Sequence[str] | None = None) -> D
 
 # Reference SQL (DuckDB): latest fetch per comic id, ties ordered by content.
 DEDUP_LATEST_SQL = """
-SELECT comic_id, month, day, year, title, safe_title, alt, img_url, transcript,
-       news, link, published_date, fetched_at, source_url, raw_json
-FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY comic_id
-    ORDER BY fetched_at DESC NULLS LAST, month NULLS FIRST, day NULLS FIRST,
-             year NULLS FIRST, title NULLS FIRST, safe_title NULLS FIRST,
-             alt NULLS FIRST, img_url NULLS FIRST, transcript NULLS FIRST,
-             news NULLS FIRST, link NULLS FIRST, published_date NULLS FIRST,
-             source_url NULLS FIRST, raw_json NULLS FIRST) AS rn
-  FROM raw_comics
-) WHERE rn = 1
+SELECT * FROM raw_comics
+QUALIFY row_number() OVER (
+  PARTITION BY comic_id
+  ORDER BY fetched_at DESC NULLS LAST, month NULLS FIRST, day NULLS FIRST,
+           year NULLS FIRST, title NULLS FIRST, safe_title NULLS FIRST,
+           alt NULLS FIRST, img_url NULLS FIRST, transcript NULLS FIRST,
+           news NULLS FIRST, link NULLS FIRST, published_date NULLS FIRST,
+           source_url NULLS FIRST, raw_json NULLS FIRST) = 1
 """

@@ -134,25 +134,23 @@ def _staging_sql() -> str:
     from ..operators.cleaning import letter_count_sql, trim_sql
 
     return f"""
-SELECT comic_id,
-  {trim_sql('title')} AS title,
-  NULLIF({trim_sql('safe_title')}, '') AS safe_title,
-  NULLIF({trim_sql('alt')}, '') AS alt,
-  NULLIF({trim_sql('img_url')}, '') AS img_url,
-  NULLIF({trim_sql('transcript')}, '') AS transcript,
-  NULLIF({trim_sql('news')}, '') AS news,
-  NULLIF({trim_sql('link')}, '') AS link,
-  published_date, year, month, day, fetched_at,
-  {letter_count_sql(trim_sql('title'))} AS title_letter_count
-FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY comic_id
-    ORDER BY fetched_at DESC NULLS LAST, title NULLS FIRST, published_date NULLS FIRST,
-             year NULLS FIRST, month NULLS FIRST, day NULLS FIRST,
-             safe_title NULLS FIRST, alt NULLS FIRST, img_url NULLS FIRST,
-             transcript NULLS FIRST, news NULLS FIRST, link NULLS FIRST) AS rn
-  FROM raw_comics
-) WHERE rn = 1
+SELECT r.comic_id,
+  {trim_sql('r.title')} AS title,
+  NULLIF({trim_sql('r.safe_title')}, '') AS safe_title,
+  NULLIF({trim_sql('r.alt')}, '') AS alt,
+  NULLIF({trim_sql('r.img_url')}, '') AS img_url,
+  NULLIF({trim_sql('r.transcript')}, '') AS transcript,
+  NULLIF({trim_sql('r.news')}, '') AS news,
+  NULLIF({trim_sql('r.link')}, '') AS link,
+  r.published_date, r.year, r.month, r.day, r.fetched_at,
+  {letter_count_sql(trim_sql('r.title'))} AS title_letter_count
+FROM raw_comics r
+QUALIFY row_number() OVER (
+  PARTITION BY r.comic_id
+  ORDER BY r.fetched_at DESC NULLS LAST, r.title NULLS FIRST, r.published_date NULLS FIRST,
+           r.year NULLS FIRST, r.month NULLS FIRST, r.day NULLS FIRST,
+           r.safe_title NULLS FIRST, r.alt NULLS FIRST, r.img_url NULLS FIRST,
+           r.transcript NULLS FIRST, r.news NULLS FIRST, r.link NULLS FIRST) = 1
 """
 
 

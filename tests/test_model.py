@@ -153,3 +153,9 @@ def test_top_pairs_grows_candidates_and_falls_back(spark):
         assert [tuple(r) for r in got.collect()] == expected
     none = top_pairs(driving, partner.limit(0), [F.col("v").desc()], 5, ["v", "t"])
     assert none.count() == 0
+
+
+def test_ties_on_fetch_time_are_broken_by_raw_title(spark):
+    rows = [raw_row(1, "a ", EARLY), raw_row(1, " b", EARLY)]
+    staged = model.staging(spark.createDataFrame(rows, schemas.RAW)).collect()
+    assert [r["title"] for r in staged] == ["b"]
