@@ -5,8 +5,12 @@
     python -m panelsmith backfill-and-refresh TABLES_DIR
     python -m panelsmith refresh TABLES_DIR
     python -m panelsmith gate TABLES_DIR
+    python -m panelsmith poll-and-refresh TABLES_DIR --base-url URL [--interval S] [--attempts N]
 
-``report`` runs one read-only job (see ``panelsmith.jobs``) and shows it or
+``poll-and-refresh`` fetches from a live feed: it polls the head every
+``--interval`` seconds, at most ``--attempts`` times, lands the attempts in the
+table directory's feed table, loads strictly, then rebuilds and checks the
+model. ``report`` runs one read-only job (see ``panelsmith.jobs``) and shows it or
 writes it as Parquet. The run commands work on the tables under TABLES_DIR in
 place and exit with status 1 after printing the report when the run fails
 (freshness gate or a data-quality check), so a scheduler sees the failure.
@@ -48,6 +52,11 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("--show", type=int, default=20, help="rows to print")
     for command in ("scheduled-run", "backfill-and-refresh", "refresh", "gate"):
         sub.add_parser(command).add_argument("tables_dir")
+    poll = sub.add_parser("poll-and-refresh", help="poll a live feed, load, rebuild, check")
+    poll.add_argument("tables_dir")
+    poll.add_argument("--base-url", required=True)
+    poll.add_argument("--interval", type=float, default=runs.POLL_INTERVAL_SECONDS)
+    poll.add_argument("--attempts", type=int, default=runs.POLL_ATTEMPTS)
     args = parser.parse_args(argv)
     spark = build_session()
 
@@ -60,6 +69,28 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     p = _paths(args.tables_dir)
+    if args.command == "poll-and-refresh":
+        from .sources import fetcher
+
+        read = runs.live_feed(spark, p[tables.RAW_TABLE], p[tables.FEED_TABLE], args.base_url)
+        polled = runs.poll_and_load(
+            spark, p[tables.RAW_TABLE], read, args.interval, args.attempts,
+            head_url=fetcher.head_url(args.base_url),
+        )
+        polled.as_frame(spark).show(truncate=False)
+        if not polled.verdict.passed:
+            print(f"run failed: freshness gate: {polled.verdict.reason}", file=sys.stderr)
+            return 1
+        refreshed = model.refresh_model(
+            tables.read_raw(spark, p[tables.RAW_TABLE]), p[tables.DIM_TABLE], p[tables.FACT_TABLE]
+        )
+        refreshed.report.orderBy("suite", "check_name").show(20, truncate=False)
+        try:
+            refreshed.raise_for_failures()
+        except checks.QualityGateFailed as failed:
+            print(f"run failed: {failed}", file=sys.stderr)
+            return 1
+        return 0
     feed = tables.read_feed(spark, p[tables.FEED_TABLE])
     if args.command == "scheduled-run":
         result = runs.scheduled_run(spark, p[tables.RAW_TABLE], feed, p[tables.DIM_TABLE], p[tables.FACT_TABLE])

@@ -184,3 +184,33 @@ FROM ({INCREMENTAL_LOAD_SQL})
 
 # Reference SQL (DuckDB) over ``raw_comics`` and ``feed_fetches``.
 FRESHNESS_GATE_SQL = _gate_sql()
+
+
+def live_feed(
+    spark: SparkSession,
+    raw_path: str,
+    landing_path: str,
+    base_url: str,
+    timeout: float | None = None,
+) -> Callable[[], DataFrame]:
+    """A feed reader for :func:`poll_and_load` that fetches as it polls.
+
+    Each call polls the feed head, fetches every id above the loaded mark up
+    to that head, lands all attempts once in ``landing_path`` and returns the
+    landed table. Pass ``head_url=fetcher.head_url(base_url)`` to the poll.
+    """
+    from ..sources import fetcher
+
+    wait = fetcher.DEFAULT_TIMEOUT if timeout is None else timeout
+
+    def read() -> DataFrame:
+        fetcher.land_attempts(fetcher.fetch_head(spark, base_url, wait), landing_path)
+        landed = tables.read_feed(spark, landing_path)
+        head = ingest.latest_feed_id(landed, fetcher.head_url(base_url))
+        mark = ingest.loaded_mark(tables.read_raw(spark, raw_path))
+        if head > mark:
+            pending = ingest.pending_ids(spark, mark, head)
+            fetcher.land_attempts(fetcher.fetch_comics(pending, base_url, wait), landing_path)
+        return tables.read_feed(spark, landing_path)
+
+    return read

@@ -59,3 +59,35 @@ def test_unreadable_document_lands_a_transport_error(spark, workdir):
     row = tables.read_feed(spark, landing).first()
     assert row["http_status"] is None and row["body"] is None and row["error"]
     assert feedsrc.attempt_outcomes(tables.read_feed(spark, landing)).first()["outcome"] == "no_response"
+
+
+def test_polling_a_live_feed_until_a_new_comic_appears(spark, workdir):
+    from panelsmith.plans import runs
+
+    feed_dir = f"{workdir}/feed"
+    write_feed(feed_dir, [1, 2], head=2)
+    base = f"file://{feed_dir}"
+    raw = make_raw(spark, f"{workdir}/raw", [1, 2])
+
+    def publish_next(_seconds):
+        # The feed publishes comic 3 while the run waits between polls.
+        write_feed(feed_dir, [3], head=3)
+
+    read = runs.live_feed(spark, raw, f"{workdir}/landing", base, timeout=5.0)
+    result = runs.poll_and_load(
+        spark, raw, read, max_attempts=3, sleep=publish_next, head_url=fetcher.head_url(base)
+    )
+    assert (result.attempts, result.load.rows_loaded, result.verdict.passed) == (2, 1, True)
+    assert sorted(r["comic_id"] for r in tables.read_raw(spark, raw).collect()) == [1, 2, 3]
+
+
+def test_poll_and_refresh_command(spark, workdir):
+    from panelsmith.__main__ import main
+
+    feed_dir = f"{workdir}/feed"
+    write_feed(feed_dir, [1, 2, 3], head=3)
+    root = f"{workdir}/tables"
+    make_raw(spark, f"{root}/raw_comics.parquet", [1])
+    code = main(["poll-and-refresh", root, "--base-url", f"file://{feed_dir}", "--interval", "0", "--attempts", "1"])
+    assert code == 0
+    assert sorted(r["comic_id"] for r in spark.read.parquet(f"{root}/comic_dim.parquet").collect()) == [1, 2, 3]
