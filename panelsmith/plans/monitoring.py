@@ -28,14 +28,13 @@ def unknown_payload_keys(feed: DataFrame) -> DataFrame:
     """Top-level keys outside the eleven known ones, in attempts with status
     200 whose body is one JSON object: ``key_name``, ``attempts`` (attempts
     whose body has it) and ``first_seen`` (earliest fetched_at)."""
-    ok = feed.where(F.col("http_status") == 200)
-    keys = feedsrc.payload_keys(F.col("body"))
-    well_formed = feedsrc.payload(F.col("body")).isNotNull() & keys.isNotNull()
+    ok = feedsrc.parse_bodies(feed.where(F.col("http_status") == 200))
+    well_formed = F.col("payload").isNotNull() & F.col("keys").isNotNull()
     known = F.array(*[F.lit(k) for k in feedsrc.PAYLOAD_KEYS])
     extra = ok.where(well_formed).select(
         "fetch_id",
         "fetched_at",
-        F.explode(F.array_distinct(F.array_except(keys, known))).alias("key_name"),
+        F.explode(F.array_distinct(F.array_except(F.col("keys"), known))).alias("key_name"),
     )
     # Copies of an attempt carry the same keys; count each attempt once.
     return extra.dropDuplicates(["fetch_id", "key_name"]).groupBy("key_name").agg(

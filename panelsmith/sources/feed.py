@@ -49,6 +49,21 @@ def payload_keys(body: Column) -> Column:
     return F.json_object_keys(body)
 
 
+def parse_bodies(attempts: DataFrame) -> DataFrame:
+    """Add ``payload`` (the eleven keys as text, NULL unless the body is one
+    JSON object) and ``keys`` (top-level key names) to every attempt.
+
+    Each body is parsed once, by a generator over a one-element array. A
+    filter on values derived from the parse cannot move below a generator's
+    output, so it reads the parsed columns; pushed below a plain projection
+    instead, it would repeat the parse for every reference to the payload.
+    """
+    parsed = F.struct(
+        payload(F.col("body")).alias("payload"), payload_keys(F.col("body")).alias("keys")
+    )
+    return attempts.select("*", F.inline(F.array(parsed)))
+
+
 def classify(attempts: DataFrame) -> DataFrame:
     """Add the parsed payload and its outcome to every attempt.
 
@@ -56,9 +71,7 @@ def classify(attempts: DataFrame) -> DataFrame:
     (integer values or NULL); ``published_date``; ``payload`` (the struct of
     the eleven keys as text); ``keys`` (top-level key names).
     """
-    p = payload(F.col("body"))
-    keys = payload_keys(F.col("body"))
-    df = attempts.withColumns({"payload": p, "keys": keys})
+    df = parse_bodies(attempts)
     df = df.withColumns(
         {
             "num": integer_text_value(F.col("payload.num")),

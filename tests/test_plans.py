@@ -77,3 +77,10 @@ def test_yearly_summary_joins_reduced_sides(spark, root):
     join_at = plan.index("Join")
     # Both sides are aggregated per key below the join.
     assert plan[join_at:].count("HashAggregate") >= 4
+
+
+@pytest.mark.parametrize("job", [jobs.payload_to_raw, jobs.feed_fetch, jobs.backfill_rejects])
+def test_each_body_is_parsed_once(spark, root, job):
+    plan = planned(job(spark, root))
+    assert plan.count("from_json(") == 1
+    assert plan.count("json_object_keys(") <= 1
