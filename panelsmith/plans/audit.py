@@ -108,3 +108,35 @@ FROM versions
 
 
 COMIC_VERSION_HISTORY_SQL = _audit_sql()
+
+
+def _drift_sql():
+    compared = [c for c in schemas.DIM_COLUMNS if c != KEY]
+    flags = ",\n    ".join(
+        f"max(CASE WHEN s.{KEY} IS NOT NULL AND r.{KEY} IS NOT NULL "
+        f"THEN CAST(s.{c} IS DISTINCT FROM r.{c} AS INTEGER) END) AS d_{c}"
+        for c in compared
+    )
+    names = ", ".join(f"CASE WHEN d_{c} = 1 THEN '{c}' END" for c in compared)
+    return f"""
+WITH rebuilt AS ({model.DIM_BUILD_SQL}),
+stored AS (SELECT * FROM comic_dim WHERE {KEY} IS NOT NULL),
+per_id AS (
+  SELECT coalesce(s.{KEY}, r.{KEY}) AS {KEY},
+    count(s.{KEY}) AS stored_rows,
+    max(CASE WHEN r.{KEY} IS NOT NULL THEN 1 ELSE 0 END) AS rebuilt,
+    {flags}
+  FROM stored s FULL OUTER JOIN rebuilt r ON s.{KEY} = r.{KEY}
+  GROUP BY 1
+)
+SELECT {KEY},
+  CASE WHEN stored_rows = 0 THEN 'only_rebuilt' WHEN rebuilt = 0 THEN 'only_stored'
+       WHEN len(list_filter([{names}], lambda x: x IS NOT NULL)) > 0 THEN 'changed'
+       ELSE 'same' END AS status,
+  CAST(stored_rows AS BIGINT) AS stored_rows,
+  list_sort(list_filter([{names}], lambda x: x IS NOT NULL)) AS changed_columns
+FROM per_id
+"""
+
+
+DIM_DRIFT_SQL = _drift_sql()

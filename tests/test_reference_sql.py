@@ -47,6 +47,7 @@ PAIRS = [
     (jobs.fetch_outcome_summary, monitoring.FETCH_OUTCOME_SUMMARY_SQL),
     (jobs.unknown_payload_keys, monitoring.UNKNOWN_PAYLOAD_KEYS_SQL),
     (jobs.comic_version_history, audit.COMIC_VERSION_HISTORY_SQL),
+    (jobs.dim_drift, audit.DIM_DRIFT_SQL),
     (jobs.persistent_failures, monitoring.PERSISTENT_FAILURES_SQL),
     (jobs.landing_delay_summary, monitoring.LANDING_DELAY_SUMMARY_SQL),
 ]
