@@ -2,9 +2,9 @@
 
 The feed serves ``<base>/<id>/info.0.json`` for every comic and
 ``<base>/info.0.json`` for the newest one. Attempts are fetched inside
-``mapInPandas`` tasks over an id DataFrame, so the partition count sets how
-many requests run at once, and every attempt becomes a row of the landed
-table's schema. Because a retried task would fetch again and see a different
+``mapInPandas`` tasks over an id DataFrame; the partition count times the
+per-task concurrency caps the requests in flight, and every attempt becomes a
+row of the landed table's schema. Because a retried task would fetch again and see a different
 clock, attempts are written to the landing table once with
 :func:`land_attempts`; loaders read that table, never the live fetch.
 
@@ -17,6 +17,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import TaskContext
@@ -29,6 +30,9 @@ from . import tables
 # Seconds to wait for a response before the attempt counts as failed.
 DEFAULT_TIMEOUT = 30.0
 
+# Requests each fetch task keeps in flight.
+DEFAULT_CONCURRENCY = 4
+
 
 def comic_url(base_url: str, comic_id: int) -> str:
     return f"{base_url.rstrip('/')}/{comic_id}/info.0.json"
@@ -71,26 +75,28 @@ def _utc_micros(seconds: float) -> pd.Timestamp:
     return pd.Timestamp(int(round(seconds * 1_000_000)), unit="us", tz="UTC")
 
 
-def _fetcher(base_url: str, timeout: float, clock: Callable[[], float]):
+def _fetcher(base_url: str, timeout: float, clock: Callable[[], float], concurrency: int):
+    def one(requested: int | None):
+        url = head_url(base_url) if requested is None else comic_url(base_url, requested)
+        sent = clock()
+        status, body, error = _get(url, timeout)
+        return requested, url, sent, clock(), status, body, error
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
         next_id = _attempt_ids(ctx.partitionId() if ctx else 0)
-        for batch in batches:
-            rows = []
-            for requested in batch["requested_id"]:
-                requested = None if pd.isna(requested) else int(requested)
-                url = head_url(base_url) if requested is None else comic_url(base_url, requested)
-                sent = clock()
-                status, body, error = _get(url, timeout)
-                landed = clock()
-                rows.append(
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for batch in batches:
+                wanted = [None if pd.isna(v) else int(v) for v in batch["requested_id"]]
+                rows = [
                     (next_id(sent), requested, url, _utc_micros(sent), _utc_micros(landed),
                      status, body, error)
-                )
-            frame = pd.DataFrame(rows, columns=[f.name for f in schemas.FEED_FETCHES.fields])
-            frame["requested_id"] = frame["requested_id"].astype("Int64")
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            yield frame
+                    for requested, url, sent, landed, status, body, error in pool.map(one, wanted)
+                ]
+                frame = pd.DataFrame(rows, columns=[f.name for f in schemas.FEED_FETCHES.fields])
+                frame["requested_id"] = frame["requested_id"].astype("Int64")
+                frame["http_status"] = frame["http_status"].astype("Int32")
+                yield frame
 
     return fetch
 
@@ -100,11 +106,16 @@ def fetch_comics(
     base_url: str,
     timeout: float = DEFAULT_TIMEOUT,
     clock: Callable[[], float] = time.time,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> DataFrame:
     """One attempt per row of ``ids`` (column ``comic_id``), as rows of the
-    landed table. Lazy; the requests run when the result is written."""
+    landed table. Each task keeps at most ``concurrency`` requests in flight,
+    so the feed sees at most partitions x concurrency at once. Lazy; the
+    requests run when the result is written."""
     requests = ids.select(F.col("comic_id").cast("bigint").alias("requested_id"))
-    return requests.mapInPandas(_fetcher(base_url, timeout, clock), schemas.FEED_FETCHES)
+    return requests.mapInPandas(
+        _fetcher(base_url, timeout, clock, concurrency), schemas.FEED_FETCHES
+    )
 
 
 def fetch_head(
@@ -115,7 +126,7 @@ def fetch_head(
 ) -> DataFrame:
     """One poll of the latest-comic endpoint (requested_id NULL)."""
     poll = spark.createDataFrame([(None,)], "requested_id bigint")
-    return poll.mapInPandas(_fetcher(base_url, timeout, clock), schemas.FEED_FETCHES)
+    return poll.mapInPandas(_fetcher(base_url, timeout, clock, 1), schemas.FEED_FETCHES)
 
 
 def land_attempts(attempts: DataFrame, landing_path: str) -> int:
