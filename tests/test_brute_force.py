@@ -3,7 +3,7 @@ the reference SQL in DuckDB, measures in plain Python, rounding with exact
 fractions."""
 
 from collections import defaultdict
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 from fractions import Fraction
 
 import duckdb

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from panelsmith import schemas
 from panelsmith.__main__ import main
 from panelsmith.operators import aggregates, checks

@@ -4,9 +4,8 @@ import json
 
 import pytest
 
-from panelsmith import schemas
 from panelsmith.operators import checks
-from panelsmith.plans import ingest, model, runs
+from panelsmith.plans import model, runs
 from panelsmith.sources import tables
 from tests.test_ingest import comic_payload, make_feed, make_raw
 
