@@ -13,6 +13,7 @@ clock, attempts are written to the landing table once with
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -20,13 +21,16 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from . import tables
 
+# Ship this module's code with the fetch tasks, so that executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Seconds to wait for a response before the attempt counts as failed.
 DEFAULT_TIMEOUT = 30.0
 
@@ -76,6 +80,9 @@ def _utc_micros(seconds: float) -> pd.Timestamp:
 
 
 def _fetcher(base_url: str, timeout: float, clock: Callable[[], float], concurrency: int):
+    # Captured as plain values, so the task needs nothing of the package.
+    columns = [f.name for f in schemas.FEED_FETCHES.fields]
+
     def one(requested: int | None):
         url = head_url(base_url) if requested is None else comic_url(base_url, requested)
         sent = clock()
@@ -93,7 +100,7 @@ def _fetcher(base_url: str, timeout: float, clock: Callable[[], float], concurre
                      status, body, error)
                     for requested, url, sent, landed, status, body, error in pool.map(one, wanted)
                 ]
-                frame = pd.DataFrame(rows, columns=[f.name for f in schemas.FEED_FETCHES.fields])
+                frame = pd.DataFrame(rows, columns=columns)
                 frame["requested_id"] = frame["requested_id"].astype("Int64")
                 frame["http_status"] = frame["http_status"].astype("Int32")
                 yield frame
