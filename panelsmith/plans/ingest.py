@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -269,23 +270,6 @@ def append_raw(spark: SparkSession, raw_path: str, batch: DataFrame) -> DataFram
     return spark.createDataFrame([(rows,)], "rows_appended bigint")
 
 
-def _candidates(raw: DataFrame, feed: DataFrame) -> DataFrame:
-    """Raw rows plus the raw rows of valid comic attempts, with the ranking
-    columns of the upsert: an attempt beats a raw row of equal fetched_at,
-    and among attempts the greater fetch_id wins."""
-    attempts = feedsrc.raw_rows(
-        feedsrc.valid_comic_attempts(feed),
-        F.lit(1).alias("_is_attempt"),
-        F.col("fetch_id").alias("_fetch_id"),
-    )
-    base = raw.select(
-        *schemas.RAW_COLUMNS,
-        F.lit(0).alias("_is_attempt"),
-        F.lit(None).cast("bigint").alias("_fetch_id"),
-    )
-    return base.unionByName(attempts)
-
-
 def latest_versions(candidates: DataFrame) -> DataFrame:
     """One row per comic_id: greatest fetched_at, then attempts before raw
     rows, then greater fetch_id, then content order for raw rows that tie."""
@@ -302,10 +286,88 @@ def latest_versions(candidates: DataFrame) -> DataFrame:
     )
 
 
-VERSION_SCHEMA = T.StructType(
-    schemas.RAW.fields
-    + [T.StructField("_is_attempt", T.IntegerType()), T.StructField("_fetch_id", T.LongType())]
-)
+# Ids per partition of the latest-version table; an upsert rewrites only the
+# partitions its input touches.
+VERSION_BUCKET_WIDTH = 1 << 16
+
+# Most buckets an upsert names as a partition filter; beyond this the stored
+# rows are narrowed with a semi join instead.
+MAX_PRUNED_BUCKETS = 10_000
+
+VERSION_COLUMNS = schemas.RAW_COLUMNS + ["_is_attempt", "_fetch_id"]
+
+
+def version_bucket(width: int = VERSION_BUCKET_WIDTH) -> Column:
+    return F.call_function("div", F.col("comic_id"), F.lit(width).cast("bigint")).alias("bucket")
+
+
+def raw_candidates(raw: DataFrame) -> DataFrame:
+    """Raw rows as upsert candidates (not attempts, no fetch_id)."""
+    return raw.select(
+        *schemas.RAW_COLUMNS,
+        F.lit(0).alias("_is_attempt"),
+        F.lit(None).cast("bigint").alias("_fetch_id"),
+    )
+
+
+def attempt_candidates(feed: DataFrame) -> DataFrame:
+    """Raw rows of valid comic attempts as upsert candidates."""
+    return feedsrc.raw_rows(
+        feedsrc.valid_comic_attempts(feed),
+        F.lit(1).alias("_is_attempt"),
+        F.col("fetch_id").alias("_fetch_id"),
+    )
+
+
+def merge_versions(
+    spark: SparkSession,
+    versions_path: str,
+    arrived: DataFrame,
+    materialize,
+    bucket_width: int = VERSION_BUCKET_WIDTH,
+) -> None:
+    """Upsert candidate rows into the latest-version table.
+
+    The table is partitioned by id bucket. The best candidate of every comic
+    is merged with the stored rows of the buckets the candidates touch, the
+    merge is materialised (``materialize`` returns a DataFrame that no longer
+    reads the table) and the touched partitions are overwritten with it;
+    untouched buckets are neither read nor written.
+    """
+    fresh = arrived.withColumn("bucket", version_bucket(bucket_width)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        buckets = fresh.select("bucket").distinct()
+        touched = [r["bucket"] for r in buckets.limit(MAX_PRUNED_BUCKETS + 1).collect()]
+        if not touched:
+            return
+        candidates = fresh
+        if tables.path_exists(spark, versions_path):
+            stored = spark.read.parquet(versions_path).select(*VERSION_COLUMNS, "bucket")
+            if len(touched) <= MAX_PRUNED_BUCKETS:
+                # Partition pruning: only the touched buckets are read.
+                current = stored.where(F.col("bucket").isin(touched))
+            else:
+                current = stored.join(buckets, "bucket", "left_semi")
+            candidates = current.unionByName(fresh)
+        write_versions(materialize(latest_versions(candidates)), versions_path)
+    finally:
+        fresh.unpersist()
+
+
+def write_versions(rows: DataFrame, versions_path: str) -> None:
+    """Overwrite the bucket partitions present in ``rows``."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "bucket"
+    ).parquet(versions_path)
+
+
+def read_versions(spark: SparkSession, versions_path: str) -> DataFrame:
+    """The latest-version table: one row per comic, the fifteen raw columns."""
+    if not tables.path_exists(spark, versions_path):
+        return spark.createDataFrame([], schemas.RAW)
+    return spark.read.parquet(versions_path).select(*schemas.RAW_COLUMNS)
 
 
 def merge_latest_versions(
@@ -314,13 +376,13 @@ def merge_latest_versions(
     """Upsert raw rows and valid landed payloads into the latest-version
     table at ``versions_path`` (one row per comic_id) and return its rows.
 
-    The current table takes part in the merge with its stored ranking, so
-    merging the same input again changes nothing.
+    The stored rows take part in the merge with their ranking, so merging the
+    same input again changes nothing. The merge is cut from the table it
+    reads with ``checkpoint()`` before it overwrites the touched partitions.
     """
-    current = tables.read_table(spark, versions_path, VERSION_SCHEMA)
-    merged = latest_versions(current.unionByName(_candidates(raw, feed)))
-    tables.replace_table(merged, versions_path)
-    return tables.read_table(spark, versions_path, VERSION_SCHEMA).select(*schemas.RAW_COLUMNS)
+    candidates = raw_candidates(raw).unionByName(attempt_candidates(feed))
+    merge_versions(spark, versions_path, candidates, lambda df: df.checkpoint(eager=True))
+    return read_versions(spark, versions_path)
 
 
 # Reference SQL (DuckDB) over ``raw_comics`` and ``feed_fetches``.
