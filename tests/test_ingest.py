@@ -163,3 +163,29 @@ def test_merge_latest_versions_rules(spark, workdir):
     assert got == {1: "raw one", 2: "tie high", 3: " Comic 3 "}
     again = {r["comic_id"]: r["title"] for r in ingest.merge_latest_versions(spark, path, raw, feed).collect()}
     assert again == got
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, workdir):
+    import os
+
+    late = T0 + dt.timedelta(days=30)
+    raw_rows = [
+        (cid, 1, 5, 2020, f"raw {cid}", None, None, None, None, None, None, dt.date(2020, 1, 5), T0, "u", "{}")
+        for cid in (5, 150, 250)
+    ]
+    raw = spark.createDataFrame(raw_rows, schemas.RAW)
+    path = f"{workdir}/versions"
+    ingest.merge_versions(spark, path, ingest.raw_candidates(raw), lambda df: df.checkpoint(eager=True), 100)
+
+    def files(bucket):
+        d = f"{path}/bucket={bucket}"
+        return {(f, os.path.getmtime(os.path.join(d, f))) for f in os.listdir(d)}
+
+    before = {b: files(b) for b in (0, 1, 2)}
+    newer = [(9, 150, "a", late, late, 200, json.dumps(comic_payload(150, title="edited")), None)]
+    feed = spark.createDataFrame(newer, schemas.FEED_FETCHES)
+    ingest.merge_versions(spark, path, ingest.attempt_candidates(feed), lambda df: df.checkpoint(eager=True), 100)
+    assert files(0) == before[0] and files(2) == before[2]
+    assert files(1) != before[1]
+    got = {r["comic_id"]: r["title"] for r in ingest.read_versions(spark, path).collect()}
+    assert got == {5: "raw 5", 150: "edited", 250: "raw 250"}
