@@ -159,3 +159,13 @@ def test_ties_on_fetch_time_are_broken_by_raw_title(spark):
     rows = [raw_row(1, "a ", EARLY), raw_row(1, " b", EARLY)]
     staged = model.staging(spark.createDataFrame(rows, schemas.RAW)).collect()
     assert [r["title"] for r in staged] == ["b"]
+
+
+def test_distinct_estimate_ignores_order_and_partitioning(spark, data_dir):
+    raw = spark.read.schema(schemas.RAW).parquet(f"{data_dir}/sf0.01/raw_comics.parquet")
+    base = aggregates.approx_distinct(raw).first()["distinct_ids"]
+    for parts in (1, 7, 31):
+        shuffled = raw.repartition(parts, F.rand(parts)).sortWithinPartitions(F.rand(1))
+        assert aggregates.approx_distinct(shuffled).first()["distinct_ids"] == base
+    doubled = raw.unionByName(raw)
+    assert aggregates.approx_distinct(doubled).first()["distinct_ids"] == base
