@@ -50,8 +50,13 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("tables_dir")
     rep.add_argument("--out", help="write the result as Parquet here")
     rep.add_argument("--show", type=int, default=20, help="rows to print")
-    for command in ("scheduled-run", "backfill-and-refresh", "refresh", "gate"):
-        sub.add_parser(command).add_argument("tables_dir")
+    for command, text in (
+        ("scheduled-run", "strict load, freshness gate, rebuild and checks"),
+        ("backfill-and-refresh", "fill every missing id, then rebuild and check"),
+        ("refresh", "rebuild dimension and fact from raw, then check"),
+        ("gate", "run the twelve checks on the stored tables"),
+    ):
+        sub.add_parser(command, help=text).add_argument("tables_dir")
     poll = sub.add_parser("poll-and-refresh", help="poll a live feed, load, rebuild, check")
     poll.add_argument("tables_dir")
     poll.add_argument("--base-url", required=True)
