@@ -165,3 +165,7 @@ FROM ({STAGING_SQL})
 REPLACE_TABLE_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS rows_written FROM (SELECT DISTINCT comic_id FROM raw_comics)
 """
+
+LETTER_COST_SQL = f"""
+SELECT comic_id, title_letter_count, title_letter_count * 5 AS cost_eur FROM ({STAGING_SQL})
+"""

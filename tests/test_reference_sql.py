@@ -24,6 +24,7 @@ PAIRS = [
     (jobs.letter_count, cleaning.LETTER_COUNT_SQL),
     (jobs.dedup_latest, dedup.DEDUP_LATEST_SQL),
     (jobs.staging, model.STAGING_SQL),
+    (jobs.letter_cost, model.LETTER_COST_SQL),
     (jobs.star_join, joins.STAR_JOIN_SQL),
     (jobs.orphan_rows, joins.ORPHAN_ROWS_SQL),
     (jobs.rule_mismatch_rows, joins.RULE_MISMATCH_ROWS_SQL),
