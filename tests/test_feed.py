@@ -155,3 +155,26 @@ def test_matches_brute_force_on_landed_tables(spark, data_dir, scale):
     }
     assert got == expected
     assert {o for o, _ in got.values()} >= {"ok", "http_error", "no_response", "bad_json"}
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from panelsmith import jobs
+
+    root = f"{data_dir}/odd"
+
+    def snapshot():
+        out = {}
+        for job in (jobs.fetch_outcome_summary, jobs.landing_delay_summary, jobs.payload_to_raw):
+            df = job(spark, root)
+            kept = [c for c in df.columns if c not in ("fetched_at", "landed_at")]
+            out[job.__name__] = sorted(str(tuple(r)) for r in df.select(*kept).collect())
+        return out
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
