@@ -169,3 +169,23 @@ def test_distinct_estimate_ignores_order_and_partitioning(spark, data_dir):
         assert aggregates.approx_distinct(shuffled).first()["distinct_ids"] == base
     doubled = raw.unionByName(raw)
     assert aggregates.approx_distinct(doubled).first()["distinct_ids"] == base
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, data_dir):
+    from panelsmith import jobs
+
+    root = f"{data_dir}/odd"
+    picked = (jobs.kpi_summary, jobs.views_per_euro, jobs.feed_fetch, jobs.refreshed_kpi_summary,
+              jobs.yearly_summary, jobs.check_report)
+
+    def snapshot():
+        return {j.__name__: sorted(str(tuple(r)) for r in j(spark, root).collect()) for j in picked}
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = snapshot()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert snapshot() == strict
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
