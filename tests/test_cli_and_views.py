@@ -55,3 +55,20 @@ def test_hot_key_keeps_results_whole(spark):
     assert report[("relationship", "invalid_cost_logic")] == 0
     years = aggregates.yearly_summary(doubled, fact).collect()
     assert years[0]["total_comics"] == 6000 + 4
+
+
+def test_top_k_with_a_key_repeated_on_both_sides(spark):
+    """3,000 fact rows and 3,000 dimension rows share one id: a plain join
+    would build 9 million pairs; the report joins only its bounded
+    candidates."""
+    from panelsmith.operators import topk
+
+    hot_fact = [(7, 9999, 5.0, 10)] * 3000
+    cold_fact = [(i, i % 9000, 5.0, 10) for i in range(8, 6008)]
+    fact = spark.createDataFrame(hot_fact + cold_fact, schemas.FACT).repartition(8)
+    d = dt.date(2020, 1, 1)
+    hot_dim = [(7, "Hot", None, None, None, None, None, None, d, 2020, 1, 1, 2)] * 3000
+    cold_dim = [(i, f"C{i}", None, None, None, None, None, None, d, 2020, 1, 1, 1) for i in range(8, 6008)]
+    dim = spark.createDataFrame(hot_dim + cold_dim, schemas.DIM).repartition(8)
+    got = topk.top_by_views(dim, fact).collect()
+    assert [(r["title"], r["views"]) for r in got] == [("Hot", 9999)] * 5
