@@ -183,9 +183,8 @@ def feed_head(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:
     """``latest_api_comic_id``: the largest num among head polls that returned
     status 200 with one JSON object whose num is an integer. No row when no
     poll counts. Copies of a poll change nothing, so none are removed."""
-    polls = head_polls(feed, head_url).where(F.col("http_status") == 200)
-    p = payload(F.col("body"))
-    num = F.when(F.json_object_keys(F.col("body")).isNotNull(), integer_text_value(p["num"]))
+    polls = parse_bodies(head_polls(feed, head_url).where(F.col("http_status") == 200))
+    num = F.when(F.col("keys").isNotNull(), integer_text_value(F.col("payload.num")))
     return (
         polls.select(num.alias("num"))
         .agg(F.max("num").alias("latest_api_comic_id"))
