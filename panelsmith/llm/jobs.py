@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, packing, sharding, token_files
+from . import mixing, near_dups, packing, quality, sharding, token_files, topk_index, vector_dups
 from .tokens import tokenizer_content
 
 
@@ -64,3 +64,34 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(F.broadcast(named), F.col("source").eqNullSafe(F.col("_source")))
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str, k: int = 5, every: int = 50) -> DataFrame:
+    """The k best partners of every fiftieth vector by the integer inner
+    product of components scaled by 256 and rounded down."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(
+        F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    )
+    values = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = vectors.where("vec_id is not null").select("vec_id", values.alias("values"))
+    return topk_index.search(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels and cosine >= 0.98."""
+    found = vector_dups.link_near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids is held out."""
+    docs = read_documents(spark, tables_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = quality.fit_quality(docs.where(~held_out), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.column(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their shingles."""
+    return near_dups.near_duplicates(read_documents(spark, tables_dir))

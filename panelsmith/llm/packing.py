@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from .numbering import with_total_before
-from .tokens import TextEncoder
+from .tokens import worker_encoder
 
 CAPACITY = 2048
 
@@ -30,7 +30,7 @@ def token_pieces(
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(tokenizer).encode
+        encode = worker_encoder(tokenizer).encode
         for batch in batches:
             rows = []
             texts = batch.column("text").to_pylist()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import simple8b
-from .tokens import TextEncoder
+from .tokens import worker_encoder
 
 #: A segment is closed once it holds this many ids.
 SEGMENT_IDS = 250_000
@@ -34,7 +34,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, first = TextEncoder(tokenizer).encode, TaskContext.get().partitionId(), 0
+        encode, part, first = worker_encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
         doc_ids, held, size = [], [], 0
 
         def close() -> pa.RecordBatch:

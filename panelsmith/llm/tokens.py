@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# A space between two other characters always starts a new piece in both the
-# byte-level and the word-end vocabularies, so texts split there encode to the
-# same ids, and frequent pieces are encoded only once.
-_BREAK = re.compile(r"(?<=\S)(?= \S)")
+# Both the byte-level and the word-end vocabularies start a new piece at a space
+# between two other characters, between a letter and one of these marks, and
+# between a line feed and a letter. Texts split there encode to the same ids,
+# and frequent pieces are encoded only once.
+_SPACE = re.compile(r"(?<=\S)(?= \S)")
+_MARK = re.compile(r"(?<=[A-Za-z])(?=[.,*#$%&!|\n])|(?<=\S\n)(?=[A-Za-z])")
+_TWO_SPACES = re.compile(r"\s\s")
 _MOST_PIECES = 1_000_000
 
 
@@ -29,17 +34,38 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as uint32; none for a missing or empty text."""
-        split = [_BREAK.split(text or "") for text in texts]
         if len(self._known) > _MOST_PIECES:
             self._known.clear()
+        split = [self._pieces(text or "") for text in texts]
         known = self._known
-        new = list({piece for pieces in split for piece in pieces if piece not in known})
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            for piece, coded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[piece] = np.array(coded.ids, np.uint32).tobytes()
+        new = {piece: _MARK.split(piece) for piece in set().union(*split) - known.keys()}
+        parts = list(set().union(*new.values()) - known.keys())
+        for start in range(0, len(parts), 10_000):
+            some = parts[start : start + 10_000]
+            for part, coded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                known[part] = np.array(coded.ids, np.uint32).tobytes()
+        for piece, found in new.items():
+            if len(found) > 1:
+                known[piece] = b"".join(map(known.__getitem__, found))
         return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.uint32) for pieces in split]
 
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
+        if _TWO_SPACES.search(text) or text[:1].isspace():
+            return _SPACE.split(text)
+        first, *others = text.split(" ")
+        return [first, *[" " + word for word in others]]
+
+
+def worker_encoder(content: str) -> TextEncoder:
+    """The Python worker's encoder for a tokenizer file's content. Workers
+    outlive tasks, so later tasks find the pieces that earlier ones encoded."""
+    kept = sys.modules.setdefault("_text_encoders", ModuleType("_text_encoders")).__dict__
+    name = f"encoder_{hash(content)}"
+    if name not in kept:
+        kept[name] = TextEncoder(content)
+    return kept[name]
+
 
 def tokenizer_content(folder: str | None, name: str) -> str:
     """Content of a tokenizer file, read where the job is submitted and shipped
