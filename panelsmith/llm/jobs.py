@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, near_dups, packing, quality, sharding, token_files, topk_index, vector_dups
+from . import mixing, near_dups, ngram_lm, packing, passages, quality, sharding, token_files, topk_index, vector_dups
 from .tokens import tokenizer_content
 
 
@@ -95,3 +95,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their shingles."""
     return near_dups.near_duplicates(read_documents(spark, tables_dir))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of every document; a tenth of the ids is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = ngram_lm.score_documents(read_documents(spark, tables_dir).withColumn("learn", ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document repeats from another."""
+    return passages.shared_passages(read_documents(spark, tables_dir)).drop("row")

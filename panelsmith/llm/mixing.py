@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .draws import matrix_row, permuted
 from .numbering import with_total_before
-from .text import WORD_PATTERN
+from .text import WORD_PATTERN, words_between
 
 #: Words of a block, the unit that the mix draws.
 BLOCK_WORDS = 128
@@ -19,6 +20,8 @@ BLOCK_WORDS = 128
 SHARD_BLOCKS = 8192
 #: A source is never repeated more often than this.
 MOST_REPEATS = 3
+#: Rows of a source that one task numbers.
+_CHUNK_ROWS = 100_000
 
 
 def n_words(text: Column) -> Column:
@@ -57,8 +60,9 @@ def source_targets(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
 def mix_blocks(docs: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 29) -> DataFrame:
     """Pieces of documents in the order of the mixed output.
 
-    ``docs`` has ``source``, ``size`` (words), ``chunk`` and any columns to
-    carry, ``doc_id`` among them; ``sources`` comes from ``source_targets``.
+    ``docs`` has ``source``, ``size`` (words), ``row`` (a number that stays the
+    same when the table is read again), ``chunk`` (a part of bounded size) and
+    any columns to carry; ``sources`` comes from ``source_targets``.
     The documents of a source, end to end, are cut into blocks. Each output
     shard draws its blocks per source from a multinomial law conditioned on
     the sources' totals, so the totals meet the targets to a block. The
@@ -98,7 +102,7 @@ def mix_blocks(docs: DataFrame, sources: DataFrame, block_words: int = BLOCK_WOR
     slots = spark.range(len(sizes)).mapInArrow(draw, "shard long, slot long, source_id int, block long")
     known = sources.select("source_id", F.col("source").alias("_source"))
     placed = docs.where("size > 0").join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    placed = with_total_before(placed, "start", "chunk", ["doc_id"], ["source_id"], F.col("size"))
+    placed = with_total_before(placed, "start", "chunk", ["row"], ["source_id"], F.col("size"))
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     pieces = placed.withColumn("block", F.explode(F.sequence(first, last)))
     begin = F.col("block") * block_words - F.col("start")
@@ -106,3 +110,29 @@ def mix_blocks(docs: DataFrame, sources: DataFrame, block_words: int = BLOCK_WOR
         "high", F.least(begin + block_words, F.col("size"))
     )
     return pieces.join(slots, ["source_id", "block"]).drop("block")
+
+
+def mix_documents(docs: DataFrame, block_words: int = 1024) -> DataFrame:
+    """``docs`` mixed to the sources' targets: a row per piece that the mix
+    takes, with the document's columns, ``text`` cut to the piece and
+    ``n_chars``, where there is such a column, to its length.
+
+    Most documents lie in one block and stay whole. Texts without words are not
+    taken; neither is anything from an empty table.
+    """
+    rows = docs.select(
+        F.struct("*").alias("doc"), "source", n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("row")
+    )
+    total = docs.count()
+    rows = rows.withColumn("chunk", F.pmod("row", F.lit(1 + total // _CHUNK_ROWS)))
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
+        return pd.Series([words_between(*piece) for piece in zip(texts, lows, highs, strict=True)], dtype=object)
+
+    sources = source_targets(rows.select("source", "size"))
+    pieces = mix_blocks(rows, sources, block_words).withColumn("piece", cut("doc.text", "low", "high"))
+    changed = {"text": F.col("piece")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("piece").cast(docs.schema["n_chars"].dataType)
+    return pieces.select(*[changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])

@@ -195,3 +195,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     out = out.select("doc_id", "n_shingles", component.alias("component_id"))
     return out.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with
+    the smallest doc_id, and one of each group of rows that repeat an id and
+    its text. All columns stay."""
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])

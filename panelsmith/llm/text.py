@@ -7,10 +7,13 @@ rules of ``bytes.lower`` and ``bytes.split`` on UTF-8.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import xxhash
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+_WORD = re.compile(WORD_PATTERN.encode())
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,3 +50,16 @@ def shingle_set(text: str | None, length: int = 5) -> np.ndarray:
     text without words has none."""
     hashes = word_hashes(text)
     return np.unique(runs(hashes, min(length, len(hashes)))) if len(hashes) else hashes
+
+
+def word_starts(data: bytes) -> list[int]:
+    """Place of each word in a UTF-8 text, and the text's end."""
+    return [found.start() for found in _WORD.finditer(data)] + [len(data)]
+
+
+def words_between(text: str, low: int, high: int) -> str:
+    """The words ``low`` to ``high`` with the white space after each; the space
+    before the first word belongs to it."""
+    data = text.encode("utf-8", "surrogatepass")
+    places = word_starts(data)
+    return data[places[low] if low else 0 : places[high]].decode("utf-8", "surrogatepass")
