@@ -15,7 +15,7 @@ from .text import word_hashes
 
 CLASS_BITS = 20
 #: Tokens whose histories one task holds.
-BUCKET_TOKENS = 8_000_000
+BUCKET_TOKENS = 4_000_000
 _CHUNK_TOKENS, _CHUNK_DOCS = 1_000_000, 50_000
 _END = np.array([1], np.uint64)  # no word hashes to this in practice
 _SLICES = 64

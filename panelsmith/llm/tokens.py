@@ -17,11 +17,12 @@ from tokenizers import Tokenizer
 _SPACE = re.compile(r"(?<=\S)(?= \S)")
 _MARK = re.compile(r"(?<=[A-Za-z])(?=[.,*#$%&!|\n])|(?<=\S\n)(?=[A-Za-z])")
 _TWO_SPACES = re.compile(r"\s\s")
-_MOST_PIECES = 1_000_000
+_MOST_PIECES = 300_000
+_TEXTS = 250
 
 
 class TextEncoder:
-    """Encodes batches of texts; remembers the ids of up to a million pieces.
+    """Encodes batches of texts; remembers the ids of some hundred thousand pieces.
 
     Names of special tokens inside a text are encoded as ordinary text.
     """
@@ -34,6 +35,9 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of each text as uint32; none for a missing or empty text."""
+        return [ids for start in range(0, len(texts), _TEXTS) for ids in self._encode(texts[start : start + _TEXTS])]
+
+    def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
         if len(self._known) > _MOST_PIECES:
             self._known.clear()
         split = [self._pieces(text or "") for text in texts]
