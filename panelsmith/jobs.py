@@ -331,3 +331,11 @@ def persistent_failures(spark: SparkSession, root: str) -> DataFrame:
 def landing_delay_summary(spark: SparkSession, root: str) -> DataFrame:
     """Attempts and late landings per landed day."""
     return monitoring.landing_delay_summary(_feed(spark, root))
+
+
+def fact_drift(spark: SparkSession, root: str) -> DataFrame:
+    return audit.fact_drift(_fact(spark, root), _raw(spark, root))
+
+
+def payload_id_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return audit.payload_id_mismatches(_raw(spark, root), _feed(spark, root))

@@ -209,62 +209,3 @@ def enforce(report: DataFrame) -> list[tuple[str, str, int]]:
     if failures:
         raise QualityGateFailed(failures)
     return rows
-
-
-# Reference SQL (DuckDB) over ``comic_dim`` and ``comic_metrics``: one
-# aggregate row of named counts per suite, unpivoted into report rows.
-
-DIM_CHECKS_SQL = """
-WITH keys AS (SELECT comic_id, count(*) AS n FROM comic_dim GROUP BY ALL),
-counts AS (
-  SELECT
-    (SELECT count(*) FILTER (WHERE comic_id IS NULL) FROM comic_dim) AS null_comic_id,
-    (SELECT count(*) FILTER (WHERE n >= 2) FROM keys) AS duplicate_comic_id,
-    (SELECT count(*) FILTER (WHERE published_date IS NULL) FROM comic_dim) AS null_published_date,
-    (SELECT count(*) FILTER (WHERE title IS NULL) FROM comic_dim) AS null_title,
-    (SELECT count(*) FILTER (WHERE title_letter_count < 0) FROM comic_dim)
-      AS invalid_title_letter_count
-)
-UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE failed_records
-"""
-
-FACT_CHECKS_SQL = """
-WITH keys AS (SELECT comic_id, count(*) AS n FROM comic_metrics GROUP BY ALL),
-counts AS (
-  SELECT
-    (SELECT count(*) FILTER (WHERE comic_id IS NULL) FROM comic_metrics) AS null_comic_id,
-    (SELECT count(*) FILTER (WHERE n >= 2) FROM keys) AS duplicate_comic_id,
-    (SELECT count(*) FILTER (WHERE NOT views BETWEEN 0 AND 10000) FROM comic_metrics) AS invalid_views,
-    (SELECT count(*) FILTER (WHERE NOT review_score BETWEEN 1 AND 10) FROM comic_metrics)
-      AS invalid_review_score,
-    (SELECT count(*) FILTER (WHERE cost_eur < 0) FROM comic_metrics) AS invalid_cost_eur
-)
-UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE failed_records
-"""
-
-RELATIONSHIP_CHECKS_SQL = """
-WITH counts AS (
-  SELECT
-    (SELECT count(*) FROM comic_metrics f
-      WHERE f.comic_id NOT IN (SELECT comic_id FROM comic_dim WHERE comic_id IS NOT NULL)
-         OR f.comic_id IS NULL) AS fact_row_missing_in_dim,
-    (SELECT coalesce(sum(nf * nd), 0) FROM
-      (SELECT comic_id, cost_eur, count(*) AS nf FROM comic_metrics GROUP BY ALL) f
-      JOIN (SELECT comic_id, title_letter_count, count(*) AS nd FROM comic_dim GROUP BY ALL) d
-      USING (comic_id)
-      WHERE cost_eur <> 5 * title_letter_count) AS invalid_cost_logic
-)
-UNPIVOT counts ON COLUMNS(*) INTO NAME check_name VALUE failed_records
-"""
-
-CHECK_REPORT_SQL = f"""
-SELECT 'dim' AS suite, check_name, CAST(failed_records AS BIGINT) AS failed_records FROM ({DIM_CHECKS_SQL})
-UNION ALL
-SELECT 'fact', check_name, CAST(failed_records AS BIGINT) FROM ({FACT_CHECKS_SQL})
-UNION ALL
-SELECT 'relationship', check_name, CAST(failed_records AS BIGINT) FROM ({RELATIONSHIP_CHECKS_SQL})
-"""
-
-QUALITY_GATE_SQL = f"""
-SELECT * FROM ({CHECK_REPORT_SQL}) WHERE failed_records > 0
-"""

@@ -36,14 +36,19 @@ def orphan_rows(fact: DataFrame, dim: DataFrame) -> DataFrame:
 def rule_mismatch_rows(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Pairs with equal non-NULL comic_id whose cost is not five euros per
     title letter: ``comic_id, cost_eur, title_letter_count``. A pair with
-    either value NULL passes (the comparison is unknown)."""
-    f = fact.select(KEY, "cost_eur")
-    d = dim.select(KEY, "title_letter_count")
-    return (
-        f.join(d, KEY, "inner")
-        .where(F.col("cost_eur") != F.col("title_letter_count") * F.lit(EUROS_PER_LETTER))
-        .select(KEY, "cost_eur", "title_letter_count")
+    either value NULL passes (the comparison is unknown).
+
+    Equal rows of a side are counted before the join and repeated after the
+    comparison, so pairs that pass are never built."""
+    f = fact.groupBy(KEY, "cost_eur").agg(F.count(F.lit(1)).alias("_facts"))
+    d = dim.groupBy(KEY, "title_letter_count").agg(F.count(F.lit(1)).alias("_dims"))
+    broken = f.join(d, KEY, "inner").where(
+        F.col("cost_eur") != F.col("title_letter_count") * F.lit(EUROS_PER_LETTER)
     )
+    one = F.lit(1).cast("bigint")
+    for copies in ("_facts", "_dims"):
+        broken = broken.withColumn("_copy", F.explode(F.sequence(one, F.col(copies))))
+    return broken.select(KEY, "cost_eur", "title_letter_count")
 
 
 # Reference SQL (DuckDB) over ``comic_dim`` and ``comic_metrics``.

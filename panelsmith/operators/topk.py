@@ -2,9 +2,8 @@
 
 A report orders pairs by columns of one side (the driving side) and shows
 columns of both. Instead of building every pair and sorting them, the driving
-side is cut to a bounded set of its best rows without a shuffle, only those
-rows are joined to the other side (a broadcast whose size is capped), and the
-best k pairs are taken from that. Each pair of the result is a real pair, and
+side is cut to its k best rows with a partner, only those rows are joined to
+the other side, and the best k pairs are taken from that. Each pair of the result is a real pair, and
 a key that is repeated on both sides never multiplies rows before the limit.
 """
 
@@ -12,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,50 +20,23 @@ from .joins import distinct_keys
 KEY = "comic_id"
 
 
-# Largest candidate set a top-k report broadcasts before it falls back to a
-# semi join with the other side.
-MAX_CANDIDATES = 1 << 16
-
-
 def top_pairs(
     driving: DataFrame,
     partner: DataFrame,
     order: Sequence[Column],
     k: int,
     columns: Sequence[str],
-    max_candidates: int = MAX_CANDIDATES,
 ) -> DataFrame:
     """The first ``k`` pairs (equal non-NULL comic_id) in ``order``, which
     names only columns of ``driving``; ``comic_id`` ascending breaks ties.
 
-    The best ``m`` driving rows are taken without a shuffle (a per-task
-    top-m, merged), kept while in use, and joined to the partner side as a
-    broadcast of at most ``m`` rows. When that gives k pairs, no other
-    driving row can come before them; otherwise ``m`` grows eightfold. Past
-    ``max_candidates`` rows the report falls back to a semi join that keeps
-    only driving rows with a partner, then takes k of them. Evaluates
-    eagerly and returns the result of at most k rows.
+    A semi join with the partner's distinct keys keeps the driving rows that
+    have a partner; the best k of them are joined to it as a broadcast of at
+    most k rows.
     """
-    ordering = list(order) + [F.col(KEY).asc()]
-    base = driving.where(F.col(KEY).isNotNull())
-    spark = driving.sparkSession
-    m = max(2 * k, 16)
-    while m <= max_candidates:
-        candidates = base.orderBy(*ordering).limit(m).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            pairs = F.broadcast(candidates).join(partner, KEY, "inner")
-            top = pairs.orderBy(*ordering).limit(k).select(*columns)
-            rows = top.collect()
-            if len(rows) >= k or candidates.count() < m:
-                # At most k rows, handed back as a small local table.
-                return spark.createDataFrame(rows, top.schema)
-        finally:
-            candidates.unpersist()
-        m *= 8
-    with_partner = base.join(distinct_keys(partner), KEY, "left_semi")
-    candidates = with_partner.orderBy(*ordering).limit(k)
-    pairs = F.broadcast(candidates).join(partner, KEY, "inner")
-    return pairs.orderBy(*ordering).limit(k).select(*columns)
+    ordering = [*order, F.col(KEY).asc()]
+    best = driving.join(distinct_keys(partner), KEY, "left_semi").orderBy(*ordering).limit(k)
+    return F.broadcast(best).join(partner, KEY, "inner").orderBy(*ordering).limit(k).select(*columns)
 
 
 def top_by_views(dim: DataFrame, fact: DataFrame, k: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.cleaning import clean_text
+from ..sources.feed import attempt_outcomes
 from . import model
 
 KEY = "comic_id"
@@ -56,7 +57,10 @@ def dim_drift(stored: DataFrame, raw: DataFrame) -> DataFrame:
         KEY, *[F.col(c).alias(f"s_{c}") for c in compared], F.lit(True).alias("_in_stored")
     )
     r = rebuilt.select(KEY, *[F.col(c).alias(f"r_{c}") for c in compared], F.lit(True).alias("_in_rebuilt"))
-    joined = s.join(r, KEY, "full_outer")
+    # Two joins that adaptive execution can split by a repeated id, where one
+    # full outer join could not.
+    missing = r.join(s.select(KEY).distinct(), KEY, "left_anti")
+    joined = s.join(r, KEY, "left").unionByName(missing, allowMissingColumns=True)
     both = F.col("_in_stored") & F.col("_in_rebuilt")
     # One flag per column and id, aggregated like a count: no id gathers its
     # rows into a list, however many stored copies it has.
@@ -84,6 +88,54 @@ def dim_drift(stored: DataFrame, raw: DataFrame) -> DataFrame:
     return per_id.select(KEY, status.alias("status"), F.col("stored_rows").cast("bigint"), "changed_columns")
 
 
+MEASURES = ["views", "review_score", "cost_eur"]
+
+
+def fact_drift(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """How each stored fact compares with the one rebuilt from raw, to find
+    facts that are stale, edited by hand, missing or left over.
+
+    One row per stored row, and one per rebuilt comic that has none: status
+    ('same', 'changed', 'only_stored' or 'only_rebuilt'), the measures that
+    differ, and both sides' values. Two NULLs agree."""
+    built = model.fact_build(model.dim_build(model.staging(raw)))
+    old = stored.select(KEY, *[F.col(c).alias(f"stored_{c}") for c in MEASURES], F.lit(True).alias("_old"))
+    new = built.select(KEY, *[F.col(c).alias(f"rebuilt_{c}") for c in MEASURES], F.lit(True).alias("_new"))
+    missing = new.join(stored.select(KEY).distinct(), KEY, "left_anti").where(F.col(KEY).isNotNull())
+    rows = old.join(new, KEY, "left").unionByName(missing, allowMissingColumns=True)
+    differing = F.filter(
+        F.array(*[F.when(_differs(F.col(f"stored_{c}"), F.col(f"rebuilt_{c}")), F.lit(c)) for c in MEASURES]),
+        lambda name: name.isNotNull(),
+    )
+    both = F.col("_old").isNotNull() & F.col("_new").isNotNull()
+    rows = rows.withColumn("changed_columns", F.when(both, differing).otherwise(F.array().cast("array<string>")))
+    status = (
+        F.when(F.col("_new").isNull(), F.lit("only_stored"))
+        .when(F.col("_old").isNull(), F.lit("only_rebuilt"))
+        .when(F.size("changed_columns") > 0, F.lit("changed"))
+        .otherwise(F.lit("same"))
+    )
+    sides = [f"{side}_{c}" for c in MEASURES for side in ("stored", "rebuilt")]
+    return rows.select(KEY, status.alias("status"), "changed_columns", *sides)
+
+
+def payload_id_mismatches(raw: DataFrame, feed: DataFrame) -> DataFrame:
+    """Raw rows and landed attempts whose payload carries another comic id than
+    the URL asked for: the requested id stays a hole in raw.
+
+    ``origin`` is 'raw' or 'landed'; a payload that landed and was loaded has
+    both rows. URLs that name no id, as the latest endpoint's, are left out."""
+    digits = F.regexp_extract("source_url", r"/([0-9]+)/info\.0\.json\z", 1)
+    landed = attempt_outcomes(feed.select(*schemas.FEED_FETCHES.names))
+    rows = [
+        side.select(
+            F.lit(origin).alias("origin"), digits.try_cast("bigint").alias("requested_id"), KEY, "source_url", "fetched_at"
+        )
+        for origin, side in (("raw", raw), ("landed", landed))
+    ]
+    return rows[0].unionByName(rows[1]).where(F.col("requested_id") != F.col(KEY))
+
+
 # Reference SQL (DuckDB) over ``raw_comics``.
 
 def _audit_sql():
@@ -108,35 +160,3 @@ FROM versions
 
 
 COMIC_VERSION_HISTORY_SQL = _audit_sql()
-
-
-def _drift_sql():
-    compared = [c for c in schemas.DIM_COLUMNS if c != KEY]
-    flags = ",\n    ".join(
-        f"max(CASE WHEN s.{KEY} IS NOT NULL AND r.{KEY} IS NOT NULL "
-        f"THEN CAST(s.{c} IS DISTINCT FROM r.{c} AS INTEGER) END) AS d_{c}"
-        for c in compared
-    )
-    names = ", ".join(f"CASE WHEN d_{c} = 1 THEN '{c}' END" for c in compared)
-    return f"""
-WITH rebuilt AS ({model.DIM_BUILD_SQL}),
-stored AS (SELECT * FROM comic_dim WHERE {KEY} IS NOT NULL),
-per_id AS (
-  SELECT coalesce(s.{KEY}, r.{KEY}) AS {KEY},
-    count(s.{KEY}) AS stored_rows,
-    max(CASE WHEN r.{KEY} IS NOT NULL THEN 1 ELSE 0 END) AS rebuilt,
-    {flags}
-  FROM stored s FULL OUTER JOIN rebuilt r ON s.{KEY} = r.{KEY}
-  GROUP BY 1
-)
-SELECT {KEY},
-  CASE WHEN stored_rows = 0 THEN 'only_rebuilt' WHEN rebuilt = 0 THEN 'only_stored'
-       WHEN len(list_filter([{names}], lambda x: x IS NOT NULL)) > 0 THEN 'changed'
-       ELSE 'same' END AS status,
-  CAST(stored_rows AS BIGINT) AS stored_rows,
-  list_sort(list_filter([{names}], lambda x: x IS NOT NULL)) AS changed_columns
-FROM per_id
-"""
-
-
-DIM_DRIFT_SQL = _drift_sql()

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,10 +46,10 @@ def loaded_mark(raw: DataFrame) -> int:
 def latest_feed_id(feed: DataFrame, head_url: str = feedsrc.HEAD_URL) -> int:
     """The feed head as a number; raises ``FeedHeadUnavailable`` when no poll
     counts."""
-    row = feedsrc.feed_head(feed, head_url).first()
-    if row is None:
+    newest = feedsrc.newest_polled_id(feed, head_url).first()["latest_api_comic_id"]
+    if newest is None:
         raise FeedHeadUnavailable("no successful poll of the latest-comic endpoint")
-    return int(row["latest_api_comic_id"])
+    return int(newest)
 
 
 def id_range(spark: SparkSession, first: int, last: int) -> DataFrame:
@@ -113,6 +112,15 @@ def fetch_status(ids: DataFrame, feed: DataFrame) -> DataFrame:
     return feedsrc.classify(joined).withColumn("fetched", F.col("fetch_id").isNotNull())
 
 
+def not_yet_loaded(status: DataFrame, raw: DataFrame) -> DataFrame:
+    """``status`` without the attempts that raw already holds.
+
+    A payload can carry another id than the one requested. Its request then
+    stays missing in raw, and would be loaded again by every run."""
+    loaded = raw.select("source_url", "fetched_at").distinct()
+    return status.join(loaded, ["source_url", "fetched_at"], "left_anti").select(*status.columns)
+
+
 def _reject_reason():
     return F.when(~F.col("fetched"), F.lit(NOT_FETCHED)).otherwise(F.col("outcome"))
 
@@ -126,8 +134,9 @@ def _is_loadable():
 
 
 def backfill_plan(raw: DataFrame, feed: DataFrame, head: int) -> DataFrame:
-    """Fetch status of every missing id."""
-    return fetch_status(missing_ids(raw, head), feed)
+    """Fetch status of every missing id whose latest attempt raw does not
+    hold."""
+    return not_yet_loaded(fetch_status(missing_ids(raw, head), feed), raw)
 
 
 def backfill_rows(status: DataFrame) -> DataFrame:
@@ -183,7 +192,7 @@ def backfill_load(
     Loaded ids are never fetched again, so a rerun on the extended raw table
     appends nothing.
     """
-    raw = tables.read_raw(spark, raw_path)
+    raw = tables.raw_before_load(spark, raw_path)
     mark = loaded_mark(raw)
     head = latest_feed_id(feed, head_url)
     status = backfill_plan(raw, feed, head).checkpoint(eager=True)
@@ -244,13 +253,13 @@ def incremental_load(
     pending rows are appended in one write. Ids below the mark, holes
     included, are never fetched again.
     """
-    raw = tables.read_raw(spark, raw_path)
+    raw = tables.raw_before_load(spark, raw_path)
     mark = loaded_mark(raw)
     head = latest_feed_id(feed, head_url)
     if head <= mark:
         return IncrementalResult(LOADED, None, mark, head, 0)
     relevant = feed.where(F.col("requested_id").between(mark + 1, head))
-    status = fetch_status(pending_ids(spark, mark, head), relevant).checkpoint(eager=True)
+    status = not_yet_loaded(fetch_status(pending_ids(spark, mark, head), relevant), raw).checkpoint(eager=True)
     first_bad = status.where(~_is_loadable()).agg(F.min("wanted_id").alias("id")).first()["id"]
     if first_bad is not None:
         return IncrementalResult(FAILED, int(first_bad), mark, head, 0)
@@ -290,9 +299,8 @@ def latest_versions(candidates: DataFrame) -> DataFrame:
 # partitions its input touches.
 VERSION_BUCKET_WIDTH = 1 << 16
 
-# Most buckets an upsert names as a partition filter; beyond this the stored
-# rows are narrowed with a semi join instead.
-MAX_PRUNED_BUCKETS = 10_000
+# Tasks, and so files, that one bucket is written by.
+FILES_PER_BUCKET = 4
 
 VERSION_COLUMNS = schemas.RAW_COLUMNS + ["_is_attempt", "_fetch_id"]
 
@@ -319,48 +327,55 @@ def attempt_candidates(feed: DataFrame) -> DataFrame:
     )
 
 
+def _staged_merge(versions_path: str) -> str:
+    return f"{versions_path.rstrip('/')}_merge"
+
+
+def finish_merge(spark: SparkSession, versions_path: str) -> None:
+    """Write the last staged merge again, in case a run ended while it was
+    being written. Nothing changes if it had been written."""
+    if tables.path_exists(spark, f"{_staged_merge(versions_path)}/_SUCCESS"):
+        write_versions(spark.read.parquet(_staged_merge(versions_path)), versions_path)
+
+
 def merge_versions(
     spark: SparkSession,
     versions_path: str,
     arrived: DataFrame,
-    materialize,
     bucket_width: int = VERSION_BUCKET_WIDTH,
 ) -> None:
     """Upsert candidate rows into the latest-version table.
 
     The table is partitioned by id bucket. The best candidate of every comic
-    is merged with the stored rows of the buckets the candidates touch, the
-    merge is materialised (``materialize`` returns a DataFrame that no longer
-    reads the table) and the touched partitions are overwritten with it;
-    untouched buckets are neither read nor written.
+    is merged with the stored rows of the buckets the candidates touch. The
+    merge is written to a staging folder beside the table, which the next merge
+    reuses, and the touched partitions are overwritten from it; untouched
+    buckets are neither read nor written. Before the first build there is
+    nothing to merge with, and the rows are written directly. Only the numbers
+    of the touched buckets, one per 65,536 ids, reach the driver.
     """
-    fresh = arrived.withColumn("bucket", version_bucket(bucket_width)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        buckets = fresh.select("bucket").distinct()
-        touched = [r["bucket"] for r in buckets.limit(MAX_PRUNED_BUCKETS + 1).collect()]
-        if not touched:
-            return
-        candidates = fresh
-        if tables.path_exists(spark, versions_path):
-            stored = spark.read.parquet(versions_path).select(*VERSION_COLUMNS, "bucket")
-            if len(touched) <= MAX_PRUNED_BUCKETS:
-                # Partition pruning: only the touched buckets are read.
-                current = stored.where(F.col("bucket").isin(touched))
-            else:
-                current = stored.join(buckets, "bucket", "left_semi")
-            candidates = current.unionByName(fresh)
-        write_versions(materialize(latest_versions(candidates)), versions_path)
-    finally:
-        fresh.unpersist()
-
-
-def write_versions(rows: DataFrame, versions_path: str) -> None:
-    """Overwrite the bucket partitions present in ``rows``."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "bucket"
-    ).parquet(versions_path)
+    fresh = arrived.withColumn("bucket", version_bucket(bucket_width))
+    if not tables.path_exists(spark, versions_path):
+        write_versions(latest_versions(fresh), versions_path, bucket_width)
+        return
+    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    known = [bucket for bucket in touched if bucket is not None]
+    stored = spark.read.parquet(versions_path).select(*VERSION_COLUMNS, "bucket")
+    current = stored.where(F.col("bucket").isin(known) | (F.col("bucket").isNull() & F.lit(None in touched)))
+    latest_versions(current.unionByName(fresh)).write.mode("overwrite").parquet(_staged_merge(versions_path))
+    write_versions(spark.read.parquet(_staged_merge(versions_path)), versions_path, bucket_width)
+
+
+def write_versions(rows: DataFrame, versions_path: str, bucket_width: int = VERSION_BUCKET_WIDTH) -> None:
+    """Overwrite the bucket partitions present in ``rows``. A bucket's rows go
+    to a few tasks by id range, so the number of files does not grow with that
+    of shuffle partitions."""
+    span = F.call_function("div", F.col("comic_id"), F.lit(max(1, bucket_width // FILES_PER_BUCKET)).cast("bigint"))
+    rows.repartition("bucket", span).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("bucket").parquet(versions_path)
 
 
 def read_versions(spark: SparkSession, versions_path: str) -> DataFrame:
@@ -377,11 +392,11 @@ def merge_latest_versions(
     table at ``versions_path`` (one row per comic_id) and return its rows.
 
     The stored rows take part in the merge with their ranking, so merging the
-    same input again changes nothing. The merge is cut from the table it
-    reads with ``checkpoint()`` before it overwrites the touched partitions.
+    same input again changes nothing.
     """
     candidates = raw_candidates(raw).unionByName(attempt_candidates(feed))
-    merge_versions(spark, versions_path, candidates, lambda df: df.checkpoint(eager=True))
+    finish_merge(spark, versions_path)
+    merge_versions(spark, versions_path, candidates)
     return read_versions(spark, versions_path)
 
 

@@ -42,6 +42,14 @@ def unknown_payload_keys(feed: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_by_reason(quarantine: DataFrame) -> DataFrame:
+    """Distinct quarantined attempts per outcome and kind of request ('head' or
+    'comic'), from the table that the quarantine stream writes."""
+    kind = F.when(F.col("requested_id").isNull(), F.lit("head")).otherwise(F.lit("comic"))
+    attempts = quarantine.select("fetch_id", "outcome", kind.alias("kind")).distinct()
+    return attempts.groupBy("outcome", "kind").agg(F.count("fetch_id").alias("attempts"))
+
+
 # Reference SQL (DuckDB) over ``feed_fetches``.
 
 def _monitoring_sql():

@@ -207,7 +207,7 @@ def live_feed(
         fetcher.land_attempts(fetcher.fetch_head(spark, base_url, wait), landing_path)
         landed = tables.read_feed(spark, landing_path)
         head = ingest.latest_feed_id(landed, fetcher.head_url(base_url))
-        mark = ingest.loaded_mark(tables.read_raw(spark, raw_path))
+        mark = ingest.loaded_mark(tables.raw_before_load(spark, raw_path))
         if head > mark:
             pending = ingest.pending_ids(spark, mark, head)
             fetcher.land_attempts(fetcher.fetch_comics(pending, base_url, wait), landing_path)

@@ -41,7 +41,10 @@ def payload(body: Column) -> Column:
     """The payload's eleven keys as text; NULL unless the body is exactly one
     JSON object."""
     wrapped = F.concat(F.lit('{"p":'), body, F.lit("}"))
-    return F.from_json(wrapped, _WRAPPER_SCHEMA, _JSON_OPTIONS)["p"]
+    parsed = F.from_json(wrapped, _WRAPPER_SCHEMA, _JSON_OPTIONS)["p"]
+    # The wrapper alone would accept text that closes it early and goes on.
+    single = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.when(single, parsed)
 
 
 def payload_keys(body: Column) -> Column:
@@ -102,8 +105,8 @@ def classify(attempts: DataFrame) -> DataFrame:
 
 def distinct_attempts(feed: DataFrame) -> DataFrame:
     """One row per fetch_id: rows that share a fetch_id are copies of one
-    attempt that landed more than once."""
-    return feed.dropDuplicates(["fetch_id"])
+    attempt that landed more than once, equal in every column."""
+    return feed.distinct()
 
 
 def attempt_outcomes(feed: DataFrame) -> DataFrame:
@@ -166,7 +169,7 @@ def valid_comic_rows(feed: DataFrame, *extra: Column) -> DataFrame:
     bodies or the parsed payload next to its text.
     """
     rows = raw_rows(valid_comic_attempts(feed), F.col("fetch_id").alias("_fetch_id"), *extra)
-    return rows.dropDuplicates(["_fetch_id"])
+    return distinct_attempts(rows)
 
 
 def payload_to_raw(feed: DataFrame) -> DataFrame:
@@ -179,16 +182,21 @@ def head_polls(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:
     return feed.where(F.col("requested_id").isNull() & (F.col("source_url") == head_url))
 
 
-def feed_head(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:
+def newest_polled_id(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:
     """``latest_api_comic_id``: the largest num among head polls that returned
-    status 200 with one JSON object whose num is an integer. No row when no
-    poll counts. Copies of a poll change nothing, so none are removed."""
+    status 200 with one JSON object whose num is an integer; NULL when no poll
+    counts. Copies of a poll change nothing, so none are removed."""
     polls = parse_bodies(head_polls(feed, head_url).where(F.col("http_status") == 200))
-    num = F.when(F.col("keys").isNotNull(), integer_text_value(F.col("payload.num")))
-    return (
-        polls.select(num.alias("num"))
-        .agg(F.max("num").alias("latest_api_comic_id"))
-        .where(F.col("latest_api_comic_id").isNotNull())
+    num = F.when(F.col("payload").isNotNull() & F.col("keys").isNotNull(), integer_text_value(F.col("payload.num")))
+    return polls.select(num.alias("num")).agg(F.max("num").alias("latest_api_comic_id"))
+
+
+def feed_head(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:
+    """The newest comic id that the feed announces. Reading the result fails
+    when no poll counts."""
+    missing = F.raise_error(F.lit("no successful poll of the latest-comic endpoint")).cast("bigint")
+    return newest_polled_id(feed, head_url).select(
+        F.coalesce("latest_api_comic_id", missing).alias("latest_api_comic_id")
     )
 
 

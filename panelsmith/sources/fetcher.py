@@ -62,15 +62,26 @@ def _get(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
         return None, None, str(err) or type(err).__name__
 
 
-def _attempt_ids(partition: int):
-    """Time-ordered 64-bit attempt ids: milliseconds in the high bits, then
-    the task's partition and a per-task sequence."""
-    seq = 0
+_TASK_BITS, _SEQUENCE_BITS = 16, 6
+
 
-    def next_id(at_seconds: float) -> int:
-        nonlocal seq
-        seq = (seq + 1) & 0xFFF
-        return (int(at_seconds * 1000) << 22) | ((partition & 0x3FF) << 12) | seq
+def _attempt_ids(partition: int):
+    """Time-ordered 64-bit attempt ids: milliseconds in the high bits, then the
+    task, then a sequence within the millisecond. Polls of the head have task 0
+    and comics the partition plus one. A task that uses up a millisecond's
+    sequence goes on in the next one, so it never gives an id twice."""
+    if partition + 1 >= 1 << _TASK_BITS:
+        raise ValueError(f"attempt ids have room for {(1 << _TASK_BITS) - 1} partitions of requests")
+    last = 0
+
+    def next_id(at_seconds: float, is_head: bool = False) -> int:
+        nonlocal last
+        last = max(last + 1, int(at_seconds * 1000) << _SEQUENCE_BITS)
+        millis, sequence = last >> _SEQUENCE_BITS, last & ((1 << _SEQUENCE_BITS) - 1)
+        if millis >= 1 << 41:
+            raise OverflowError("the clock is beyond the range of attempt ids")
+        task = 0 if is_head else partition + 1
+        return (millis << (_TASK_BITS + _SEQUENCE_BITS)) | (task << _SEQUENCE_BITS) | sequence
 
     return next_id
 
@@ -96,7 +107,7 @@ def _fetcher(base_url: str, timeout: float, clock: Callable[[], float], concurre
             for batch in batches:
                 wanted = [None if pd.isna(v) else int(v) for v in batch["requested_id"]]
                 rows = [
-                    (next_id(sent), requested, url, _utc_micros(sent), _utc_micros(landed),
+                    (next_id(sent, requested is None), requested, url, _utc_micros(sent), _utc_micros(landed),
                      status, body, error)
                     for requested, url, sent, landed, status, body, error in pool.map(one, wanted)
                 ]

@@ -42,10 +42,8 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table with its declared schema; a table that was never
-    written reads as empty."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+    """Read a Parquet table with its declared schema; a missing table is an
+    error."""
     return spark.read.schema(schema).parquet(path)
 
 
@@ -57,6 +55,13 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.RAW)
 
 
+def raw_before_load(spark: SparkSession, path: str) -> DataFrame:
+    """The raw table as a loader finds it: empty before the first load."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.RAW)
+    return read_raw(spark, path)
+
+
 def read_dim(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.DIM)
 

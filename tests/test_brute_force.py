@@ -1,17 +1,17 @@
-"""Hash-seeded queries against a brute-force computation: staging rows from
-the reference SQL in DuckDB, measures in plain Python, rounding with exact
-fractions."""
+"""Hash-seeded queries against a brute-force computation in plain Python, with
+rounding in exact fractions."""
 
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
 
-import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from panelsmith import jobs
 from panelsmith.functions.fingerprint import fingerprint_bytes
-from panelsmith.plans.model import STAGING_SQL
+from panelsmith.functions.text import WHITE_SPACE
+from panelsmith.plans.model import TIE_ORDER
 
 
 def fp(text: str) -> int:
@@ -28,12 +28,36 @@ def half_up(x: Fraction, places: int = 2) -> float:
     return sign * float(Decimal(int(q)) / Decimal(10**places))
 
 
+def ascii_letters(title):
+    return None if title is None else sum(c.isascii() and c.isalpha() for c in title)
+
+
+def staged(path):
+    """Latest raw row of each comic with its trimmed title, in plain Python.
+    Ties go to the smaller content, NULL first."""
+    latest = {}
+    for row in pq.read_table(path).to_pylist():
+        best = latest.get(row["comic_id"])
+        if best is None or _newer(row, best):
+            latest[row["comic_id"]] = row
+    return [r | {"title": r["title"] and r["title"].strip(WHITE_SPACE)} for r in latest.values()]
+
+
+def _newer(row, best):
+    times = [(r["fetched_at"] is not None, r["fetched_at"]) for r in (row, best)]
+    if times[0] != times[1]:
+        return times[0] > times[1]
+    content = [[(r[c] is not None, r[c]) for c in TIE_ORDER] for r in (row, best)]
+    return next((a < b for a, b in zip(*content, strict=True) if a != b), False)
+
+
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
 def case(request, data_dir):
     root = f"{data_dir}/{request.param}"
-    con = duckdb.connect()
-    con.execute(f"CREATE VIEW raw_comics AS SELECT * FROM read_parquet('{root}/raw_comics.parquet')")
-    rows = con.execute(f"SELECT comic_id, title, year, published_date, title_letter_count FROM ({STAGING_SQL})").fetchall()
+    rows = [
+        (r["comic_id"], r["title"], r["year"], r["published_date"], ascii_letters(r["title"]))
+        for r in staged(f"{root}/raw_comics.parquet")
+    ]
     model = []
     for cid, title, year, date, letters in rows:
         views = trunc_mod(fp(f"{cid}_views"), 10001)
@@ -103,3 +127,9 @@ def test_refreshed_top_reports(spark, case):
     )[:5]
     value = jobs.refreshed_top_by_value(spark, root).collect()
     assert [r["views_per_euro"] for r in value] == ratios
+
+
+def test_staging_keeps_the_latest_row(spark, case):
+    root, model = case
+    got = {r["comic_id"]: (r["title"], r["year"], r["published_date"]) for r in jobs.staging(spark, root).collect()}
+    assert got == {m["comic_id"]: (m["title"], m["year"], m["date"]) for m in model}

@@ -96,7 +96,17 @@ def test_feed_head(spark):
     df = spark.createDataFrame(rows + rows, schemas.FEED_FETCHES)
     assert feedsrc.feed_head(df).collect()[0]["latest_api_comic_id"] == 41
     nothing = spark.createDataFrame(rows[2:], schemas.FEED_FETCHES)
-    assert feedsrc.feed_head(nothing).count() == 0
+    with pytest.raises(Exception, match="no successful poll"):
+        feedsrc.feed_head(nothing).collect()
+
+
+def test_text_after_the_payload_makes_it_bad_json(spark):
+    # Deliberately corrupted bodies, made up for this test.
+    good = json.dumps(GOOD)
+    bodies = [good, good + "}", good + ',"q":1', good + "},{", good + " ", f"[{good}]", "null", "7"]
+    df = spark.createDataFrame([attempt(i, body) for i, body in enumerate(bodies)], schemas.FEED_FETCHES)
+    got = {r["fetch_id"]: r["outcome"] for r in feedsrc.attempt_outcomes(df).collect()}
+    assert [got[i] == "ok" for i in range(len(bodies))] == [True, False, False, False, True, False, False, False]
 
 
 # A brute-force classifier on Python's json module, as the specification of

@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelsmith.plans import ingest
@@ -91,3 +92,15 @@ def test_poll_and_refresh_command(spark, workdir):
     code = main(["poll-and-refresh", root, "--base-url", f"file://{feed_dir}", "--interval", "0", "--attempts", "1"])
     assert code == 0
     assert sorted(r["comic_id"] for r in spark.read.parquet(f"{root}/comic_dim.parquet").collect()) == [1, 2, 3]
+
+
+def test_attempt_ids_never_repeat_with_a_fixed_clock():
+    from panelsmith.sources.fetcher import _attempt_ids
+
+    ids = [_attempt_ids(0)(1_780_000_000.0, True)]
+    for partition in range(0, 3000, 7):
+        next_id = _attempt_ids(partition)
+        ids += [next_id(1_780_000_000.0) for _ in range(200)]
+    assert len(set(ids)) == len(ids) and max(ids) < 2**63
+    with pytest.raises(ValueError):
+        _attempt_ids(1 << 16)

@@ -119,7 +119,7 @@ def test_missing_ids_match_brute_force(spark):
 
 
 def test_high_water_mark_of_empty_table(spark, workdir):
-    assert ingest.loaded_mark(tables.read_raw(spark, f"{workdir}/never_written")) == 0
+    assert ingest.loaded_mark(tables.raw_before_load(spark, f"{workdir}/never_written")) == 0
 
 
 def test_feed_head_missing_is_fatal(spark):
@@ -175,7 +175,7 @@ def test_upsert_rewrites_only_touched_buckets(spark, workdir):
     ]
     raw = spark.createDataFrame(raw_rows, schemas.RAW)
     path = f"{workdir}/versions"
-    ingest.merge_versions(spark, path, ingest.raw_candidates(raw), lambda df: df.checkpoint(eager=True), 100)
+    ingest.merge_versions(spark, path, ingest.raw_candidates(raw), 100)
 
     def files(bucket):
         d = f"{path}/bucket={bucket}"
@@ -184,8 +184,45 @@ def test_upsert_rewrites_only_touched_buckets(spark, workdir):
     before = {b: files(b) for b in (0, 1, 2)}
     newer = [(9, 150, "a", late, late, 200, json.dumps(comic_payload(150, title="edited")), None)]
     feed = spark.createDataFrame(newer, schemas.FEED_FETCHES)
-    ingest.merge_versions(spark, path, ingest.attempt_candidates(feed), lambda df: df.checkpoint(eager=True), 100)
+    ingest.merge_versions(spark, path, ingest.attempt_candidates(feed), 100)
     assert files(0) == before[0] and files(2) == before[2]
     assert files(1) != before[1]
     got = {r["comic_id"]: r["title"] for r in ingest.read_versions(spark, path).collect()}
     assert got == {5: "raw 5", 150: "edited", 250: "raw 250"}
+
+
+def test_reruns_append_nothing_when_a_payload_names_another_id(spark, workdir):
+    # Made-up payloads: requests for 3 and 6 answer with the ids 1 and 2.
+    bodies = {3: json.dumps(comic_payload(1)), 6: json.dumps(comic_payload(2))}
+    feed = make_feed(spark, [1, 2, 3, 4, 5, 6], bodies=bodies)
+    backfilled = make_raw(spark, f"{workdir}/backfilled", [1, 2])
+    runs = [ingest.backfill_load(spark, backfilled, feed, f"{workdir}/rejects") for _ in range(3)]
+    assert [run.rows_loaded for run in runs] == [4, 0, 0]
+    assert runs[-1].rejects.count() == 0
+    loaded = make_raw(spark, f"{workdir}/loaded", [1, 2])
+    assert [ingest.incremental_load(spark, loaded, feed).rows_loaded for _ in range(3)] == [4, 0, 0]
+
+
+def test_missing_tables_fail_except_raw_before_its_first_load(spark, workdir):
+    for read in (tables.read_raw, tables.read_dim, tables.read_fact, tables.read_feed):
+        with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+            read(spark, f"{workdir}/mistyped")
+    assert ingest.incremental_load(spark, f"{workdir}/new", make_feed(spark, [1, 2])).rows_loaded == 2
+
+
+def test_files_of_a_version_bucket_do_not_grow_with_shuffle_partitions(spark, workdir):
+    from pathlib import Path
+
+    feed = make_feed(spark, list(range(1, 301)))
+    path = f"{workdir}/versions"
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for _ in range(2):
+            ingest.merge_versions(spark, path, ingest.attempt_candidates(feed), 100)
+            assert len(list(Path(path).glob("bucket=*/*.parquet"))) <= 4 * ingest.FILES_PER_BUCKET
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert ingest.read_versions(spark, path).count() == 300

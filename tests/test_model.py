@@ -138,7 +138,7 @@ def test_refreshed_kpi_reads_only_id_time_and_title(spark, data_dir):
     assert schema_part.startswith("struct<comic_id:bigint,title:string,fetched_at:timestamp>")
 
 
-def test_top_pairs_grows_candidates_and_falls_back(spark):
+def test_top_pairs_skips_rows_without_a_partner(spark):
     from panelsmith.operators.topk import top_pairs
 
     # Made-up sides: only ids divisible by 97 have a partner, so the best
@@ -148,9 +148,8 @@ def test_top_pairs_grows_candidates_and_falls_back(spark):
         F.col("id").alias("comic_id"), F.lit("p").alias("t")
     )
     expected = [(i * 3, "p") for i in sorted(range(97, 5001, 97), reverse=True)[:5]]
-    for cap in (1 << 16, 64):
-        got = top_pairs(driving, partner, [F.col("v").desc()], 5, ["v", "t"], max_candidates=cap)
-        assert [tuple(r) for r in got.collect()] == expected
+    got = top_pairs(driving, partner, [F.col("v").desc()], 5, ["v", "t"])
+    assert [tuple(r) for r in got.collect()] == expected
     none = top_pairs(driving, partner.limit(0), [F.col("v").desc()], 5, ["v", "t"])
     assert none.count() == 0
 

@@ -56,12 +56,10 @@ def test_missing_ids_gather_bounded_blocks(spark, root):
     assert read == "struct<comic_id:bigint>"
 
 
-def test_top_k_candidates_need_no_shuffle_of_the_driving_side(spark, root):
-    fact = tables.read_fact(spark, f"{root}/comic_metrics.parquet")
-    candidates = fact.where(F.col("comic_id").isNotNull()).orderBy(F.desc("views"), "comic_id").limit(10)
-    plan = planned(candidates)
-    assert "TakeOrderedAndProject" in plan
-    assert "hashpartitioning" not in plan
+def test_top_k_cuts_the_driving_side_before_the_join(spark, root):
+    plan = planned(jobs.top_by_views(spark, root))
+    assert "LeftSemi" in plan and "TakeOrderedAndProject" in plan
+    assert "BroadcastHashJoin" in plan
 
 
 def test_feed_outcomes_shuffle_no_bodies(spark, root):

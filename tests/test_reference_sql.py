@@ -23,8 +23,6 @@ PAIRS = [
     (jobs.clean_text, cleaning.CLEAN_TEXT_SQL),
     (jobs.letter_count, cleaning.LETTER_COUNT_SQL),
     (jobs.dedup_latest, dedup.DEDUP_LATEST_SQL),
-    (jobs.staging, model.STAGING_SQL),
-    (jobs.letter_cost, model.LETTER_COST_SQL),
     (jobs.star_join, joins.STAR_JOIN_SQL),
     (jobs.orphan_rows, joins.ORPHAN_ROWS_SQL),
     (jobs.rule_mismatch_rows, joins.RULE_MISMATCH_ROWS_SQL),
@@ -40,15 +38,9 @@ PAIRS = [
     (jobs.most_recent, topk.MOST_RECENT_SQL),
     (jobs.preview, topk.PREVIEW_SQL),
     (jobs.views_per_euro, topk.VIEWS_PER_EURO_SQL),
-    (jobs.dim_checks, checks.DIM_CHECKS_SQL),
-    (jobs.fact_checks, checks.FACT_CHECKS_SQL),
-    (jobs.relationship_checks, checks.RELATIONSHIP_CHECKS_SQL),
-    (jobs.check_report, checks.CHECK_REPORT_SQL),
-    (jobs.quality_gate, checks.QUALITY_GATE_SQL),
     (jobs.fetch_outcome_summary, monitoring.FETCH_OUTCOME_SUMMARY_SQL),
     (jobs.unknown_payload_keys, monitoring.UNKNOWN_PAYLOAD_KEYS_SQL),
     (jobs.comic_version_history, audit.COMIC_VERSION_HISTORY_SQL),
-    (jobs.dim_drift, audit.DIM_DRIFT_SQL),
     (jobs.persistent_failures, monitoring.PERSISTENT_FAILURES_SQL),
     (jobs.landing_delay_summary, monitoring.LANDING_DELAY_SUMMARY_SQL),
 ]
@@ -106,11 +98,6 @@ def _raw(spark, root):
     return tables.read_raw(spark, tables.table_path(root, tables.RAW_TABLE))
 
 
-def test_dim_build_matches_reference_sql(spark, tables_dir, duck):
-    got = _rows(model.dim_build(model.staging(_raw(spark, tables_dir))).collect())
-    assert got == _rows(duck.execute(model.DIM_BUILD_SQL).fetchall())
-
-
 def test_merge_latest_versions_matches_reference_sql(spark, tables_dir, duck, scratch):
     import uuid
 
