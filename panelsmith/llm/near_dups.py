@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     joined = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = joined.groupBy("posting").agg((F.min("component") != F.max("component")).alias("split")).where("split")
     more = confirmed(candidate_pairs(joined.join(split.select("posting"), "posting"), every=True))
-    groups = connected_components(links.union(more))
+    groups = connected_components(groups.toDF("a", "b").union(more))  # the first groups are stars already
     heads = nodes.select("node", "head").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = heads.groupBy("component").agg(F.min("head").alias("component_id"))
     named = heads.join(first, "component").select("node", "component_id")
