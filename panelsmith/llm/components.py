@@ -11,22 +11,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     included) for every node of ``links`` (a, b), which may repeat.
 
     Each round joins every node's larger neighbours, then its smaller ones, to
-    the smallest neighbour, until all links are stars. The number of rounds
-    grows with the logarithm of the longest chain; no node's neighbours are
-    ever gathered. Each round is checkpointed.
+    the smallest neighbour, until all links are stars: every node has one link
+    to a centre or is a centre itself. Links that are stars already need no
+    round. The number of rounds grows with the logarithm of the longest chain;
+    no node's neighbours are ever gathered. Each round is checkpointed.
     """
-    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
-    while True:
+    pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    while not _all_stars(pairs):
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
         outer = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = outer.groupBy("a").agg(F.min("b").alias("low"))
         inner = outer.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         pairs = inner.union(low).where("a > b").distinct().checkpoint()
-        state = pairs.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = pairs.select("b").distinct().select("b", F.col("b").alias("component"))
     return pairs.union(roots).toDF("node", "component")
+
+
+def _all_stars(pairs: DataFrame) -> bool:
+    """Whether no node is linked to two smaller ones, or to both a smaller and a
+    larger one."""
+    roles = pairs.select(F.col("a").alias("node")).union(pairs.select("b").distinct())
+    most = roles.groupBy("node").count().agg(F.max("count").alias("most")).first()["most"]
+    return most is None or most == 1
