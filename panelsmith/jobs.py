@@ -18,7 +18,7 @@ from .operators import aggregates, checks, joins, topk
 from .operators.cleaning import clean_text as clean_text_op
 from .operators.cleaning import with_letter_count
 from .operators.dedup import dedup_latest as dedup_latest_op
-from .plans import audit, ingest, model, monitoring
+from .plans import audit, ingest, model, monitoring, runs
 from .sources import feed as feedsrc
 from .sources import tables
 
@@ -339,3 +339,8 @@ def fact_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_id_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return audit.payload_id_mismatches(_raw(spark, root), _feed(spark, root))
+
+
+def polling_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The polling schedule replayed on the landed head polls."""
+    return runs.polling_backtest(_feed(spark, root), _raw(spark, root))

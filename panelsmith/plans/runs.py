@@ -11,7 +11,8 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import checks
@@ -170,6 +171,64 @@ def poll_and_load(
     return PollResult(max_attempts, load, freshness_gate(load))
 
 
+# The schedule, in half hours since 1970 (UTC): runs start at 09:00 on Monday,
+# Wednesday and Friday.
+_DAY, _START, _RUN_DAYS = 48, 18, (0, 2, 4)
+
+
+def polling_backtest(feed: DataFrame, raw: DataFrame, head_url: str = feedsrc.HEAD_URL) -> DataFrame:
+    """What the polling schedule would have found on the landed head polls: one
+    row per run with ``run_at``, ``polls`` (reads of the feed head), ``outcome``
+    and ``new_ids``.
+
+    A run reads the head every 30 minutes until it exceeds the mark, which
+    starts at raw's largest id and rises to each head found. Polls are reduced
+    to one head per half hour first, so what is ordered and folded after that
+    grows with the calendar only, not with the feed.
+    """
+    width = POLL_INTERVAL_SECONDS * 1_000_000
+    polls = feedsrc.counted_polls(feed, head_url).where("num is not null and fetched_at is not null")
+    moment = F.unix_micros("fetched_at")
+    slot = F.call_function("div", moment + width - 1, F.lit(width).cast("bigint"))  # the first read that sees the poll
+    heads = polls.groupBy(slot.alias("slot")).agg(
+        F.max("num").alias("head"), F.min(moment).alias("first"), F.max(moment).alias("last")
+    )
+    day = F.explode(F.expr(f"sequence(first div {width * _DAY}, last div {width * _DAY})"))
+    runs = (
+        heads.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .where("first is not null")
+        .select("first", "last", day.alias("day"))
+        .where(F.pmod(F.col("day") + 3, F.lit(7)).isin(*_RUN_DAYS))  # day 0 was a Thursday
+        .withColumn("run", F.col("day") * _DAY + _START)
+        .where((F.col("run") * width).between(F.col("first"), F.col("last")))
+    )
+    reads = runs.select("run", F.explode(F.expr(f"sequence(run, run + {POLL_ATTEMPTS - 1})")).alias("slot"))
+    known = heads.select("slot", "head", F.lit(None).cast("bigint").alias("run"))
+    so_far = Window.orderBy("slot").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    seen = known.unionByName(reads.withColumn("head", F.lit(None).cast("bigint"))).withColumn("head", F.max("head").over(so_far))
+    per_run = seen.where("run is not null").groupBy("run").agg(F.sort_array(F.collect_list("head")).alias("heads"))
+    folded = F.expr(f"""
+        aggregate(
+          array_sort(runs),
+          struct({ingest.loaded_mark(raw)}L AS mark, cast(array() AS array<struct<run: bigint, polls: bigint, new_ids: bigint>>) AS found),
+          (state, r) -> struct(
+            coalesce(try_element_at(filter(r.heads, h -> h > state.mark), 1), state.mark) AS mark,
+            concat(state.found, array(struct(
+              r.run AS run,
+              cast(least(size(filter(r.heads, h -> h <= state.mark)) + 1, {POLL_ATTEMPTS}) AS bigint) AS polls,
+              coalesce(try_element_at(filter(r.heads, h -> h > state.mark), 1) - state.mark, 0L) AS new_ids
+            ))) AS found
+          ),
+          state -> state.found
+        )""")
+    return per_run.agg(F.collect_list(F.struct("run", "heads")).alias("runs")).select(F.inline(folded)).select(
+        F.timestamp_seconds(F.col("run") * POLL_INTERVAL_SECONDS).alias("run_at"),
+        "polls",
+        F.when(F.col("new_ids") > 0, LOADED).otherwise(NOTHING_NEW).alias("outcome"),
+        "new_ids",
+    )
+
+
 def _gate_sql():
     from .ingest import INCREMENTAL_LOAD_SQL
 

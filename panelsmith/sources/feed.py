@@ -182,13 +182,19 @@ def head_polls(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:
     return feed.where(F.col("requested_id").isNull() & (F.col("source_url") == head_url))
 
 
-def newest_polled_id(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:
-    """``latest_api_comic_id``: the largest num among head polls that returned
-    status 200 with one JSON object whose num is an integer; NULL when no poll
-    counts. Copies of a poll change nothing, so none are removed."""
+def counted_polls(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:
+    """``fetched_at`` and ``num`` of the head polls that returned status 200
+    with one JSON object; num is NULL when it is no integer. Copies of a poll
+    stay."""
     polls = parse_bodies(head_polls(feed, head_url).where(F.col("http_status") == 200))
     num = F.when(F.col("payload").isNotNull() & F.col("keys").isNotNull(), integer_text_value(F.col("payload.num")))
-    return polls.select(num.alias("num")).agg(F.max("num").alias("latest_api_comic_id"))
+    return polls.select("fetched_at", num.alias("num"))
+
+
+def newest_polled_id(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:
+    """``latest_api_comic_id``: the largest num among the counted head polls;
+    NULL when no poll counts. Copies of a poll change nothing."""
+    return counted_polls(feed, head_url).agg(F.max("num").alias("latest_api_comic_id"))
 
 
 def feed_head(feed: DataFrame, head_url: str = HEAD_URL) -> DataFrame:

@@ -226,3 +226,26 @@ def test_files_of_a_version_bucket_do_not_grow_with_shuffle_partitions(spark, wo
         for name, value in before.items():
             spark.conf.set(name, value)
     assert ingest.read_versions(spark, path).count() == 300
+
+
+def test_compaction_keeps_each_distinct_row_once(spark, workdir):
+    path = make_raw(spark, f"{workdir}/raw", [1, 2])
+    tables.read_raw(spark, path).write.mode("append").parquet(path + "_twice")
+    tables.append_rows(tables.read_raw(spark, path + "_twice"), path)
+    edited = tables.read_raw(spark, path + "_twice").where("comic_id = 2").selectExpr("* except (raw_json)", "upper(raw_json) raw_json")
+    tables.append_rows(edited.select(*schemas.RAW_COLUMNS), path)
+    rows = set(tables.read_raw(spark, path).collect())
+    assert ingest.compact_raw(spark, path).collect() == [(5, 3)]
+    assert set(tables.read_raw(spark, path).collect()) == rows
+    assert ingest.compact_raw(spark, path).collect() == [(3, 3)]
+
+
+def test_compaction_restores_rows_that_an_interrupted_run_left_aside(spark, workdir):
+    path = make_raw(spark, f"{workdir}/raw", [7])  # all that was written before the run ended, and a later load
+    make_raw(spark, f"{path}_compacted", [1, 2, 3])
+    ingest.compact_raw(spark, path)
+    assert raw_ids(spark, path) == [1, 2, 3, 7]
+
+
+def test_compaction_of_an_empty_table(spark, workdir):
+    assert ingest.compact_raw(spark, make_raw(spark, f"{workdir}/raw", [])).collect() == [(0, 0)]

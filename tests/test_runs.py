@@ -1,11 +1,14 @@
 """Table replacement, model refresh, scheduled runs and polling."""
 
+import datetime as dt
 import json
 
 import pytest
 
+from panelsmith import schemas
 from panelsmith.operators import checks
 from panelsmith.plans import model, runs
+from panelsmith.sources import feed as feedsrc
 from panelsmith.sources import tables
 from tests.test_ingest import comic_payload, make_feed, make_raw
 
@@ -93,3 +96,22 @@ def test_poll_and_load_stops_on_a_failed_load(spark, workdir):
     result = runs.poll_and_load(spark, raw, lambda: make_feed(spark, [1, 3], head=3), sleep=lambda s: None)
     assert (result.attempts, result.load.outcome, result.load.failed_comic_id) == (1, "failed", 2)
     assert result.verdict.reason == runs.LOAD_FAILED
+
+
+def test_polling_backtest_follows_the_schedule(spark, workdir):
+    def poll(day, hour, minute, body):
+        at = dt.datetime(2026, 6, day, hour, minute)  # June 1 was a Monday
+        return (day * 10_000 + hour * 100 + minute, None, feedsrc.HEAD_URL, at, at, 200, body, None)
+
+    polls = [
+        poll(1, 8, 0, '{"num": 2}'), poll(1, 10, 0, '{"num": 4}'), poll(1, 10, 1, '{"num": 5}'),
+        poll(2, 12, 0, "no object"), poll(3, 9, 0, '{"num": 5}'), poll(5, 20, 31, '{"num": 9}'), poll(8, 8, 59, '{"num": 9}'),
+    ]
+    raw = tables.read_raw(spark, make_raw(spark, f"{workdir}/raw", [1, 2]))
+    found = runs.polling_backtest(spark.createDataFrame(polls, schemas.FEED_FETCHES), raw).orderBy("run_at").collect()
+    assert [tuple(row) for row in found] == [
+        (dt.datetime(2026, 6, 1, 9), 3, "loaded", 2),  # the read at 10:00 sees 4
+        (dt.datetime(2026, 6, 3, 9), 1, "loaded", 1),
+        (dt.datetime(2026, 6, 5, 9), 24, "nothing_new", 0),  # the last read is at 20:30
+    ]
+    assert runs.polling_backtest(spark.createDataFrame(polls[3:4], schemas.FEED_FETCHES), raw).count() == 0
