@@ -65,6 +65,11 @@ def exact_sum(col: Column) -> Column:
     return F.sum(col.cast("decimal(38,6)"))
 
 
+def exact_count(col: Column) -> Column:
+    """Number of values that ``exact_sum`` adds: neither NULL nor NaN."""
+    return F.count(F.nanvl(col.cast("double"), F.lit(None).cast("double")))
+
+
 def rounded_ratio(total: Column, count: Column, places: int = 2) -> Column:
     """total / count rounded to ``places`` decimals with halves away from
     zero, as a double; NULL when count is 0 or total is NULL.

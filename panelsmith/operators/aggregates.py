@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.measures import exact_sum, rounded_ratio, rounded_total
+from ..functions.measures import exact_count, exact_sum, rounded_ratio, rounded_total
 
 KEY = "comic_id"
 
@@ -24,7 +24,7 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
         exact_sum(F.col("views")).alias("sv"),
         F.count("views").alias("cv"),
         exact_sum(F.col("review_score")).alias("sr"),
-        F.count("review_score").alias("cr"),
+        exact_count(F.col("review_score")).alias("cr"),
         exact_sum(F.col("cost_eur")).alias("sc"),
         F.count("cost_eur").alias("cc"),
     )
@@ -59,7 +59,7 @@ def yearly_summary(dim: DataFrame, fact: DataFrame) -> DataFrame:
             exact_sum(F.col("views")).alias("sv"),
             F.count("views").alias("cv"),
             exact_sum(F.col("review_score")).alias("sr"),
-            F.count("review_score").alias("cr"),
+            exact_count(F.col("review_score")).alias("cr"),
             exact_sum(F.col("cost_eur")).alias("sc"),
         )
     )
@@ -93,7 +93,7 @@ def model_yearly_summary(model: DataFrame) -> DataFrame:
         exact_sum(F.col("views")).alias("sv"),
         F.count("views").alias("cv"),
         exact_sum(F.col("review_score")).alias("sr"),
-        F.count("review_score").alias("cr"),
+        exact_count(F.col("review_score")).alias("cr"),
         exact_sum(F.col("cost_eur")).alias("sc"),
     )
     return per_year.select(

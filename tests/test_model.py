@@ -188,3 +188,11 @@ def test_results_do_not_depend_on_ansi_mode(spark, data_dir):
         assert snapshot() == strict
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_means_leave_out_nan_scores(spark):
+    from panelsmith.operators.aggregates import kpi_summary
+
+    rows = [(1, 10, float("nan"), 5), (2, 20, 2.0, 5), (3, None, None, None)]
+    fact = spark.createDataFrame(rows, "comic_id long, views long, review_score double, cost_eur long")
+    assert kpi_summary(fact).first()["avg_review_score"] == 2.0
