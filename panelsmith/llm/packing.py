@@ -33,8 +33,7 @@ def token_pieces(
         encode = worker_encoder(tokenizer).encode
         for batch in batches:
             rows = []
-            texts = batch.column("text").to_pylist()
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text")), strict=True):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 ends = range(first, len(ids) + 1, capacity)

@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 some = batch.slice(start, 500)
-                coded = encode(some.column("text").to_pylist())
+                coded = encode(some.column("text"))
                 for doc_id, ids in zip(some.column("doc_id").to_pylist(), coded, strict=True):
                     doc_ids.append(doc_id)
                     held.append(np.append(ids, np.uint32(end_id)))

@@ -5,20 +5,23 @@ from __future__ import annotations
 import os
 import re
 import sys
+from array import array
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Both the byte-level and the word-end vocabularies start a new piece at a space
-# between two other characters, between a letter and one of these marks, and
-# between a line feed and a letter. Texts split there encode to the same ids,
-# and frequent pieces are encoded only once.
+# between two other characters. Texts split there encode to the same ids, and
+# frequent pieces are encoded only once.
 _SPACE = re.compile(r"(?<=\S)(?= \S)")
-_MARK = re.compile(r"(?<=[A-Za-z])(?=[.,*#$%&!|\n])|(?<=\S\n)(?=[A-Za-z])")
-_TWO_SPACES = re.compile(r"\s\s")
+_WHITE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+# Texts in which not every space starts a piece, or that hold the mark put there.
+_UNEVEN = rf"{_WHITE}{_WHITE}|^{_WHITE}|\x00"
 _MOST_PIECES = 300_000
-_TEXTS = 250
+_TEXTS = 500
 
 
 class TextEncoder:
@@ -33,32 +36,36 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[np.ndarray]:
         """Ids of each text as uint32; none for a missing or empty text."""
-        return [ids for start in range(0, len(texts), _TEXTS) for ids in self._encode(texts[start : start + _TEXTS])]
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        return [ids for start in range(0, len(texts), _TEXTS) for ids in self._encode(texts.slice(start, _TEXTS))]
 
-    def _encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def _encode(self, texts: pa.Array) -> list[np.ndarray]:
+        uneven = pc.match_substring_regex(texts, _UNEVEN)
+        even = pc.split_pattern(pc.replace_substring(texts.filter(pc.invert(uneven)), " ", "\x00 "), "\x00")
+        others = pa.array([_SPACE.split(text) for text in texts.filter(uneven).to_pylist()], even.type)
+        pieces = pa.concat_arrays([even, others])
+        coded = pieces.flatten().dictionary_encode()
+        ids = self._ids(coded.dictionary.to_pylist())
+        sizes = np.array([len(part) // 4 for part in ids], np.int64)
+        table, starts, used = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        ends = np.append(0, np.cumsum(sizes[used]))
+        found = table[np.arange(ends[-1]) + np.repeat(starts[used] - ends[:-1], sizes[used])]
+        cuts = ends[np.append(0, np.cumsum(pc.list_value_length(pieces).to_numpy()))]
+        order = np.argsort(np.argsort(uneven.to_numpy(zero_copy_only=False), kind="stable"))
+        return [found[cuts[i] : cuts[i + 1]] for i in order.tolist()]
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
         if len(self._known) > _MOST_PIECES:
             self._known.clear()
-        split = [self._pieces(text or "") for text in texts]
         known = self._known
-        new = {piece: _MARK.split(piece) for piece in set().union(*split) - known.keys()}
-        parts = list(set().union(*new.values()) - known.keys())
-        for start in range(0, len(parts), 10_000):
-            some = parts[start : start + 10_000]
-            for part, coded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[part] = np.array(coded.ids, np.uint32).tobytes()
-        for piece, found in new.items():
-            if len(found) > 1:
-                known[piece] = b"".join(map(known.__getitem__, found))
-        return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.uint32) for pieces in split]
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        if _TWO_SPACES.search(text) or text[:1].isspace():
-            return _SPACE.split(text)
-        first, *others = text.split(" ")
-        return [first, *[" " + word for word in others]]
+        new = [piece for piece in pieces if piece not in known]
+        for start in range(0, len(new), 10_000):
+            some = new[start : start + 10_000]
+            for piece, coded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                known[piece] = array("I", coded.ids).tobytes()
+        return [known[piece] for piece in pieces]
 
 
 def worker_encoder(content: str) -> TextEncoder:
