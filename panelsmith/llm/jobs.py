@@ -53,8 +53,7 @@ def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: s
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 1, 2, 3,
     repeating, takes; no document more than three times."""
-    docs = read_documents(spark, tables_dir).select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"))
-    docs = docs.withColumns({"row": F.monotonically_increasing_id(), "chunk": F.spark_partition_id()}).checkpoint()
+    docs = mixing.numbered(read_documents(spark, tables_dir)).select("doc_id", "source", "size", "row", "chunk").checkpoint()
     sources = mixing.source_targets(docs)
     pieces = mixing.mix_blocks(docs, sources)
     taken = pieces.groupBy("row").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))

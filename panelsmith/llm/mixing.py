@@ -29,6 +29,16 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``size``, ``row`` and ``chunk`` as ``mix_blocks`` takes them. Rows are
+    ordered by a hash of doc_id and text, so a mix does not depend on how the
+    table is cut into files and partitions; a second number tells copies apart."""
+    chunks = 1 + docs.count() // _CHUNK_ROWS
+    place = F.xxhash64("doc_id", "text")
+    row = F.struct(place.alias("place"), F.monotonically_increasing_id().alias("copy"))
+    return docs.withColumns({"size": n_words(F.col("text")), "row": row, "chunk": F.pmod(place, F.lit(chunks))})
+
+
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], repeats: float = MOST_REPEATS) -> list[float]:
     """Share the total of ``sizes`` by weight; a target stops at ``repeats``
     times its source's size and its excess is shared again among the others."""
@@ -120,11 +130,7 @@ def mix_documents(docs: DataFrame, block_words: int = 1024) -> DataFrame:
     Most documents lie in one block and stay whole. Texts without words are not
     taken; neither is anything from an empty table.
     """
-    rows = docs.select(
-        F.struct("*").alias("doc"), "source", n_words(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("row")
-    )
-    total = docs.count()
-    rows = rows.withColumn("chunk", F.pmod("row", F.lit(1 + total // _CHUNK_ROWS)))
+    rows = numbered(docs.select(F.struct("*").alias("doc"), "doc_id", "source", "text")).drop("doc_id", "text")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
