@@ -221,6 +221,24 @@ def test_chains_skip_gaps_but_keep_order():
     assert [part[:2] for part in best] == [(0, 100), (40, 143), (80, 183)]
 
 
+def test_equal_passage_counts_whatever_surrounds_it():
+    a = np.arange(400)
+    b = a + 1000
+    b[:120] = a[:120]
+    segments = [(0, 0, 120)]
+    for i in range(140, 390, 22):
+        b[i : i + 10] = a[i : i + 10]
+        segments.append((i, i, 10))
+    assert passages.similar_spans(a, b, segments) == {(0, 120, 0, 120, 1.0)}
+    assert passages.similar_spans(a, b, [(0, 0, 400)]) == {(0, 120, 0, 120, 1.0)}
+    assert passages.similar_spans(a[:60], a[:60], [(9, 9, 20)]) == {(0, 60, 0, 60, 1.0)}
+
+
+def test_mix_does_not_depend_on_partitions(docs):
+    counts = [Counter(map(str, mixing.mix_documents(rows, 64).collect())) for rows in (docs, docs.repartition(7))]
+    assert counts[0] == counts[1]
+
+
 def test_tokenizer_folder_is_a_parameter():
     folder = os.environ["TOKENIZER_DIR"]
     assert tokenizer_content(folder, "byte_bpe_50k.json") == tokenizer_content(None, "byte_bpe_50k.json")
