@@ -42,8 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2,048."""
-    return packing.pack_pieces(packing.token_pieces(docs, tokenizer_content(None, "byte_bpe_50k.json")))
+    """Place every document's tokens in sequences of 2,048. Each piece carries
+    its ids: in order of offset, those of one sequence_id are the sequence."""
+    return packing.pack_pieces(packing.token_pieces(docs, tokenizer_content(None, "byte_bpe_50k.json"), keep_ids=True))
 
 
 STAGES = [

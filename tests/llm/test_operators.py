@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from panelsmith.llm import mixing, near_dups, ngram_lm, packing, passages, quality, sharding, simple8b, token_files
 from panelsmith.llm import topk_index, vector_dups
 from panelsmith.llm.components import connected_components
@@ -87,6 +88,19 @@ def test_packing_fills_sequences_without_gaps(docs):
     assert packing.pack_pieces(pieces.limit(0), 128).count() == 0
 
 
+def test_pipeline_returns_whole_sequences(spark, docs):
+    _, last = corpus_pipeline.STAGES[-1]
+    sequences = {}
+    for r in sorted(last(spark, docs, "").collect(), key=lambda r: r["offset"]):
+        sequence = sequences.setdefault(r["sequence_id"], [])
+        assert len(sequence) == r["offset"]
+        sequence += r["ids"]
+    plain = Tokenizer.from_str(tokenizer_content(None, "byte_bpe_50k.json"))
+    want = Counter(i for r in documents() for i in [*plain.encode(r[1] or "", add_special_tokens=False).ids, 0])
+    assert Counter(i for ids in sequences.values() for i in ids) == want
+    assert max(map(len, sequences.values())) == packing.CAPACITY
+
+
 def test_packing_plan_uses_every_piece_once():
     counts = np.random.default_rng(1).integers(0, 50, 129)
     counts[0] = 0
