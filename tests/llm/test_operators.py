@@ -228,6 +228,20 @@ def test_shared_passages_are_found_and_cut(docs):
     assert passages.shared_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_of_frequent_lines_are_found(spark):
+    # Made-up texts: two documents share two lines in a row, which many others hold singly.
+    lines = prose(50, 30), prose(51, 30)
+    texts = [f"{prose(100 + i, 40)} {lines[i % 2]} {prose(200 + i, 40)}" for i in range(60)]
+    texts += [f"{prose(300 + i, 40)} {' '.join(lines)} {prose(400 + i, 40)}" for i in range(6)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passages.shared_passages(rows).collect()
+    assert len(found) == len({r["doc_id"] for r in found}) == 5
+    assert all(min(r["doc_id"], r["other_id"]) >= 60 and (r["start"], r["end"], r["identity"]) == (40, 100, 1.0) for r in found)
+    left = [words(r["text"]) for r in passages.remove_passages(rows).collect()]
+    held = Counter(run for text in left for run in {tuple(text[i : i + 50]) for i in range(len(text) - 49)})
+    assert max(held.values()) == 1
+
+
 def test_chains_skip_gaps_but_keep_order():
     x = np.array([0, 5, 40, 45, 80, 10])
     y = np.array([100, 105, 143, 148, 183, 20])
