@@ -1,5 +1,5 @@
-"""Katz backoff language model over hashed word classes, trained and applied
-partition by partition."""
+"""Katz backoff language model over counts of word n-grams, held in tables that
+are partitioned by n-gram."""
 
 from __future__ import annotations
 
@@ -7,187 +7,146 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import word_hashes
+from .text import runs, word_hashes
 
-CLASS_BITS = 20
-#: Tokens whose histories one task holds.
-BUCKET_TOKENS = 4_000_000
-_CHUNK_TOKENS, _CHUNK_DOCS = 1_000_000, 50_000
+#: Words of the longest n-grams.
+ORDER = 2
 _END = np.array([1], np.uint64)  # no word hashes to this in practice
-_SLICES = 64
+_CHUNK_TOKENS = 500_000
 
 
-def _pack(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of each value, byte by byte: sorted values then
-    compress well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def _unpack(data: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
-    out = np.zeros((planes.shape[1], 8), np.uint8)
-    out[:, :width] = planes.T
-    return out.view("<u8").reshape(-1)
-
-
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """Good-Turing discount of counts 0 to 5, as Katz rescales it; where the
-    counts of counts are too few to give one between 0 and 1, half a count."""
-    n = np.bincount(np.minimum(counts, 7).astype(np.int64), minlength=8).astype(float)
-    out, common = np.ones(6), 6 * n[6] / n[1] if n[1] else 1.0
+def discounts(times: dict[int, int]) -> list[float]:
+    """Good-Turing discount of counts 1 to 5, as Katz rescales it, given how
+    many n-grams have each count from 1 to 6; where these are too few to give
+    one between 0 and 1, half a count."""
+    n = [0, *(times.get(r, 0) for r in range(1, 7))]
+    common = 6 * n[6] / n[1] if n[1] else 1.0
+    out = []
     for r in range(1, 6):
         value = ((r + 1) * n[r + 1] / (r * n[r]) - common) / (1 - common) if n[r] and common < 1 else 0.0
-        out[r] = value if 0 < value < 1 else (r - 0.5) / r
+        out.append(value if 0 < value < 1 else (r - 0.5) / r)
     return out
 
 
-def class_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Probability of each class: relative counts, less the share of classes
-    seen once, which the unseen classes divide evenly."""
-    total, unseen = counts.sum(), (counts == 0).sum()
-    if not total:
-        return np.full(len(counts), 1 / len(counts))
-    spare = min(max((counts == 1).sum() / total, 1 / (total + 1)), 0.5) if unseen else 0.0
-    return np.where(counts > 0, counts / total * (1 - spare), spare / max(unseen, 1))
+def grams(text: str | None, order: int) -> list[np.ndarray]:
+    """For each word of a text and its end: the n-gram that it closes and the
+    history before it, from the longest n-grams to pairs, and the word alone,
+    all as hashes. End tokens are the history of the first word."""
+    tokens = np.concatenate([np.repeat(_END, order - 1), word_hashes(text), _END])
+    size, out = len(tokens) - order + 1, []
+    for n in range(order, 1, -1):
+        out += [runs(tokens, n)[-size:], runs(tokens[:-1], n - 1)[-size:]]
+    return [*out, runs(tokens, 1)[-size:]]
 
 
-def pair_scores(pairs: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """log10 P(class | history class) of each distinct pair (history << 20 |
-    class, sorted), given its training count.
-
-    A seen pair has its discounted share of the history's count plus one. What
-    is left goes to the classes not seen after the history, in proportion to
-    ``classes``, so that each history's probabilities sum to one exactly.
-    """
-    history = pairs >> np.uint64(CLASS_BITS)
-    starts = np.flatnonzero(np.append(True, history[1:] != history[:-1]))
-    lower = classes[(pairs & np.uint64((1 << CLASS_BITS) - 1)).astype(np.int64)]
-    kept = counts * np.where(counts > 5, 1.0, discounts(counts)[np.minimum(counts, 5).astype(np.int64)])
-    total = np.add.reduceat(counts, starts) + 1.0
-    spare = (total - np.add.reduceat(kept, starts)) / total
-    rest = np.maximum(1 - np.add.reduceat(np.where(counts > 0, lower, 0.0), starts), 1e-12)
-    sizes = np.diff(np.append(starts, len(pairs)))
-    return np.log10(np.where(counts > 0, kept / np.repeat(total, sizes), np.repeat(spare / rest, sizes) * lower))
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
-    """Score every whole text of ``docs`` (doc_id, text, learn) by a model
-    learnt from all documents with ``learn`` true.
+def _names(order: int) -> list[str]:
+    return [name for n in range(order, 1, -1) for name in (f"gram{n}", f"past{n}")] + ["gram1"]
 
-    P(word | history) = P(class | history's class) P(word | class): a word's
-    class is 20 bits of its hash, so the class table has one size for any
-    vocabulary. Within a class, the words without a training count share one
-    count. An end token closes each text and is the history of its first word;
-    a missing or empty text is the end alone.
 
-    Returns doc_id, n_tokens, n_known (tokens with a training count),
-    train_tokens, base_score (the unigram model with 0.1 added to each count)
-    and score, both as log10. Every token goes to the task that holds its word
-    and to the one that holds its history, as a few bytes; counts never leave
-    those tasks, which return sums per document.
-    """
-    docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    shift = np.uint64(64 - CLASS_BITS)
+def count_tables(texts: DataFrame, order: int) -> dict[int, DataFrame]:
+    """For n from 1 to ``order``, every n-gram of ``texts`` (text, learn) with
+    ``n``, its count in the texts to learn from, which may be 0."""
+    names = _names(order)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CLASS_BITS, np.int64)
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                np.add.at(total, (word_hashes(text) >> shift).astype(np.int64), 1)
-                total[0] += 1
-        parts = [part.tobytes() for part in np.split(total, _SLICES)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array(parts)], names=["slice", "n"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_buffer(), np.int64) for part in table.column("n"))
-        return pa.table({"slice": table.column("slice")[:1], "n": pa.array([total.tobytes()])})
-
-    slices = docs.where("learn").select("text").mapInArrow(count, "slice int, n binary").groupBy("slice")
-    found = sorted(slices.applyInArrow(add, "slice int, n binary").collect())
-    counts = np.concatenate([np.frombuffer(row["n"], np.int64) for row in found]) if found else np.zeros(1 << CLASS_BITS, np.int64)
-    train_tokens = int(counts.sum())
-    buckets = 1 + train_tokens // BUCKET_TOKENS
-    shared = docs.sparkSession.sparkContext.broadcast(class_probabilities(counts))
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held, ids, learn, size = TaskContext.get().partitionId() << 32, [], [], [], 0
+        held, learn, size = [], [], 0
 
         def close() -> pa.RecordBatch:
-            lengths = np.array([len(tokens) for tokens in held])
-            tokens, owners = np.concatenate(held), np.repeat(np.arange(len(held)), lengths)
-            kinds = tokens >> shift
-            before = np.append(_END >> shift, kinds[:-1])
-            pairs = before << np.uint64(CLASS_BITS) | kinds
-            rows = []
-            by_word, by_pair = np.argsort(tokens), np.argsort(pairs)
-            for bucket in range(buckets):
-                words = by_word[kinds[by_word] % np.uint64(buckets) == bucket]
-                two = by_pair[before[by_pair] % np.uint64(buckets) == bucket]
-                parts = _pack(tokens[words], 8), _pack(owners[words], 2), _pack(pairs[two], 5), _pack(owners[two], 2)
-                first = (ids, lengths.tolist()) if bucket == 0 else (None, None)
-                rows.append((bucket, number, *parts, np.packbits(learn).tobytes(), len(held), *first))
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), _POST_KINDS, strict=True)], names=_POST_NAMES)
+            columns = [np.concatenate(column) for column in zip(*held, strict=True)]
+            weights = np.repeat(learn, [len(found[0]) for found in held])
+            _, first, place = np.unique(columns[0], return_index=True, return_inverse=True)
+            total = np.bincount(place, weights, len(first)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([*(pa.array(c[first].view(np.int64)) for c in columns), pa.array(total)], names=[*names, "n"])
 
         for batch in batches:
-            for doc_id, text, learns in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "text", "learn")), strict=True):
-                held.append(np.append(word_hashes(text), _END))
-                ids.append(doc_id)
+            for text, learns in zip(batch.column("text").to_pylist(), batch.column("learn").to_pylist(), strict=True):
+                held.append(grams(text, order))
                 learn.append(learns)
-                size += len(held[-1])
-                if size >= _CHUNK_TOKENS or len(held) >= _CHUNK_DOCS:
+                size += len(held[-1][0])
+                if size >= _CHUNK_TOKENS:
                     yield close()
-                    number, held, ids, learn, size = number + 1, [], [], [], 0
+                    held, learn, size = [], [], 0
         if held:
             yield close()
 
-    def score(table: pa.Table) -> pa.Table:
-        sizes = table.column("docs").to_numpy()
-        offsets = np.cumsum(sizes) - sizes
-        learn = np.concatenate([np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=n) for x, n in zip(table.column("learn"), sizes, strict=True)])
-
-        def read(keys: str, owners: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-            key = np.concatenate([_unpack(x.as_buffer(), width) for x in table.column(keys)])
-            owner = np.concatenate([_unpack(x.as_buffer(), 2).astype(np.int64) + o for x, o in zip(table.column(owners), offsets, strict=True)])
-            distinct, place = np.unique(key, return_inverse=True)
-            return distinct, place, owner, np.bincount(place, learn[owner], len(distinct))
-
-        words, place, owner, seen = read("words", "word_docs", 8)
-        kinds = (words >> shift).astype(np.int64)
-        base = np.bincount(owner, np.log10(seen + 0.1)[place], len(learn))
-        known = np.bincount(owner, (seen > 0)[place], len(learn))
-        within = np.log10(np.maximum(seen, 1) / (np.bincount(kinds, seen, 1 << CLASS_BITS)[kinds] + 1)) if len(words) else seen
-        total = np.bincount(owner, within[place], len(learn))
-        types = int((seen > 0).sum())
-        pairs, place, owner, seen = read("pairs", "pair_docs", 5)
-        if len(pairs):
-            total += np.bincount(owner, pair_scores(pairs, seen, shared.value)[place], len(learn))
-        parts = {name: pa.array([x.tobytes() for x in np.split(v, offsets[1:])]) for name, v in (("base", base), ("known", known), ("total", total))}
-        return pa.table({"chunk": table.column("chunk"), "types": pa.array([types] * len(sizes)), **parts, "ids": table.column("ids"), "lengths": table.column("lengths")})
-
-    def finish(table: pa.Table) -> pa.Table:
-        base, known, total = (sum(np.frombuffer(x.as_buffer()) for x in table.column(n)) for n in ("base", "known", "total"))
-        ids, lengths = (next(x for x in table.column(n).to_pylist() if x is not None) for n in ("ids", "lengths"))
-        types = sum(table.column("types").to_pylist())
-        base = base - np.array(lengths) * np.log10(train_tokens + 0.1 * (types + 1))
-        columns = [pa.array(ids, pa.int64()), pa.array(lengths, pa.int64()), pa.array(known.astype(np.int64))]
-        columns += [pa.array(np.full(len(ids), train_tokens)), pa.array(base), pa.array(total)]
-        return pa.table(columns, names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    posted = docs.mapInArrow(post, _POST)
-    parts = posted.groupBy("bucket").applyInArrow(
-        score, "chunk long, types long, base binary, known binary, total binary, ids array<long>, lengths array<long>"
-    )
-    result = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return parts.groupBy("chunk").applyInArrow(finish, result)
+    table, tables = texts.select("text", "learn").mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"])), {}
+    for n in range(order, 0, -1):
+        rest = [F.first(name).alias(name) for name in _names(n)[1:]]
+        table = tables[n] = table.groupBy(f"gram{n}").agg(*rest, F.sum("n").alias("n")).checkpoint()
+    return tables
 
 
-_POST = (
-    "bucket int, chunk long, words binary, word_docs binary, pairs binary, pair_docs binary, learn binary, "
-    "docs int, ids array<long>, lengths array<long>"
-)
-_POST_NAMES = [field.split()[0] for field in _POST.split(", ")]
-_POST_KINDS = [pa.int32(), pa.int64(), *[pa.binary()] * 5, pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+def backed_off(table: DataFrame, past: str, factors: list[float]) -> DataFrame:
+    """Add ``p``, the probability of each n-gram's last word after its history
+    ``past``, to a table with ``n`` and ``lower``, the word's probability after
+    the history without its first word.
+
+    A seen n-gram has its discounted share of the history's count plus one.
+    What is left goes to the words not seen after the history, in proportion to
+    ``lower``, so that each history's probabilities sum to one.
+    """
+    factor = F.element_at(F.array(*map(F.lit, factors)), F.greatest(F.least("n", F.lit(5)), F.lit(1)).cast("int"))
+    kept: Column = F.col("n") * F.when(F.col("n") > 5, 1.0).otherwise(factor)
+    sums = table.where("n > 0").groupBy(past).agg((F.sum("n") + 1.0).alias("_all"), F.sum(kept).alias("_kept"), F.sum("lower").alias("_lower"))
+    weight = (1 - F.col("_kept") / F.col("_all")) / F.greatest(1 - F.col("_lower"), F.lit(1e-12))
+    p = F.when(F.col("n") > 0, kept / F.col("_all")).otherwise(F.coalesce(weight, F.lit(1.0)) * F.col("lower"))
+    return table.join(sums, past, "left").withColumn("p", p).drop("_all", "_kept", "_lower")
+
+
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """Score every whole text of ``docs`` (doc_id, text, learn) by a model
+    learnt from all documents with ``learn`` true.
+
+    Words without a training count are one unknown word, which has the share of
+    the words seen once. An end token closes each text; a missing or empty text
+    is the end alone.
+
+    Returns doc_id, n_tokens, n_known (tokens with a training count),
+    train_tokens, base_score (the unigram model with 0.1 added to each count)
+    and score, both as log10. Counts and probabilities stay in tables by
+    n-gram; only totals and the counts of small counts reach the driver.
+    """
+    docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    tables = count_tables(docs, order)
+    seen = tables[1].where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
+    total, types, once = seen
+    unknown = min(max(once / total, 1 / (total + 1)), 0.5) if total else 1.0
+    p = F.when(F.col("n") > 0, F.col("n") / max(total, 1) * (1 - unknown)).otherwise(unknown)
+    scored = tables[1].select("gram1", p.alias("p"), F.col("n").alias("word_n"))
+    for n in range(2, order + 1):
+        times = {row["n"]: row["count"] for row in tables[n].where("n between 1 and 6").groupBy("n").count().collect()}
+        table = tables[n].select(f"gram{n}", f"past{n}", f"gram{n - 1}", "n").join(scored.withColumnRenamed("p", "lower"), f"gram{n - 1}")
+        table = table.drop(f"gram{n - 1}").checkpoint()  # read for the sums and for the n-grams
+        scored = backed_off(table, f"past{n}", discounts(times)).select(f"gram{n}", "p", "word_n")
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                some = batch.slice(start, 500)
+                found = [np.unique(grams(text, order)[0], return_counts=True) for text in some.column("text").to_pylist()]
+                keys, times = (np.concatenate(side) for side in zip(*found, strict=True))
+                rows = np.repeat(some.column("row").to_numpy(), [len(key) for key, _ in found])
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(keys.view(np.int64)), pa.array(times)], names=["row", "gram", "times"])
+
+    # Repeated rows are scored once and returned as often as they came.
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
+    posted = keyed.select("row", "text").mapInArrow(post, "row long, gram long, times long")
+    joined = posted.join(scored.withColumnRenamed(f"gram{order}", "gram"), "gram")
+    base = F.log10((F.col("word_n") + 0.1) / (total + 0.1 * (types + 1)))
+    sums = joined.groupBy("row").agg(
+        F.sum("times").alias("n_tokens"),
+        F.sum(F.when(F.col("word_n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("times") * base).alias("base_score"),
+        F.sum(F.col("times") * F.log10("p")).alias("score"),
+    )
+    copies = keyed.groupBy("row", "doc_id").agg(F.count("*").alias("copies"))
+    return sums.join(copies, "row").select(
+        "doc_id",
+        *(F.expr(f"{name} div copies").alias(name) for name in ("n_tokens", "n_known")),
+        F.lit(total).cast("long").alias("train_tokens"),
+        *((F.col(name) / F.col("copies")).alias(name) for name in ("base_score", "score")),
+        F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
+    ).drop("copy")

@@ -1,5 +1,6 @@
 """Training-data operators on small made-up rows, against brute force."""
 
+import functools
 import os
 import zlib
 from collections import Counter
@@ -182,14 +183,56 @@ def test_vector_operators_match_brute_force(spark):
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
 
 
-def test_language_model_is_normalised_and_exact_on_counts(spark, docs):
+def katz(texts, order):
+    """Plain Katz model of lists of words: a function of (history, word), and
+    the counts of single words."""
+    counts = [Counter() for _ in range(order + 1)]
+    for text in texts:
+        padded = [b""] * (order - 1) + text
+        for i in range(order - 1, len(padded)):
+            for n in range(1, order + 1):
+                counts[n][tuple(padded[i - n + 1 : i + 1])] += 1
+    followers = {}
+    for n in range(2, order + 1):
+        for gram in counts[n]:
+            followers.setdefault(gram[:-1], []).append(gram[-1])
+    factors = [[1.0, *ngram_lm.discounts(Counter(table.values()))] for table in counts]
+    total = sum(counts[1].values())
+    unknown = min(max(sum(n == 1 for n in counts[1].values()) / total, 1 / (total + 1)), 0.5)
+
+    @functools.cache
+    def share(history):
+        seen = {w: counts[len(history) + 1][*history, w] for w in followers.get(history, [])}
+        size = sum(seen.values()) + 1
+        kept = {w: n * (factors[len(history) + 1][n] if n <= 5 else 1) / size for w, n in seen.items()}
+        return kept, (1 - sum(kept.values())) / (1 - sum(p(history[1:], w) for w in seen))
+
+    def p(history, word):
+        if not history:
+            return counts[1][word,] / total * (1 - unknown) if counts[1][word,] else unknown
+        kept, weight = share(history)
+        return kept[word] if word in kept else weight * p(history[1:], word)
+
+    return p, counts[1]
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model_matches_plain_one(spark, order):
+    # Made-up texts of few words, so that n-grams of all lengths repeat.
     rng = np.random.default_rng(6)
-    lower = ngram_lm.class_probabilities(np.pad(rng.integers(0, 4, 1000), (0, (1 << 20) - 1000)))
-    assert abs(lower.sum() - 1) < 1e-9
-    pairs = (np.uint64(7) << np.uint64(20)) | np.arange(1 << 20, dtype=np.uint64)
-    counts = np.where(np.arange(1 << 20) % 50_000 == 0, 3.0, 0.0)
-    assert abs((10 ** ngram_lm.pair_scores(pairs, counts, lower)).sum() - 1) < 1e-6
-
+    texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.6, 40) if i < 500) for _ in range(80)]
+    rows = spark.createDataFrame([(i, text, i % 4 > 0) for i, text in enumerate(texts)], "doc_id long, text string, learn boolean")
+    p, known = katz([[*words(text), b""] for i, text in enumerate(texts) if i % 4], order)
+    for history in [(b"w1",) * (order - 1), (b"w2",) * (order - 1), (b"none",) * (order - 1)]:
+        assert abs(sum(p(history, word) for word, in [*known, (b"unknown",)]) - 1) < 1e-9
+    got = {r["doc_id"]: r["score"] for r in ngram_lm.score_documents(rows.repartition(5), order).collect()}
+    for i, text in enumerate(texts):
+        padded = [b""] * (order - 1) + [*words(text), b""]
+        want = sum(np.log10(p(tuple(padded[j - order + 1 : j]), padded[j])) for j in range(order - 1, len(padded)))
+        assert abs(got[i] - want) < 1e-6
+
+
+def test_language_model_is_exact_on_counts(docs):
     learn = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(True))
     got = ngram_lm.score_documents(docs.withColumn("learn", learn)).collect()
     rows = documents()
