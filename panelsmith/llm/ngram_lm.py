@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .text import runs, word_hashes
 
 #: Words of the longest n-grams.
-ORDER = 2
+ORDER = 3
 _END = np.array([1], np.uint64)  # no word hashes to this in practice
 _CHUNK_TOKENS = 500_000
 
