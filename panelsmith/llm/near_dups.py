@@ -172,21 +172,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = posted.join(shared, "posting").join(nodes.select("node", "marks"), "node").checkpoint()
 
     pairs = candidate_pairs(members.withColumn("component", F.col("node")), every=False).checkpoint()
-    pool = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    owners = nodes.join(pool, "node").select("node", "head")
-    texts = docs.select("doc_id", "text").join(owners, F.expr("doc_id <=> head"))
-    sets = texts.mapInArrow(_shingles, "node long, shingles binary")
-    sets = sets.dropDuplicates(["node"]).checkpoint()
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def members_of(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+    def shingle_sets(pool: DataFrame) -> DataFrame:
+        owners = nodes.join(pool, "node").select("node", "head")
+        texts = docs.select("doc_id", "text").join(owners, F.expr("doc_id <=> head"))
+        return texts.mapInArrow(_shingles, "node long, shingles binary").dropDuplicates(["node"]).checkpoint()
+
+    def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
         return pairs.join(left, "a").join(right, "b").mapInArrow(_similar, "a long, b long").checkpoint()
 
-    links = confirmed(pairs)
+    sets = shingle_sets(members_of(pairs))
+    links = confirmed(pairs, sets)
     groups = connected_components(links)
     joined = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = joined.groupBy("posting").agg((F.min("component") != F.max("component")).alias("split")).where("split")
-    more = confirmed(candidate_pairs(joined.join(split.select("posting"), "posting"), every=True))
+    pairs = candidate_pairs(joined.join(split.select("posting"), "posting"), every=True).checkpoint()
+    # The first search may have paired a text with none, so that it has no set yet.
+    missing = members_of(pairs).join(sets, "node", "left_anti")
+    more = confirmed(pairs, sets.union(shingle_sets(missing)))
     groups = connected_components(groups.toDF("a", "b").union(more))  # the first groups are stars already
     heads = nodes.select("node", "head").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = heads.groupBy("component").agg(F.min("head").alias("component_id"))

@@ -155,6 +155,13 @@ def test_near_duplicates_match_brute_force(docs):
     assert near_dups.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_that_the_first_search_misses_are_confirmed(docs, monkeypatch):
+    search = near_dups.candidate_pairs
+    monkeypatch.setattr(near_dups, "candidate_pairs", lambda members, every: search(members, every).where(F.lit(every)))
+    got = {r["doc_id"]: r["component_id"] for r in near_dups.near_duplicates(docs).collect()}
+    assert got[0] == got[1] == got[2] == 0 and got[10] == 10
+
+
 def test_components_of_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (51, 50), (60, 60)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
