@@ -7,10 +7,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, near_dups, ngram_lm, packing, passages, quality, sharding, token_files, topk_index, vector_dups
+from . import clustering, mixing, near_dups, ngram_lm, packing, passages, quality, resampling, sharding, token_files
+from . import topk_index, url_rules, vector_dups
 from .tokens import tokenizer_content
 
 
+#: Which hosts and paths to take pages from.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
@@ -106,3 +117,26 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document repeats from another."""
     return passages.shared_passages(read_documents(spark, tables_dir)).drop("row")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five percent of the documents, drawn by how much they resemble the
+    benchmark texts, with the weights and scores of all."""
+    return resampling.resample(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL rules allow each page; pages without a rule are allowed."""
+    rules = F.inline(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in URL_RULES.items())))
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
+    return url_rules.judge_urls(pages, spark.range(1).select(rules)).drop("url")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str, dims: int = 64) -> DataFrame:
+    """Eight clusters of the embeddings, with components scaled by 1,024 and
+    rounded down. Vectors that are NULL, of another length, or hold NULL or
+    non-finite components take no part."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").where(
+        (F.size("embedding") == dims) & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    )
+    return clustering.cluster_vectors(vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("values")))

@@ -37,3 +37,11 @@ def with_total_before(
         .withColumn(name, (F.col("_start") + F.coalesce(F.sum(size).over(inside), F.lit(0))).cast("long"))
         .drop("_start")
     )
+
+
+def in_sorted_chunks(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with ``_chunk``, numbers of ranges of about equal size that
+    follow ``order``. Rows are checkpointed, so that all later steps see the
+    same ranges. Give enough columns to tell most rows apart: equal rows stay
+    in one chunk."""
+    return rows.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id()).checkpoint()
