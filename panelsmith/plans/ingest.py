@@ -329,6 +329,12 @@ def version_bucket(width: int = VERSION_BUCKET_WIDTH) -> Column:
     return F.call_function("div", F.col("comic_id"), F.lit(width).cast("bigint")).alias("bucket")
 
 
+def in_buckets(buckets: list[int | None]) -> Column:
+    """Whether a row lies in one of ``buckets``; prunes partitions."""
+    known = F.col("bucket").isin([bucket for bucket in buckets if bucket is not None])
+    return known | (F.col("bucket").isNull() & F.lit(None in buckets))
+
+
 def raw_candidates(raw: DataFrame) -> DataFrame:
     """Raw rows as upsert candidates (not attempts, no fetch_id)."""
     return raw.select(
@@ -363,8 +369,9 @@ def merge_versions(
     versions_path: str,
     arrived: DataFrame,
     bucket_width: int = VERSION_BUCKET_WIDTH,
-) -> None:
-    """Upsert candidate rows into the latest-version table.
+) -> list[int | None] | None:
+    """Upsert candidate rows into the latest-version table; return the buckets
+    that were written, or None for a first build, which writes all.
 
     The table is partitioned by id bucket. The best candidate of every comic
     is merged with the stored rows of the buckets the candidates touch. The
@@ -377,15 +384,14 @@ def merge_versions(
     fresh = arrived.withColumn("bucket", version_bucket(bucket_width))
     if not tables.path_exists(spark, versions_path):
         write_versions(latest_versions(fresh), versions_path, bucket_width)
-        return
+        return None
     touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
     if not touched:
-        return
-    known = [bucket for bucket in touched if bucket is not None]
-    stored = spark.read.parquet(versions_path).select(*VERSION_COLUMNS, "bucket")
-    current = stored.where(F.col("bucket").isin(known) | (F.col("bucket").isNull() & F.lit(None in touched)))
+        return []
+    current = spark.read.parquet(versions_path).select(*VERSION_COLUMNS, "bucket").where(in_buckets(touched))
     latest_versions(current.unionByName(fresh)).write.mode("overwrite").parquet(_staged_merge(versions_path))
     write_versions(spark.read.parquet(_staged_merge(versions_path)), versions_path, bucket_width)
+    return touched
 
 
 def write_versions(rows: DataFrame, versions_path: str, bucket_width: int = VERSION_BUCKET_WIDTH) -> None:

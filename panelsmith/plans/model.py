@@ -50,13 +50,19 @@ def staging(raw: DataFrame) -> DataFrame:
     """One cleaned row per comic id: the latest fetch (rows tied on
     fetched_at are ordered by their content), trimmed text, blank text as
     NULL except in title, and ``title_letter_count``."""
-    latest = latest_rows(raw)
-    return with_letter_count(clean_text(latest)).select(*schemas.STAGING_COLUMNS)
+    return staged(latest_rows(raw))
 
 
-def dim_build(stage: DataFrame) -> DataFrame:
+def staged(latest: DataFrame, *extra: str) -> DataFrame:
+    """Staging rows of raw rows that hold each comic once, with any ``extra``
+    columns."""
+    return with_letter_count(clean_text(latest)).select(*schemas.STAGING_COLUMNS, *extra)
+
+
+def dim_build(stage: DataFrame, *extra: str) -> DataFrame:
     """The comic dimension: staging without fetched_at, with the payload's
-    date parts as ``publish_year``, ``publish_month`` and ``publish_day``."""
+    date parts as ``publish_year``, ``publish_month`` and ``publish_day``, and
+    any ``extra`` columns."""
     return stage.select(
         "comic_id", "title", "safe_title", "alt", "img_url", "transcript", "news", "link",
         "published_date",
@@ -64,17 +70,19 @@ def dim_build(stage: DataFrame) -> DataFrame:
         F.col("month").alias("publish_month"),
         F.col("day").alias("publish_day"),
         "title_letter_count",
+        *extra,
     )
 
 
-def fact_build(dim: DataFrame) -> DataFrame:
+def fact_build(dim: DataFrame, *extra: str) -> DataFrame:
     """The fact table: per dimension row, seeded views and review score and a
-    cost of five euros per title letter."""
+    cost of five euros per title letter, and any ``extra`` columns."""
     return dim.select(
         "comic_id",
         seeded_views(F.col("comic_id")).alias("views"),
         seeded_review_score(F.col("comic_id")).alias("review_score"),
         letter_cost(F.col("title_letter_count")).alias("cost_eur"),
+        *extra,
     )
 
 
@@ -89,8 +97,7 @@ def model(raw: DataFrame, columns: int = len(TIE_ORDER)) -> DataFrame:
     """
     latest = latest_rows(raw, columns)
     missing = {c: F.lit(None).cast(raw.schema[c].dataType) for c in TIE_ORDER[columns:]}
-    stage = with_letter_count(clean_text(latest.withColumns(missing)))
-    return dim_build(stage.select(*schemas.STAGING_COLUMNS)).select(
+    return dim_build(staged(latest.withColumns(missing))).select(
         *schemas.DIM_COLUMNS,
         seeded_views(F.col("comic_id")).alias("views"),
         seeded_review_score(F.col("comic_id")).alias("review_score"),
