@@ -279,15 +279,20 @@ def append_raw(spark: SparkSession, raw_path: str, batch: DataFrame) -> DataFram
     return spark.createDataFrame([(rows,)], "rows_appended bigint")
 
 
-def compact_raw(spark: SparkSession, raw_path: str) -> DataFrame:
+def compact_raw(spark: SparkSession, raw_path: str | tables.SwitchedTable) -> DataFrame:
     """Rewrite raw with each distinct row once, in few files; ``rows_before``
     and ``rows_after``.
 
-    The distinct rows are first written to a folder beside the table, which is
+    Readers of a ``SwitchedTable`` see the old rows until all new ones are
+    written. With a path, the distinct rows are first written to a folder beside the table, which is
     emptied after the rewrite. If a run ends in between, the next one starts by
     appending the rows that raw has lost, so rows loaded since then stay too.
     No loader may run at the same time.
     """
+    report = "rows_before bigint, rows_after bigint"
+    if isinstance(raw_path, tables.SwitchedTable):
+        raw = raw_path.read(spark)
+        return spark.createDataFrame([(raw.count(), tables.replace_table(raw.distinct(), raw_path))], report)
     staged = f"{raw_path.rstrip('/')}_compacted"
     if tables.path_exists(spark, f"{staged}/_SUCCESS"):
         tables.append_rows(tables.read_raw(spark, staged).subtract(tables.raw_before_load(spark, raw_path)), raw_path)
@@ -296,7 +301,7 @@ def compact_raw(spark: SparkSession, raw_path: str) -> DataFrame:
     raw.distinct().write.mode("overwrite").parquet(staged)
     after = tables.replace_table(tables.read_raw(spark, staged), raw_path)
     spark.createDataFrame([], schemas.RAW).write.mode("overwrite").parquet(staged)
-    return spark.createDataFrame([(before, after)], "rows_before bigint, rows_after bigint")
+    return spark.createDataFrame([(before, after)], report)
 
 
 def latest_versions(candidates: DataFrame) -> DataFrame:

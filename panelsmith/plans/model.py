@@ -119,20 +119,25 @@ class RefreshResult:
         return checks.enforce(self.report)
 
 
-def refresh_model(raw: DataFrame, dim_path: str, fact_path: str) -> RefreshResult:
+def refresh_model(
+    raw: DataFrame, dim_table: str | tables.SwitchedTable, fact_table: str | tables.SwitchedTable
+) -> RefreshResult:
     """Rebuild staging, then write the dimension, then the fact table built
     from the written dimension, then check both written tables.
 
-    Tables stay written when a check fails (there is no rollback); call
+    Readers of ``SwitchedTable`` targets see the old tables until both new ones
+    are complete; with paths, each table is overwritten in place. Tables stay
+    written when a check fails (there is no rollback); call
     ``raise_for_failures`` to fail the run after the report.
     """
     spark = raw.sparkSession
-    dim_rows = tables.replace_table(dim_build(staging(raw)), dim_path)
-    dim = tables.read_dim(spark, dim_path)
-    fact_rows = tables.replace_table(fact_build(dim), fact_path)
-    fact = tables.read_fact(spark, fact_path)
-    report = checks.check_report(dim, fact).checkpoint(eager=True)
-    return RefreshResult(dim_rows, fact_rows, report)
+    new_dim = tables.write_replacement(dim_build(staging(raw)), dim_table)
+    dim = tables.read_dim(spark, new_dim.path)
+    new_fact = tables.write_replacement(fact_build(dim), fact_table)
+    for written in (new_dim, new_fact):
+        written.publish(spark)
+    report = checks.check_report(dim, tables.read_fact(spark, new_fact.path)).checkpoint(eager=True)
+    return RefreshResult(new_dim.rows, new_fact.rows, report)
 
 
 # Reference SQL (DuckDB) over ``raw_comics``.

@@ -73,7 +73,9 @@ def _empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.CHECK_REPORT)
 
 
-def _refresh_and_check(spark: SparkSession, raw_path: str, dim_path: str, fact_path: str) -> RunResult:
+def _refresh_and_check(
+    spark: SparkSession, raw_path: str, dim_path: str | tables.SwitchedTable, fact_path: str | tables.SwitchedTable
+) -> RunResult:
     refreshed = model.refresh_model(tables.read_raw(spark, raw_path), dim_path, fact_path)
     try:
         refreshed.raise_for_failures()
@@ -87,8 +89,8 @@ def scheduled_run(
     spark: SparkSession,
     raw_path: str,
     feed: DataFrame,
-    dim_path: str,
-    fact_path: str,
+    dim_path: str | tables.SwitchedTable,
+    fact_path: str | tables.SwitchedTable,
     head_url: str = feedsrc.HEAD_URL,
 ) -> RunResult:
     """Strict load, freshness gate, then (only after a pass) rebuild of the
@@ -106,8 +108,8 @@ def backfill_and_refresh(
     raw_path: str,
     feed: DataFrame,
     rejects_path: str,
-    dim_path: str,
-    fact_path: str,
+    dim_path: str | tables.SwitchedTable,
+    fact_path: str | tables.SwitchedTable,
     head_url: str = feedsrc.HEAD_URL,
 ) -> RunResult:
     """First historical load: backfill every missing id (writing the reject

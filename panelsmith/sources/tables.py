@@ -2,11 +2,15 @@
 
 A table directory holds the tables of one deployment under fixed names, as
 ``<root>/<name>.parquet``. Writes are whole Spark jobs: an append adds the
-files of one job, a replace overwrites the directory.
+files of one job, a replace overwrites the directory. A table that is read while
+it is replaced can be a ``SwitchedTable`` of the catalog instead.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +45,47 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+@dataclass(frozen=True)
+class SwitchedTable:
+    """A catalog table whose rows are replaced all at once.
+
+    Each replacement is written to a new folder under ``folder``; one statement
+    then points the table there. A reader finds the old rows or the new ones,
+    and a query that has started goes on reading the old files. A run that
+    stops before the switch leaves the table as it was. Old folders stay: remove
+    them once no query can be reading them. For readers in other applications,
+    the session's catalog must be a shared metastore.
+    """
+
+    name: str
+    folder: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.table(self.name)
+
+    def location(self, spark: SparkSession) -> str:
+        """The folder that the table points to now, for jobs that take a path."""
+        described = spark.sql(f"DESCRIBE FORMATTED {self.name}").where("col_name = 'Location'")
+        return described.first()["data_type"]
+
+    def switch(self, spark: SparkSession, path: str) -> None:
+        """Point the table to the rows at ``path``; create it if it is missing.
+        A table cannot take rows with other columns."""
+        schema = spark.read.parquet(path).schema
+        if not spark.catalog.tableExists(self.name):
+            spark.catalog.createTable(self.name, path, "parquet", schema)
+            return
+        if [(f.name, f.dataType) for f in schema] != [(f.name, f.dataType) for f in self.read(spark).schema]:
+            raise ValueError(f"{self.name} has other columns than its replacement")
+        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{quoted}'")
+
+
+def read_table(spark: SparkSession, path: str | SwitchedTable, schema: StructType) -> DataFrame:
     """Read a Parquet table with its declared schema; a missing table is an
     error."""
+    if isinstance(path, SwitchedTable):
+        return path.read(spark)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -51,7 +93,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.FEED_FETCHES)
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_raw(spark: SparkSession, path: str | SwitchedTable) -> DataFrame:
     return read_table(spark, path, schemas.RAW)
 
 
@@ -62,11 +104,11 @@ def raw_before_load(spark: SparkSession, path: str) -> DataFrame:
     return read_raw(spark, path)
 
 
-def read_dim(spark: SparkSession, path: str) -> DataFrame:
+def read_dim(spark: SparkSession, path: str | SwitchedTable) -> DataFrame:
     return read_table(spark, path, schemas.DIM)
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
+def read_fact(spark: SparkSession, path: str | SwitchedTable) -> DataFrame:
     return read_table(spark, path, schemas.FACT)
 
 
@@ -91,14 +133,38 @@ def append_rows(batch: DataFrame, path: str) -> int:
         stored.unpersist()
 
 
-def replace_table(result: DataFrame, path: str) -> int:
-    """Overwrite a table with a query result and return the rows written,
-    counted by an observation of the write job.
+@dataclass(frozen=True)
+class Replacement:
+    """A table's new rows as written; ``publish`` makes them the table's rows."""
+
+    target: str | SwitchedTable
+    path: str
+    rows: int
+
+    def publish(self, spark: SparkSession) -> None:
+        if isinstance(self.target, SwitchedTable):
+            self.target.switch(spark, self.path)
+
+
+def write_replacement(result: DataFrame, target: str | SwitchedTable) -> Replacement:
+    """Write a query result that will replace all rows of ``target``: beside the
+    old rows for a ``SwitchedTable``, over them for a path."""
+    if isinstance(target, SwitchedTable):
+        path = f"{target.folder.rstrip('/')}/{target.name.split('.')[-1]}-{uuid.uuid4().hex}"
+        return Replacement(target, path, _observed_write(result, path, "errorifexists"))
+    return Replacement(target, target, _observed_write(result, target, "overwrite"))
+
+
+def replace_table(result: DataFrame, target: str | SwitchedTable) -> int:
+    """Replace a table with a query result and return the rows written, counted
+    by an observation of the write job.
 
-    No earlier row survives. The overwrite is not atomic: a reader during the
-    write may see a partial table.
+    No earlier row survives. With a path, a reader during the write may see a
+    partial table; with a ``SwitchedTable`` it sees the old or the new one.
     """
-    return _observed_write(result, path, "overwrite")
+    written = write_replacement(result, target)
+    written.publish(result.sparkSession)
+    return written.rows
 
 
 def _observed_write(df: DataFrame, path: str, mode: str) -> int:
