@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators.cleaning import clean_text
-from ..sources.feed import attempt_outcomes
+from ..sources.feed import attempt_outcomes, requested_id_of
 from . import model
 
 KEY = "comic_id"
@@ -125,11 +125,10 @@ def payload_id_mismatches(raw: DataFrame, feed: DataFrame) -> DataFrame:
 
     ``origin`` is 'raw' or 'landed'; a payload that landed and was loaded has
     both rows. URLs that name no id, as the latest endpoint's, are left out."""
-    digits = F.regexp_extract("source_url", r"/([0-9]+)/info\.0\.json\z", 1)
     landed = attempt_outcomes(feed.select(*schemas.FEED_FETCHES.names))
     rows = [
         side.select(
-            F.lit(origin).alias("origin"), digits.try_cast("bigint").alias("requested_id"), KEY, "source_url", "fetched_at"
+            F.lit(origin).alias("origin"), requested_id_of(F.col("source_url")).alias("requested_id"), KEY, "source_url", "fetched_at"
         )
         for origin, side in (("raw", raw), ("landed", landed))
     ]

@@ -23,9 +23,8 @@ from .. import schemas
 from ..sources import feed as feedsrc
 from ..sources import tables
 
-# Ids per block when holes are searched; one block's id set is at most this
-# many longs, so no group grows with the data.
-HOLE_BLOCK = 4096
+# Ids of one bitmap, as Spark's bitmap functions number them.
+BITMAP_IDS = 32_768
 
 NOT_FETCHED = "not_fetched"
 
@@ -64,33 +63,32 @@ def pending_ids(spark: SparkSession, mark: int, head: int) -> DataFrame:
     return id_range(spark, mark + 1, head)
 
 
-def missing_ids(raw: DataFrame, head: int, block: int = HOLE_BLOCK) -> DataFrame:
+def missing_ids(raw: DataFrame, head: int) -> DataFrame:
     """Every id in 1..head that equals no comic_id of raw.
 
-    Loaded ids are gathered per block of ``block`` consecutive ids (a set
-    combined map-side, so repeated ids cost nothing), and each block's
-    missing ids are the block's full range minus that set. Only loaded ids
-    and block numbers are shuffled; the full id range is never materialised
-    as rows before the difference.
+    Loaded ids are bits of one bitmap per 32,768 ids. Bitmaps are combined where
+    raw is read, so only they are shuffled: 4 KB for each range, however often
+    its ids repeat. The missing ids are the bits that are not set.
     """
     spark = raw.sparkSession
     if head < 1:
         return spark.createDataFrame([], "comic_id bigint")
-    blk = F.lit(block).cast("bigint")
     loaded = (
         raw.select("comic_id")
         .where(F.col("comic_id").between(1, head))
-        .groupBy(F.call_function("div", F.col("comic_id") - 1, blk).alias("block"))
-        .agg(F.collect_set("comic_id").alias("ids"))
+        .groupBy(F.bitmap_bucket_number("comic_id").alias("range"))
+        .agg(F.hex(F.bitmap_construct_agg(F.bitmap_bit_position("comic_id"))).alias("bits"))
     )
-    n_blocks = (head - 1) // block + 1
-    blocks = spark.range(0, n_blocks).select(F.col("id").alias("block"))
-    low = F.col("block") * blk + 1
-    high = F.least(F.col("block") * blk + blk, F.lit(head).cast("bigint"))
-    present = F.coalesce(F.col("ids"), F.array().cast("array<bigint>"))
-    return blocks.join(loaded, "block", "left").select(
-        F.explode(F.array_except(F.sequence(low, high), present)).alias("comic_id")
+    ranges = spark.range(1, (head - 1) // BITMAP_IDS + 2).select(F.col("id").alias("range"))
+    # Each hexadecimal digit stands for four ids, the lower four of a byte last.
+    digits = F.split(F.coalesce("bits", F.lit("0" * (BITMAP_IDS // 4))), "")
+    open_digits = ranges.join(loaded, "range", "left").select("range", F.posexplode(digits).alias("place", "digit")).where("digit <> 'F'")
+    first = (F.col("range") - 1) * BITMAP_IDS + F.col("place").bitwiseXOR(F.lit(1)) * 4 + 1
+    unset = F.filter(
+        F.array(*[F.when(F.conv("digit", 16, 10).cast("int").bitwiseAND(F.lit(1 << bit)) == 0, first + bit) for bit in range(4)]),
+        lambda comic_id: comic_id <= head,
     )
+    return open_digits.select(F.explode(unset).alias("comic_id"))
 
 
 def fetch_status(ids: DataFrame, feed: DataFrame) -> DataFrame:
@@ -112,12 +110,29 @@ def fetch_status(ids: DataFrame, feed: DataFrame) -> DataFrame:
     return feedsrc.classify(joined).withColumn("fetched", F.col("fetch_id").isNotNull())
 
 
-def not_yet_loaded(status: DataFrame, raw: DataFrame) -> DataFrame:
+def loaded_under_other_ids(raw: DataFrame, attempts: DataFrame) -> DataFrame:
+    """``source_url`` and ``fetched_at`` of the attempts that raw holds under
+    another id than the one requested.
+
+    Only raw rows from the time of ``attempts`` are read, and only the few whose
+    URL names another id, or none, are shuffled."""
+    low, high = attempts.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
+    span = [F.timestamp_micros(F.lit(end).cast("bigint")) for end in (low, high)]
+    named = feedsrc.requested_id_of(F.col("source_url"))
+    return (
+        raw.select("comic_id", "source_url", "fetched_at")
+        .where(F.col("fetched_at").between(*span) & ~named.eqNullSafe(F.col("comic_id")))
+        .select("source_url", "fetched_at")
+        .distinct()
+    )
+
+
+def not_yet_loaded(status: DataFrame, raw: DataFrame, attempts: DataFrame) -> DataFrame:
     """``status`` without the attempts that raw already holds.
 
     A payload can carry another id than the one requested. Its request then
     stays missing in raw, and would be loaded again by every run."""
-    loaded = raw.select("source_url", "fetched_at").distinct()
+    loaded = loaded_under_other_ids(raw, attempts)
     return status.join(loaded, ["source_url", "fetched_at"], "left_anti").select(*status.columns)
 
 
@@ -136,7 +151,8 @@ def _is_loadable():
 def backfill_plan(raw: DataFrame, feed: DataFrame, head: int) -> DataFrame:
     """Fetch status of every missing id whose latest attempt raw does not
     hold."""
-    return not_yet_loaded(fetch_status(missing_ids(raw, head), feed), raw)
+    attempts = feed.where(F.col("requested_id").between(1, head))
+    return not_yet_loaded(fetch_status(missing_ids(raw, head), attempts), raw, attempts)
 
 
 def backfill_rows(status: DataFrame) -> DataFrame:
@@ -259,7 +275,8 @@ def incremental_load(
     if head <= mark:
         return IncrementalResult(LOADED, None, mark, head, 0)
     relevant = feed.where(F.col("requested_id").between(mark + 1, head))
-    status = not_yet_loaded(fetch_status(pending_ids(spark, mark, head), relevant), raw).checkpoint(eager=True)
+    status = fetch_status(pending_ids(spark, mark, head), relevant)
+    status = not_yet_loaded(status, raw, relevant).checkpoint(eager=True)
     first_bad = status.where(~_is_loadable()).agg(F.min("wanted_id").alias("id")).first()["id"]
     if first_bad is not None:
         return IncrementalResult(FAILED, int(first_bad), mark, head, 0)

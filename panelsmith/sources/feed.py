@@ -37,6 +37,12 @@ _WRAPPER_SCHEMA = "p struct<" + ", ".join(f"`{k}` string" for k in PAYLOAD_KEYS)
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
+def requested_id_of(source_url: Column) -> Column:
+    """The comic id that a URL asks for; NULL if it names none, as the latest
+    endpoint's."""
+    return F.regexp_extract(source_url, r"/([0-9]+)/info\.0\.json\z", 1).try_cast("bigint")
+
+
 def payload(body: Column) -> Column:
     """The payload's eleven keys as text; NULL unless the body is exactly one
     JSON object."""

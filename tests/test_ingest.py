@@ -107,15 +107,12 @@ def test_extra_key_survives_in_raw_json(spark, workdir):
 
 
 def test_missing_ids_match_brute_force(spark):
-    rows = [(i,) for i in [3, 4, 4, 5, 9, 4097, 4098, 9000, 20000, -1, 0]]
+    rows = [(i,) for i in [3, 4, 4, 5, 8, 9, 16, 4097, 4098, 9000, 20000, 32_768, 32_769, 65_540, 99_999, -1, 0, None]]
     raw = spark.createDataFrame(rows, "comic_id bigint")
-    for head in [1, 5, 4096, 4097, 12000, 20001]:
-        got = sorted(r[0] for r in ingest.missing_ids(raw, head, block=4096).collect())
-        present = {r[0] for r in rows}
+    present = {r[0] for r in rows}
+    for head in [0, 1, 5, 7, 8, 100, 4097, 32_768, 32_770, 98_305]:
+        got = sorted(r[0] for r in ingest.missing_ids(raw, head).collect())
         assert got == [i for i in range(1, head + 1) if i not in present], head
-    for block in [1, 7, 64]:
-        got = sorted(r[0] for r in ingest.missing_ids(raw, 100, block=block).collect())
-        assert got == [i for i in range(1, 101) if i not in {3, 4, 5, 9}]
 
 
 def test_high_water_mark_of_empty_table(spark, workdir):

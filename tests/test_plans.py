@@ -48,10 +48,10 @@ def test_strict_load_pushes_the_id_window_to_the_scan(spark, root):
     assert "LessThanOrEqual(requested_id,1200)" in plan
 
 
-def test_missing_ids_gather_bounded_blocks(spark, root):
+def test_missing_ids_shuffle_bitmaps_and_no_id_lists(spark, root):
     raw = tables.read_raw(spark, f"{root}/raw_comics.parquet")
     plan = planned(ingest.missing_ids(raw, 1200))
-    assert "collect_set" in plan
+    assert "partial_bitmap_construct_agg" in plan and "collect_set" not in plan
     read = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert read == "struct<comic_id:bigint>"
 
@@ -81,3 +81,11 @@ def test_each_body_is_parsed_once(spark, root, job):
     plan = planned(job(spark, root))
     assert plan.count("from_json(") == 1
     assert plan.count("json_object_keys(") <= 1
+
+
+def test_loader_reads_raw_from_the_time_of_the_attempts(spark, data_dir):
+    raw = tables.read_raw(spark, f"{data_dir}/odd/raw_comics.parquet")
+    attempts = tables.read_feed(spark, f"{data_dir}/odd/feed_fetches.parquet").where("requested_id > 0")
+    plan = planned(ingest.loaded_under_other_ids(raw, attempts))
+    assert "GreaterThanOrEqual(fetched_at" in plan and "), LessThanOrEqua" in plan
+    assert ingest.loaded_under_other_ids(raw, attempts.limit(0)).count() == 0
