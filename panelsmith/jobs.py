@@ -18,7 +18,7 @@ from .operators import aggregates, checks, joins, topk
 from .operators.cleaning import clean_text as clean_text_op
 from .operators.cleaning import with_letter_count
 from .operators.dedup import dedup_latest as dedup_latest_op
-from .plans import audit, ingest, model, monitoring, runs
+from .plans import audit, characters, history, ingest, model, monitoring, runs
 from .sources import feed as feedsrc
 from .sources import tables
 
@@ -344,3 +344,25 @@ def payload_id_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def polling_backtest(spark: SparkSession, root: str) -> DataFrame:
     """The polling schedule replayed on the landed head polls."""
     return runs.polling_backtest(_feed(spark, root), _raw(spark, root))
+
+
+def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How often each further try for a comic succeeds."""
+    return monitoring.retry_outcomes(_feed(spark, root))
+
+
+def missing_from_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Announced comics that the stored reports lack, and where they got stuck."""
+    feed = _feed(spark, root)
+    head = ingest.latest_feed_id(feed)
+    return monitoring.missing_from_reports(feed, _raw(spark, root), _dim(spark, root), _fact(spark, root), head)
+
+
+def kpi_history(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures of the rebuilt model at each month's end."""
+    return history.kpi_history(_raw(spark, root))
+
+
+def character_report(spark: SparkSession, root: str) -> DataFrame:
+    """Comics, lines, partners and mean views per speaking character."""
+    return characters.character_report(_raw(spark, root))

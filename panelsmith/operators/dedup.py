@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 def latest_per_key(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[Column],
     tie_breakers: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per value of ``key`` (NULL is one value): the first row in
-    ``order``, ties broken by ``tie_breakers`` ascending with NULLs first.
+    """One row per value of ``key``, one or more columns (NULL is one value):
+    the first row in ``order``, ties broken by ``tie_breakers`` ascending with
+    NULLs first.
 
     Written as ``row_number() == 1`` over a window, which Catalyst plans as a
     per-key group limit on both sides of the shuffle: each map task forwards

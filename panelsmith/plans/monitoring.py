@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources import feed as feedsrc
+from . import ingest
 
 
 def fetch_outcome_summary(feed: DataFrame) -> DataFrame:
@@ -143,3 +144,96 @@ FROM d GROUP BY ALL
 
 
 PERSISTENT_FAILURES_SQL, LANDING_DELAY_SUMMARY_SQL = _more_monitoring_sql()
+
+
+def retry_outcomes(feed: DataFrame) -> DataFrame:
+    """How the first, second and each further try for a comic ends:
+    ``attempts``, ``succeeded``, ``given_up`` (failed without a later attempt)
+    and ``avg_wait_hours`` since the try before.
+
+    Tries are counted from an id's first attempt, and again after each valid
+    one. Windows run over outcome rows without bodies and keep only running
+    counts in memory."""
+    order = ["fetched_at", "fetch_id"]
+    tries = feedsrc.attempt_outcomes(feed.where(F.col("requested_id").isNotNull())).select(
+        "requested_id", *order, (F.col("outcome") == feedsrc.OK).alias("valid")
+    )
+    per_id = Window.partitionBy("requested_id").orderBy(*order)
+    earlier = per_id.rowsBetween(Window.unboundedPreceding, -1)
+    tries = tries.withColumns(
+        {
+            "successes": F.coalesce(F.sum(F.col("valid").cast("int")).over(earlier), F.lit(0)),
+            "wait": F.unix_micros("fetched_at") - F.unix_micros(F.lag("fetched_at").over(per_id)),
+            "last": F.lead("fetch_id").over(per_id).isNull(),
+        }
+    )
+    since_success = Window.partitionBy("requested_id", "successes").orderBy(*order)
+    tries = tries.withColumn("try_number", F.row_number().over(since_success).cast("bigint"))
+    return tries.groupBy("try_number").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if("valid").alias("succeeded"),
+        F.count_if(~F.col("valid") & F.col("last")).alias("given_up"),
+        (F.sum(F.when(F.col("try_number") > 1, F.col("wait"))) / F.count_if(F.col("try_number") > 1) / F.lit(3.6e9)).alias("avg_wait_hours"),
+    )
+
+
+def missing_from_reports(feed: DataFrame, raw: DataFrame, dim: DataFrame, fact: DataFrame, head: int) -> DataFrame:
+    """Every id from 1 to ``head`` that the joined reports lack, with the first
+    ``missing_step`` ('fact', 'dimension', 'load' or 'fetch') and the outcome of
+    its latest attempt (``last_outcome``, 'not_fetched' without one).
+
+    Each step looks only at the ids that the step before left open, so bodies
+    are parsed for attempts but joined for few ids."""
+    reported = dim.select("comic_id").join(fact.select("comic_id").distinct(), "comic_id", "left_semi")
+    missing = ingest.missing_ids(reported, head)
+    status = ingest.fetch_status(missing, feed.where(F.col("requested_id").between(1, head)))
+    found = status.select(F.col("wanted_id").alias("comic_id"), F.when(F.col("fetched"), F.col("outcome")).otherwise(ingest.NOT_FETCHED).alias("last_outcome"))
+    landed = feedsrc.valid_comic_attempts(feed).select(F.col("num").alias("comic_id"))
+    step = F.lit("fetch")
+    for name, source in (("load", landed), ("dimension", raw), ("fact", dim)):
+        held = source.select("comic_id").where(F.col("comic_id").between(1, head)).distinct()
+        found = found.join(held.withColumn(f"_{name}", F.lit(True)), "comic_id", "left")
+        step = F.when(F.col(f"_{name}"), name).otherwise(step)
+    return found.select("comic_id", step.alias("missing_step"), "last_outcome")
+
+
+def _tracing_sql():
+    from ..sources.feed import CLASSIFIED_ATTEMPTS_SQL, FEED_HEAD_SQL
+
+    retries = f"""
+WITH {CLASSIFIED_ATTEMPTS_SQL},
+t AS (
+  SELECT requested_id, fetched_at, fetch_id, outcome = 'ok' AS valid,
+    coalesce(sum((outcome = 'ok')::INT) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS successes,
+    epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER w) AS wait, lead(fetch_id) OVER w IS NULL AS last
+  FROM classified WHERE requested_id IS NOT NULL
+  WINDOW w AS (PARTITION BY requested_id ORDER BY fetched_at, fetch_id)
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY requested_id, successes ORDER BY fetched_at, fetch_id) AS try_number FROM t
+)
+SELECT try_number, count(*) AS attempts, count(*) FILTER (WHERE valid) AS succeeded,
+  count(*) FILTER (WHERE NOT valid AND last) AS given_up,
+  avg(wait) FILTER (WHERE try_number > 1) / 3.6e9 AS avg_wait_hours
+FROM n GROUP BY try_number
+"""
+    missing = f"""
+WITH {CLASSIFIED_ATTEMPTS_SQL}, head AS ({FEED_HEAD_SQL}),
+ids AS (SELECT CAST(i AS BIGINT) AS comic_id FROM head, range(1, head.latest_api_comic_id + 1) r(i)),
+latest AS (
+  SELECT requested_id, arg_max(outcome, (fetched_at, fetch_id)) AS outcome
+  FROM classified WHERE requested_id IS NOT NULL GROUP BY requested_id
+)
+SELECT comic_id,
+  CASE WHEN comic_id IN (SELECT d.comic_id FROM comic_dim d WHERE d.comic_id IS NOT NULL) THEN 'fact'
+       WHEN comic_id IN (SELECT r.comic_id FROM raw_comics r WHERE r.comic_id IS NOT NULL) THEN 'dimension'
+       WHEN comic_id IN (SELECT num_v FROM classified WHERE outcome = 'ok' AND requested_id IS NOT NULL) THEN 'load'
+       ELSE 'fetch' END AS missing_step,
+  coalesce(latest.outcome, 'not_fetched') AS last_outcome
+FROM ids LEFT JOIN latest ON requested_id = comic_id
+WHERE NOT (comic_id IN (SELECT d.comic_id FROM comic_dim d WHERE d.comic_id IS NOT NULL)
+       AND comic_id IN (SELECT f.comic_id FROM comic_metrics f WHERE f.comic_id IS NOT NULL))
+"""
+    return retries, missing
+
+
+RETRY_OUTCOMES_SQL, MISSING_FROM_REPORTS_SQL = _tracing_sql()

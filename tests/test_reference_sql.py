@@ -43,6 +43,8 @@ PAIRS = [
     (jobs.comic_version_history, audit.COMIC_VERSION_HISTORY_SQL),
     (jobs.persistent_failures, monitoring.PERSISTENT_FAILURES_SQL),
     (jobs.landing_delay_summary, monitoring.LANDING_DELAY_SUMMARY_SQL),
+    (jobs.retry_outcomes, monitoring.RETRY_OUTCOMES_SQL),
+    (jobs.missing_from_reports, monitoring.MISSING_FROM_REPORTS_SQL),
 ]
 
 TABLES = ["feed_fetches", "raw_comics", "comic_dim", "comic_metrics"]
