@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .draws import matrix_row, permuted
 from .numbering import with_total_before
-from .text import WORD_PATTERN, words_between
+from .text import WORD_PATTERN, word_starts
 
 #: Words of a block, the unit that the mix draws.
 BLOCK_WORDS = 128
@@ -70,7 +70,8 @@ def source_targets(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
 def mix_blocks(docs: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 29) -> DataFrame:
     """Pieces of documents in the order of the mixed output.
 
-    ``docs`` has ``source``, ``size`` (words), ``row`` (a number that stays the
+    With a column ``text``, each text is cut in one pass, and a piece carries its
+    own words only. ``docs`` has ``source``, ``size`` (words), ``row`` (a number that stays the
     same when the table is read again), ``chunk`` (a part of bounded size) and
     any columns to carry; ``sources`` comes from ``source_targets``.
     The documents of a source, end to end, are cut into blocks. Each output
@@ -113,13 +114,42 @@ def mix_blocks(docs: DataFrame, sources: DataFrame, block_words: int = BLOCK_WOR
     known = sources.select("source_id", F.col("source").alias("_source"))
     placed = docs.where("size > 0").join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     placed = with_total_before(placed, "start", "chunk", ["row"], ["source_id"], F.col("size"))
+    cut = _text_pieces(placed, block_words) if "text" in docs.columns else _numbered_pieces(placed, block_words)
+    # There are as many blocks as there is text, so neither side is ever broadcast.
+    return cut.join(slots.hint("merge"), ["source_id", "block"]).drop("block")
+
+
+def _numbered_pieces(placed: DataFrame, block_words: int) -> DataFrame:
+    """A row per document and block of its source that it lies in, with the words
+    ``low`` to ``high`` of the document in that block."""
     first, last = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     pieces = placed.withColumn("block", F.explode(F.sequence(first, last)))
     begin = F.col("block") * block_words - F.col("start")
-    pieces = pieces.withColumn("low", F.greatest(begin, F.lit(0))).withColumn(
-        "high", F.least(begin + block_words, F.col("size"))
-    )
-    return pieces.join(slots, ["source_id", "block"]).drop("block")
+    return pieces.withColumns({"low": F.greatest(begin, F.lit(0)), "high": F.least(begin + block_words, F.col("size"))})
+
+
+def _text_pieces(placed: DataFrame, block_words: int) -> DataFrame:
+    """As ``_numbered_pieces``, with ``text`` cut to these words."""
+
+    @F.pandas_udf("array<struct<block:long,low:long,high:long,text:string>>")
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
+        return pd.Series([cut_at_blocks(*row, block_words) for row in zip(texts, starts, strict=True)], dtype=object)
+
+    others = [name for name in placed.columns if name != "text"]
+    return placed.select(*others, F.inline(cut("text", "start")))
+
+
+def cut_at_blocks(text: str, start: int, block_words: int) -> list[dict]:
+    """The pieces of a text whose first word is number ``start`` of its source."""
+    data = text.encode("utf-8", "surrogatepass")
+    places = word_starts(data)
+    size, pieces = len(places) - 1, []
+    places[0] = 0  # white space before the first word belongs to it
+    for block in range(start // block_words, (start + size - 1) // block_words + 1):
+        low, high = max(block * block_words - start, 0), min((block + 1) * block_words - start, size)
+        piece = data[places[low] : places[high]].decode("utf-8", "surrogatepass")
+        pieces.append({"block": block, "low": low, "high": high, "text": piece})
+    return pieces
 
 
 def mix_documents(docs: DataFrame, block_words: int = 1024) -> DataFrame:
@@ -130,15 +160,10 @@ def mix_documents(docs: DataFrame, block_words: int = 1024) -> DataFrame:
     Most documents lie in one block and stay whole. Texts without words are not
     taken; neither is anything from an empty table.
     """
-    rows = numbered(docs.select(F.struct("*").alias("doc"), "doc_id", "source", "text")).drop("doc_id", "text")
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
-        return pd.Series([words_between(*piece) for piece in zip(texts, lows, highs, strict=True)], dtype=object)
-
-    sources = source_targets(rows.select("source", "size"))
-    pieces = mix_blocks(rows, sources, block_words).withColumn("piece", cut("doc.text", "low", "high"))
-    changed = {"text": F.col("piece")}
+    others = [name for name in docs.columns if name != "text"]
+    rows = numbered(docs.select(F.struct(*others).alias("doc"), "doc_id", "source", "text")).drop("doc_id")
+    pieces = mix_blocks(rows, source_targets(rows.select("source", "size")), block_words)
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.length("piece").cast(docs.schema["n_chars"].dataType)
-    return pieces.select(*[changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return pieces.select(*[changed[name].alias(name) if name in changed else F.col("doc")[name].alias(name) for name in docs.columns])

@@ -56,10 +56,3 @@ def word_starts(data: bytes) -> list[int]:
     """Place of each word in a UTF-8 text, and the text's end."""
     return [found.start() for found in _WORD.finditer(data)] + [len(data)]
 
-
-def words_between(text: str, low: int, high: int) -> str:
-    """The words ``low`` to ``high`` with the white space after each; the space
-    before the first word belongs to it."""
-    data = text.encode("utf-8", "surrogatepass")
-    places = word_starts(data)
-    return data[places[low] if low else 0 : places[high]].decode("utf-8", "surrogatepass")
