@@ -25,16 +25,14 @@ _TEXTS = 500
 
 
 class TextEncoder:
-    """Encodes batches of texts; remembers the ids of some hundred thousand pieces.
-
-    Names of special tokens inside a text are encoded as ordinary text.
-    """
+    """Encodes batches of texts as the tokenizer does by itself, also around names
+    of special tokens; remembers the ids of some hundred thousand pieces."""
 
     def __init__(self, content: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(content)
-        self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array | list[str | None]) -> list[np.ndarray]:
         """Ids of each text as uint32; none for a missing or empty text."""
@@ -57,10 +55,15 @@ class TextEncoder:
         return [found[cuts[i] : cuts[i + 1]] for i in order.tolist()]
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
-        if len(self._known) > _MOST_PIECES:
-            self._known.clear()
-        known = self._known
-        new = [piece for piece in pieces if piece not in known]
+        if len(self._known) > _MOST_PIECES:  # pieces in use move on from the older half
+            self._known, self._older = {}, self._known
+        known, older, new = self._known, self._older, []
+        for piece in pieces:
+            if piece not in known:
+                if piece in older:
+                    known[piece] = older[piece]
+                else:
+                    new.append(piece)
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
             for piece, coded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
