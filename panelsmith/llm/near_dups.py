@@ -85,11 +85,12 @@ def candidate_pairs(members: DataFrame, every: bool) -> DataFrame:
     """Pairs (a, b) of nodes that share a posting and collide on enough of all
     coordinates, from rows (posting, size, node, marks, component).
 
-    A list is cut into blocks of bounded size, and every pair of blocks is
-    compared in one place. With ``every``, all pairs from different components
-    are returned, each from its first common posting only. Otherwise each node
-    is paired with the most similar one and with the one that is similar to
-    most, which connects a group of copies by few pairs.
+    A list is cut into blocks of bounded size; two blocks are compared in one
+    place. With ``every``, all blocks are compared, and all pairs from different
+    components returned, each from its first common posting only. Otherwise each
+    block is compared with itself and the list's first block, and each node
+    paired with the most similar one and with the one that is similar to most.
+    That connects a group of copies by pairs in proportion to its size.
     """
     needed = least_matches(COORDINATES, SIMILARITY, MISSED)
 
@@ -131,7 +132,10 @@ def candidate_pairs(members: DataFrame, every: bool) -> DataFrame:
 
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     rows = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    others = F.sequence(F.lit(0), blocks - 1)
+    if not every:
+        others = F.when(F.col("own") == 0, others).otherwise(F.array(F.lit(0), F.col("own")))
+    rows = rows.withColumn("other", F.explode(others))
     rows = rows.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     rows = rows.withColumn("cell", F.xxhash64("posting", "low", "high")).drop("other", "size")
     return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long").distinct()
