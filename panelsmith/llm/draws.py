@@ -6,11 +6,53 @@ import math
 
 import numpy as np
 
-# NumPy draws from populations below this size; above it the normal limit of
-# the same law is rounded, which keeps all totals exact.
+# NumPy draws from populations below this size only.
 _LARGEST_POPULATION = 10**9
 
 
+def _log_factorial_rest(n: int) -> float:
+    """What log(n!) exceeds Stirling's formula by."""
+    if n < 1000:
+        return math.lgamma(n + 1) - (n + 0.5) * math.log(n) + n - math.log(2 * math.pi) / 2 if n else 0.0
+    return 1 / (12 * n)
+
+
+def log_binomial(count: int, trials: int, chance: float) -> float:
+    """Log probability of ``count`` successes. Large terms are never subtracted
+    from each other, so it is as accurate for 10**15 trials as for few."""
+
+    def excess(found: int, expected: float) -> float:
+        part = (found - expected) / expected
+        return expected * ((1 + part) * math.log1p(part) - part) if found else expected
+
+    rest = trials - count
+    out = -excess(count, trials * chance) - excess(rest, trials * (1 - chance))
+    if count and rest:
+        out += (math.log(trials / count) - math.log(2 * math.pi * rest)) / 2
+        out += _log_factorial_rest(trials) - _log_factorial_rest(count) - _log_factorial_rest(rest)
+    return out
+
+
+def _two_colours(rng: np.random.Generator, colour: int, rest: int, draws: int) -> int:
+    """How many of ``draws`` balls have the first of two colours.
+
+    Binomial counts of both colours that add up to ``draws`` follow the same law
+    as draws without replacement. So the smaller colour's count is proposed from
+    its binomial law, and accepted with the other's probability of the remainder
+    relative to its highest one.
+    """
+    if colour > rest:
+        return draws - _two_colours(rng, rest, colour, draws)
+    if not colour or not draws or draws == colour + rest:
+        return colour if draws else 0
+    chance = draws / (colour + rest)
+    highest = log_binomial(min(int((rest + 1) * chance), rest), rest, chance)
+    while True:
+        count = int(rng.binomial(colour, chance))
+        if 0 <= draws - count <= rest and math.log(1 - rng.random()) <= log_binomial(draws - count, rest, chance) - highest:
+            return count
+
+
 def hypergeometric(rng: np.random.Generator, colours: np.ndarray, draws: int) -> np.ndarray:
     """Counts per colour of ``draws`` balls taken without replacement."""
     total = int(colours.sum())
@@ -18,11 +60,9 @@ def hypergeometric(rng: np.random.Generator, colours: np.ndarray, draws: int) ->
         return rng.multivariate_hypergeometric(colours, draws, method="marginals")
     taken = np.zeros(len(colours), np.int64)
     for i, colour in enumerate(colours.tolist()):
-        rest = total - colour
-        mean = draws * colour / total if total else 0.0
-        spread = math.sqrt(max(0.0, mean * rest / max(total, 1) * (total - draws) / max(total - 1, 1)))
-        taken[i] = min(max(round(rng.normal(mean, spread)), draws - rest, 0), colour, draws)
-        draws, total = draws - int(taken[i]), rest
+        total -= colour
+        taken[i] = _two_colours(rng, colour, total, draws)
+        draws -= int(taken[i])
     return taken
 
 
