@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from panelsmith.llm import mixing, near_dups, ngram_lm, packing, passages, quality, sharding, simple8b, token_files
-from panelsmith.llm import topk_index, vector_dups
+from panelsmith.llm import draws, tokens, topk_index, vector_dups
 from panelsmith.llm.components import connected_components
 from panelsmith.llm.text import shingle_set, words
 from panelsmith.llm.tokens import TextEncoder, tokenizer_content
@@ -61,13 +61,20 @@ def test_shards_are_exact_and_uniform(spark, docs):
 def test_split_texts_encode_as_whole_ones(name):
     content = tokenizer_content(None, name)
     plain = Tokenizer.from_str(content)
-    plain.encode_special_tokens = True
-    texts = ["a  b", "a   b \n \n c", " x", "\n\nA b", "don't  's we'll.'s", "a.b,c\nD\n\nE  f", "é. é ́x", "<|endoftext|> a",
+    texts = ["a <|endoftext|> b", "a<|endoftext|>b", "<|endoftext|>", " <|endoftext|>  <|endoftext|>\n<|startoftext|>", "a  b", "a   b \n \n c", " x", "\n\nA b", "don't  's we'll.'s", "a.b,c\nD\n\nE  f", "é. é ́x", "<|endoftext|> a",
              "漢字 仮名,x", "ΣΑΣ Σ.", "", " ", "a ", "tab\t x\ty", "a \x85b\x1c c", "A**B ##c\n\n\nd", "a  b"]
     for text, ids in zip(texts, TextEncoder(content).encode(texts), strict=True):
         assert plain.encode(text, add_special_tokens=False).ids == ids.tolist(), text
 
 
+def test_encoder_remembers_pieces_in_use(monkeypatch):
+    monkeypatch.setattr(tokens, "_MOST_PIECES", 3)
+    content = tokenizer_content(None, "byte_bpe_50k.json")
+    encoder, plain = TextEncoder(content), Tokenizer.from_str(content)
+    for text in ["a b c d e", "a b x", "a y z", "a b c d", "q r s t a b"]:
+        assert encoder.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     tokenizer = tokenizer_content(None, "byte_bpe_50k.json")
     pieces = packing.token_pieces(docs, tokenizer, 128, keep_ids=True)
@@ -145,6 +152,59 @@ def test_mix_meets_targets(docs):
     assert mixing.mix_documents(docs.limit(0)).count() == 0
 
 
+def test_draws_follow_one_law_at_every_size():
+    rng = np.random.default_rng(5)
+    for colours, taken in (([600, 399], 300), ([6 * 10**8, 3 * 10**8], 10**8), ([3 * 10**9, 10**9], 10**9), ([10**12, 4 * 10**12], 3 * 10**12), ([10**9, 50], 5 * 10**8)):
+        total, share = sum(colours), colours[0] / sum(colours)
+        found = np.array([draws.hypergeometric(rng, np.array(colours), taken) for _ in range(2000)])
+        assert (found.sum(axis=1) == taken).all() and (found >= 0).all() and (found <= colours).all()
+        variance = taken * share * (1 - share) * (total - taken) / (total - 1)
+        assert abs(found[:, 0].mean() - taken * share) < 5 * (variance / 2000) ** 0.5 and 0.8 < found[:, 0].var() / variance < 1.25
+
+
+def test_shuffle_sends_every_row_anywhere_alike(spark):
+    # 40 rows in 3 partitions, shuffled 40 times: how often each row comes to each of 4 shards and first half slots.
+    rows, seen = spark.range(40).repartition(3).checkpoint(), np.zeros((40, 8))
+    for seed in range(40):
+        for r in sharding.shuffle_into_shards(rows, 4, seed).toArrow().to_pylist():
+            seen[r["id"], 2 * r["shard"] + (r["slot"] >= 5)] += 1
+    chi = ((seen - 40 / 8) ** 2 / (40 / 8)).sum()
+    assert abs(chi - 7 * 40) < 5 * (2 * 7 * 40) ** 0.5
+
+
+def test_mixed_blocks_are_joined_without_a_broadcast(docs):
+    rows = mixing.numbered(docs)
+    blocks = mixing.mix_blocks(rows, mixing.source_targets(rows), 64)
+    assert blocks.count() > 100
+    plan = blocks._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [source_id" in plan.replace("#", " ").replace("SortMergeJoin(skew=true)", "SortMergeJoin")
+
+
+def test_pairs_grow_in_proportion_to_a_group(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "BLOCK_ROWS", 32)
+    sizes, search = [], near_dups.candidate_pairs
+
+    def counted(members, every):
+        pairs = search(members, every)
+        sizes.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_dups, "candidate_pairs", counted)
+    found = []
+    for copies in (150, 300):
+        # Made-up near copies that differ in their last word.
+        rows = spark.createDataFrame([(i, f"{prose(1, 120)} end{i}") for i in range(copies)], "doc_id long, text string")
+        assert {r["component_id"] for r in near_dups.near_duplicates(rows).collect()} == {0}
+        found.append(sum(sizes))
+        sizes.clear()
+    assert found[1] < 2.6 * found[0]
+
+
+def test_near_duplicates_match_brute_force_over_many_blocks(spark, docs, monkeypatch):
+    monkeypatch.setattr(near_dups, "BLOCK_ROWS", 3)
+    test_near_duplicates_match_brute_force(docs)
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {r[0]: set(shingle_set(r[1]).tolist()) for r in documents() if r[0] is not None}
     want = {i: min([i] + [j for j in sets if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]) for i in sets}
@@ -270,7 +330,7 @@ def test_shared_passages_are_found_and_cut(docs):
     assert frozenset((10, 11)) in ids and ids <= {frozenset(p) for p in [(10, 11), (0, 1), (0, 2), (1, 2)]}
     span = next(r for r in found if {r["doc_id"], r["other_id"]} == {10, 11})
     assert abs(span["end"] - span["start"] - 80) <= 3
-    cut = passages.remove_passages(docs)
+    cut = passages.remove_passages(docs.withColumns({"_row": F.lit(1), "spans": F.lit(2)})).drop("_row", "spans")
     assert cut.columns == docs.columns and cut.count() == docs.count()
     texts = {r["doc_id"]: r["text"] for r in cut.collect()}
     probe = " ".join(prose(2, 80).split()[20:40])
