@@ -9,6 +9,7 @@ it is replaced can be a ``SwitchedTable`` of the catalog instead.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,6 +24,8 @@ RAW_TABLE = "raw_comics"
 DIM_TABLE = "comic_dim"
 FACT_TABLE = "comic_metrics"
 
+BUCKET_KEY = "comic_id"
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under the table directory ``root``."""
@@ -55,10 +58,15 @@ class SwitchedTable:
     stops before the switch leaves the table as it was. Old folders stay: remove
     them once no query can be reading them. For readers in other applications,
     the session's catalog must be a shared metastore.
+
+    With ``buckets``, a new table is kept in that many files by comic_id, each
+    sorted by it. Two tables with as many buckets are joined on comic_id, and
+    each is grouped by it, without a shuffle.
     """
 
     name: str
     folder: str
+    buckets: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.name)
@@ -68,17 +76,36 @@ class SwitchedTable:
         described = spark.sql(f"DESCRIBE FORMATTED {self.name}").where("col_name = 'Location'")
         return described.first()["data_type"]
 
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows that ``switch`` can point to. Bucketed ones are a catalog
+        table of their own until then."""
+        if self.buckets is None:
+            rows.write.parquet(path)
+            return
+        dealt = rows.repartition(self.buckets, BUCKET_KEY).write.bucketBy(self.buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
+        dealt.option("path", path).saveAsTable(self._beside(path))
+
+    def _beside(self, path: str) -> str:
+        """Name of the table that bucketed rows at ``path`` are written as."""
+        database = self.name.rpartition(".")[0]
+        return f"{database}.{path.rpartition('/')[2]}" if database else path.rpartition("/")[2]
+
     def switch(self, spark: SparkSession, path: str) -> None:
         """Point the table to the rows at ``path``; create it if it is missing.
         A table cannot take rows with other columns."""
-        schema = spark.read.parquet(path).schema
         if not spark.catalog.tableExists(self.name):
-            spark.catalog.createTable(self.name, path, "parquet", schema)
+            if self.buckets is None:
+                spark.catalog.createTable(self.name, path, "parquet", spark.read.parquet(path).schema)
+            else:
+                spark.sql(f"ALTER TABLE {self._beside(path)} RENAME TO {self.name}")
             return
+        schema = spark.read.parquet(path).schema
         if [(f.name, f.dataType) for f in schema] != [(f.name, f.dataType) for f in self.read(spark).schema]:
             raise ValueError(f"{self.name} has other columns than its replacement")
         quoted = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{quoted}'")
+        if self.buckets is not None:
+            spark.sql(f"DROP TABLE {self._beside(path)}")  # the files belong to the switched table now
 
 
 def read_table(spark: SparkSession, path: str | SwitchedTable, schema: StructType) -> DataFrame:
@@ -128,7 +155,7 @@ def append_rows(batch: DataFrame, path: str) -> int:
     try:
         if stored.isEmpty():
             return 0
-        return _observed_write(stored, path, "append")
+        return _observed(stored, lambda rows: rows.write.mode("append").parquet(path))
     finally:
         stored.unpersist()
 
@@ -150,9 +177,9 @@ def write_replacement(result: DataFrame, target: str | SwitchedTable) -> Replace
     """Write a query result that will replace all rows of ``target``: beside the
     old rows for a ``SwitchedTable``, over them for a path."""
     if isinstance(target, SwitchedTable):
-        path = f"{target.folder.rstrip('/')}/{target.name.split('.')[-1]}-{uuid.uuid4().hex}"
-        return Replacement(target, path, _observed_write(result, path, "errorifexists"))
-    return Replacement(target, target, _observed_write(result, target, "overwrite"))
+        path = f"{target.folder.rstrip('/')}/{target.name.split('.')[-1]}_{uuid.uuid4().hex}"
+        return Replacement(target, path, _observed(result, lambda rows: target.write(rows, path)))
+    return Replacement(target, target, _observed(result, lambda rows: rows.write.mode("overwrite").parquet(target)))
 
 
 def replace_table(result: DataFrame, target: str | SwitchedTable) -> int:
@@ -167,7 +194,8 @@ def replace_table(result: DataFrame, target: str | SwitchedTable) -> int:
     return written.rows
 
 
-def _observed_write(df: DataFrame, path: str, mode: str) -> int:
+def _observed(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Rows of ``df`` that ``write`` writes in its one job."""
     observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
     return int(observation.get["rows"])

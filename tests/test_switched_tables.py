@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelsmith import schemas
+from panelsmith.operators import aggregates, checks, joins
 from panelsmith.plans import ingest, model
 from panelsmith.sources import tables
 
@@ -67,3 +68,26 @@ def test_compaction_and_loads_of_a_switched_raw_table(spark, workdir, raw):
     ingest.append_raw(spark, table.location(spark), raw.limit(2))
     spark.catalog.refreshTable(table.name)
     assert table.read(spark).count() == after + 2
+
+
+def test_bucketed_tables_are_joined_and_checked_without_a_shuffle(spark, workdir, raw):
+    dim, fact = (tables.SwitchedTable(f"t_{uuid.uuid4().hex}", f"{workdir}/{name}", buckets=4) for name in ("dim", "fact"))
+    for part in (raw.where("comic_id < 300"), raw):  # created, then switched
+        result = model.refresh_model(part, dim, fact)
+    plain = [tables.read_table(spark, table.location(spark), schema) for table, schema in ((dim, schemas.DIM), (fact, schemas.FACT))]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined = joins.star_join(dim.read(spark), fact.read(spark))
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted(joined.collect(), key=str) == sorted(joins.star_join(*plain).collect(), key=str)
+        assert joined.count() == result.dim_rows == raw.select("comic_id").distinct().count()
+        # Only the last step, which brings a few figures together, is left of the shuffles.
+        for report in (checks.relationship_checks, lambda fact, dim: aggregates.yearly_summary(dim, fact)):
+            plan = report(fact.read(spark), dim.read(spark))._jdf.queryExecution().executedPlan().toString()
+            assert "hashpartitioning(comic_id" not in plan
+            assert sorted(report(fact.read(spark), dim.read(spark)).collect()) == sorted(report(plain[1], plain[0]).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    names = [table.name for table in spark.catalog.listTables() if table.name.startswith((dim.name, fact.name))]
+    assert sorted(names) == sorted([dim.name, fact.name])
