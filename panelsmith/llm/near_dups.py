@@ -22,21 +22,68 @@ COORDINATES = 256
 POSTED = 12
 #: Chance that a pair at the threshold collides on too few coordinates.
 MISSED = 1e-6
+#: Sets of up to this many shingles are compared themselves, larger ones by
+#: their signatures.
+SMALL = 256
 #: Members of a posting list that one task compares with as many others.
 BLOCK_ROWS = 2048
 
 _FACTORS = np.random.default_rng(3).integers(1, 2**62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Which 16-bit values one set holds; clear but while it is compared.
+_HELD = np.zeros(2**16 + 1, bool)
 
 
-def signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """MinHash of a set: the posted coordinates in full, and one byte of each
-    coordinate to count collisions with."""
+def marks(shingles: np.ndarray) -> bytes:
+    """What a set is compared by: its posted coordinates in full, its size, one
+    byte of each coordinate to count collisions with, unless no set that is
+    compared by these can be similar to it, and 16 bits of each shingle of a
+    small set."""
     posted = (shingles * _FACTORS[:POSTED, None]).min(axis=1)
-    short, rest = (shingles >> np.uint64(32)).astype(np.uint32), _FACTORS[POSTED:].astype(np.uint32)
-    low = np.full(len(rest), 2**32 - 1, np.uint32)
-    for start in range(0, len(short), 1024):
-        np.minimum(low, (short[start : start + 1024] * rest[:, None]).min(axis=1), out=low)
-    return posted, np.concatenate([posted.astype(np.uint8), low.astype(np.uint8)])
+    parts = [posted, np.array([len(shingles)], np.int64)]
+    if len(shingles) >= SIMILARITY * SMALL:
+        short, rest = (shingles >> np.uint64(32)).astype(np.uint32), _FACTORS[POSTED:].astype(np.uint32)
+        low = np.full(len(rest), 2**32 - 1, np.uint32)
+        for start in range(0, len(short), 1024):
+            np.minimum(low, (short[start : start + 1024] * rest[:, None]).min(axis=1), out=low)
+        parts += [posted.astype(np.uint8), low.astype(np.uint8)]
+    if len(shingles) <= SMALL:
+        parts.append(shingles.astype(np.uint16))
+    return b"".join(part.tobytes() for part in parts)
+
+
+class MarkedSets:
+    """Sets of one place of comparison, read from their marks."""
+
+    def __init__(self, marks: list[bytes]) -> None:
+        heads = np.array([np.frombuffer(mark, np.uint64, POSTED + 1) for mark in marks]).reshape(-1, POSTED + 1)
+        self.posted, self.sizes = heads[:, :POSTED], heads[:, POSTED].astype(np.int64)
+        self._near = np.zeros((len(marks), COORDINATES), np.uint8)
+        self._few = np.full((len(marks), self.sizes.max(initial=0, where=self.sizes <= SMALL)), 2**16)
+        for i, (mark, size) in enumerate(zip(marks, self.sizes.tolist(), strict=True)):
+            rest = mark[(POSTED + 1) * 8 :]
+            if size >= SIMILARITY * SMALL:
+                self._near[i], rest = np.frombuffer(rest, np.uint8, COORDINATES), rest[COORDINATES:]
+            if size <= SMALL:
+                self._few[i, :size] = np.frombuffer(rest, np.uint16)
+        self._needed = least_matches(COORDINATES, SIMILARITY, MISSED)
+
+    def similarity(self, a: int, others: np.ndarray) -> np.ndarray:
+        """Estimated similarity of set ``a`` and each of ``others``; 0 for those
+        that are not similar enough. Small sets are never underestimated."""
+        found, size, sizes = np.zeros(len(others)), self.sizes[a], self.sizes[others]
+        larger = np.maximum(sizes, size)
+        fits = np.minimum(sizes, size) >= SIMILARITY * larger
+        whole, coded = np.flatnonzero(fits & (larger <= SMALL)), np.flatnonzero(fits & (larger > SMALL))
+        if len(whole):
+            _HELD[self._few[a, :size]] = True
+            common = np.minimum(_HELD[self._few[others[whole]]].sum(axis=1), np.minimum(sizes[whole], size))
+            _HELD[self._few[a, :size]] = False
+            share = common / (sizes[whole] + size - common)
+            found[whole] = np.where(share >= SIMILARITY, share, 0)
+        if len(coded):
+            matches = (self._near[others[coded]] == self._near[a]).sum(axis=1)
+            found[coded] = np.where(matches >= self._needed, matches / COORDINATES, 0)
+        return found
 
 
 def _node(shingles: bytes) -> int | None:
@@ -46,13 +93,13 @@ def _node(shingles: bytes) -> int | None:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, nodes, marks = [], [], []
+        sizes, nodes, marked = [], [], []
         for text in batch.column("text").to_pylist():
             shingles = shingle_set(text)
             sizes.append(len(shingles))
             nodes.append(_node(shingles.tobytes()))
-            marks.append(b"".join(part.tobytes() for part in signature(shingles)) if len(shingles) else None)
-        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(marks, pa.binary())]
+            marked.append(marks(shingles) if len(shingles) else None)
+        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(marked, pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "marks"])
 
 
@@ -82,8 +129,8 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def candidate_pairs(members: DataFrame, every: bool) -> DataFrame:
-    """Pairs (a, b) of nodes that share a posting and collide on enough of all
-    coordinates, from rows (posting, size, node, marks, component).
+    """Pairs (a, b) of nodes that share a posting and are similar by their marks,
+    from rows (posting, size, node, marks, component).
 
     A list is cut into blocks of bounded size; two blocks are compared in one
     place. With ``every``, all blocks are compared, and all pairs from different
@@ -92,13 +139,10 @@ def candidate_pairs(members: DataFrame, every: bool) -> DataFrame:
     paired with the most similar one and with the one that is similar to most.
     That connects a group of copies by pairs in proportion to its size.
     """
-    needed = least_matches(COORDINATES, SIMILARITY, MISSED)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
             nodes, own, groups = (table.column(name).to_numpy() for name in ("node", "own", "component"))
-            data = np.array([np.frombuffer(mark, np.uint8) for mark in table.column("marks").to_pylist()])
-            firsts, near = data[:, : POSTED * 8].copy().view(np.uint64), data[:, POSTED * 8 :]
+            sets = MarkedSets(table.column("marks").to_pylist())
             same = table.column("low")[0] == table.column("high")[0]
             left = np.flatnonzero(own == own.min())
             right = left if same else np.flatnonzero(own != own.min())
@@ -110,16 +154,16 @@ def candidate_pairs(members: DataFrame, every: bool) -> DataFrame:
                     others = others[groups[others] != groups[a]]
                 if not len(others):
                     continue
-                matches = (near[others] == near[a]).sum(axis=1)
-                hits = others[matches >= needed]
+                similarity = sets.similarity(a, others)
+                hits = others[similarity > 0]
                 if not len(hits):
                     continue
                 if every:
-                    hits = hits[(firsts[hits] == firsts[a]).argmax(axis=1) == posting]
+                    hits = hits[(sets.posted[hits] == sets.posted[a]).argmax(axis=1) == posting]
                     found.append((np.full(len(hits), a), hits))
                 else:
                     popular[hits] += 1
-                    best.append((a, int(others[matches.argmax()]), hits))
+                    best.append((a, int(others[similarity.argmax()]), hits))
             if best:
                 pairs = [(a, b) for a, b, _ in best]
                 for a, _, hits in best:
@@ -141,19 +185,30 @@ def candidate_pairs(members: DataFrame, every: bool) -> DataFrame:
     return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long").distinct()
 
 
+def pack_shingles(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash. Two different shingles of a pair of texts
+    agree in them about once in a million pairs of a thousand words each."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def unpack_shingles(data: pa.Scalar) -> np.ndarray:
+    packed = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, 5)
+    return np.pad(packed, ((0, 0), (0, 3))).view(">u8").reshape(-1).astype(np.uint64)
+
+
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [shingle_set(text).tobytes() for text in batch.column("text").to_pylist()]
-        nodes = pa.array([_node(shingles) for shingles in sets], pa.int64())
+        sets = [shingle_set(text) for text in batch.column("text").to_pylist()]
+        nodes = pa.array([_node(shingles.tobytes()) for shingles in sets], pa.int64())
         own = pc.equal(nodes, batch.column("node"))  # a repeated doc_id may have other texts too
-        yield pa.RecordBatch.from_arrays([nodes, pa.array(sets, pa.binary())], names=["node", "shingles"]).filter(own)
+        yield pa.RecordBatch.from_arrays([nodes, pa.array(map(pack_shingles, sets), pa.binary())], names=["node", "shingles"]).filter(own)
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-            x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
+            x, y = unpack_shingles(left), unpack_shingles(right)
             both = len(np.intersect1d(x, y, assume_unique=True))
             keep.append(both >= SIMILARITY * (len(x) + len(y) - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
