@@ -200,6 +200,18 @@ def test_pairs_grow_in_proportion_to_a_group(spark, monkeypatch):
     assert found[1] < 2.6 * found[0]
 
 
+def test_marks_find_all_similar_sets_of_any_size():
+    rng = np.random.default_rng(9)
+    base = rng.integers(0, 2**63, 2000, dtype=np.uint64)
+    ends = [1, 2, 3, 4, 150, 191, 192, 193, 200, 250, 256, 257, 300, 340, 342, 400, 1600, 2000]
+    sets = [np.sort(base[:size]) for size in ends]
+    marked = near_dups.MarkedSets([near_dups.marks(shingles) for shingles in sets])
+    for a, size in enumerate(ends):
+        found = marked.similarity(a, np.arange(len(ends))) > 0
+        want = np.minimum(ends, size) >= 0.75 * np.maximum(ends, size)
+        assert (found == want).all()
+
+
 def test_near_duplicates_match_brute_force_over_many_blocks(spark, docs, monkeypatch):
     monkeypatch.setattr(near_dups, "BLOCK_ROWS", 3)
     test_near_duplicates_match_brute_force(docs)
