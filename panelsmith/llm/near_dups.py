@@ -267,5 +267,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with
     the smallest doc_id, and one of each group of rows that repeat an id and
     its text. All columns stay."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = near_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("_kept_id")).agg(F.count("*").alias("_rows")).checkpoint()
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+
+    # Only texts of repeated ids are compared with each other.
+    return rows_of(kept.where("_rows = 1")).unionByName(rows_of(kept.where("_rows > 1")).dropDuplicates(["doc_id", "text"]))
