@@ -371,6 +371,24 @@ def test_chains_skip_gaps_but_keep_order():
     assert [part[:2] for part in best] == [(0, 100), (40, 143), (80, 183)]
 
 
+def test_changed_passages_are_found(spark):
+    """Pairs of made-up documents share 80 words, of which every tenth is changed."""
+    rows = []
+    for i in range(60):
+        shared = prose(1000 + i, 80).split()
+        changed = [f"new{i}x{n}" if n % 10 == i % 10 else word for n, word in enumerate(shared)]
+        rows += [(2 * i, f"{prose(2000 + i, 70)} {' '.join(shared)}"), (2 * i + 1, f"{' '.join(changed)} {prose(3000 + i, 90)}")]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["doc_id"] // 2 == r["other_id"] // 2 and r["identity"] >= 0.8 for r in found)
+    assert len({r["doc_id"] // 2 for r in found}) >= 0.8 * 60
+
+
+def test_matches_spread_over_their_runs():
+    x, y = passages.spread_out(np.array([3, 50]), np.array([7, 9]), np.array([0, 2 * passages.WINDOW + 1]))
+    assert x.tolist() == [3, 50, 50 + passages.WINDOW, 50 + 2 * passages.WINDOW, 51 + 2 * passages.WINDOW]
+    assert (x - y).tolist() == [-4, 41, 41, 41, 41]
+
+
 def test_equal_passage_counts_whatever_surrounds_it():
     a = np.arange(400)
     b = a + 1000
