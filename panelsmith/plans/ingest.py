@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..operators.dedup import latest_per_key
 from ..sources import feed as feedsrc
 from ..sources import tables
 
@@ -337,15 +338,27 @@ def latest_versions(candidates: DataFrame) -> DataFrame:
     )
 
 
-# Ids per partition of the latest-version table; an upsert rewrites only the
-# partitions its input touches.
+# Ids per partition of the latest-version table; an upsert reads and writes only
+# the partitions its input touches.
 VERSION_BUCKET_WIDTH = 1 << 16
 
 # Tasks, and so files, that one bucket is written by.
 FILES_PER_BUCKET = 4
 
+# A bucket is written anew once it has more rows per comic, or more files, than this.
+ROWS_PER_COMIC, MOST_FILES = 2, 8 * FILES_PER_BUCKET
+
 VERSION_COLUMNS = schemas.RAW_COLUMNS + ["_is_attempt", "_fetch_id"]
 
+# ``_version`` counts a comic's stored rows: the greatest is the latest.
+STORED_VERSIONS = T.StructType([
+    *schemas.RAW.fields,
+    T.StructField("_is_attempt", T.IntegerType()),
+    T.StructField("_fetch_id", T.LongType()),
+    T.StructField("_version", T.LongType()),
+    T.StructField("bucket", T.LongType()),
+])
+
 
 def version_bucket(width: int = VERSION_BUCKET_WIDTH) -> Column:
     return F.call_function("div", F.col("comic_id"), F.lit(width).cast("bigint")).alias("bucket")
@@ -379,11 +392,47 @@ def _staged_merge(versions_path: str) -> str:
     return f"{versions_path.rstrip('/')}_merge"
 
 
-def finish_merge(spark: SparkSession, versions_path: str) -> None:
-    """Write the last staged merge again, in case a run ended while it was
-    being written. Nothing changes if it had been written."""
+def stored_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the latest-version table or its staging folder as they are
+    stored, superseded ones included."""
+    return spark.read.schema(STORED_VERSIONS).parquet(path)
+
+
+def newest_rows(stored: DataFrame) -> DataFrame:
+    """The row of each comic with the greatest ``_version``."""
+    return latest_per_key(stored, "comic_id", [F.col("_version").desc_nulls_last()])
+
+
+def _beside_stored(spark: SparkSession, versions_path: str, buckets: list[int | None]) -> DataFrame:
+    """The staged rows with ``_rank``, by which versions of a comic are compared,
+    and ``_held``, the number and rank of the comic's latest stored row. Of the
+    stored rows only these columns are read."""
+    rank = F.struct("fetched_at", "_is_attempt", "_fetch_id")
+    stored = stored_versions(spark, versions_path).where(in_buckets(buckets))
+    held = stored.groupBy(F.col("comic_id").alias("_id")).agg(
+        F.max(F.struct(F.coalesce("_version", F.lit(0)).alias("number"), rank.alias("rank"))).alias("_held")
+    )
+    staged = stored_versions(spark, _staged_merge(versions_path)).withColumn("_rank", rank)
+    return staged.join(held, F.col("comic_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+
+
+def _add_staged(spark: SparkSession, versions_path: str, bucket_width: int) -> list[int | None]:
+    """Append the staged rows that are newer than the stored ones of their
+    comics; return the buckets of all staged rows."""
+    staged = stored_versions(spark, _staged_merge(versions_path))
+    touched = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
+    if touched:
+        newer = _beside_stored(spark, versions_path, touched).where("_held is null or _rank > _held.rank")
+        numbered = newer.withColumn("_version", F.coalesce(F.col("_held.number") + 1, "_version", F.lit(0)))
+        write_versions(numbered.drop("_rank", "_held"), versions_path, bucket_width, "append")
+    return touched
+
+
+def finish_merge(spark: SparkSession, versions_path: str, bucket_width: int = VERSION_BUCKET_WIDTH) -> None:
+    """Add what the table lacks of the rows staged last, in case a run ended
+    while they were being written. Nothing changes if they had been written."""
     if tables.path_exists(spark, f"{_staged_merge(versions_path)}/_SUCCESS"):
-        write_versions(spark.read.parquet(_staged_merge(versions_path)), versions_path)
+        _add_staged(spark, versions_path, bucket_width)
 
 
 def merge_versions(
@@ -393,35 +442,56 @@ def merge_versions(
     bucket_width: int = VERSION_BUCKET_WIDTH,
 ) -> list[int | None] | None:
     """Upsert candidate rows into the latest-version table; return the buckets
-    that were written, or None for a first build, which writes all.
+    of the candidates, or None for a first build, which writes all.
 
     The table is partitioned by id bucket. The best candidate of every comic
-    is merged with the stored rows of the buckets the candidates touch. The
-    merge is written to a staging folder beside the table, which the next merge
-    reuses, and the touched partitions are overwritten from it; untouched
-    buckets are neither read nor written. Before the first build there is
-    nothing to merge with, and the rows are written directly. Only the numbers
-    of the touched buckets, one per 65,536 ids, reach the driver.
+    goes to a staging folder beside the table, which the next merge reuses, and
+    from there into the table if it is newer than the comic's stored rows, so a
+    merge writes in proportion to what arrived. Superseded rows stay until
+    :func:`fold_versions` drops them. Before the first build there is nothing to
+    compare with, and the rows are written directly. Only the numbers of the
+    touched buckets, one per 65,536 ids, reach the driver.
     """
-    fresh = arrived.withColumn("bucket", version_bucket(bucket_width))
+    best = latest_versions(arrived.withColumn("bucket", version_bucket(bucket_width))).withColumn("_version", F.lit(0).cast("bigint"))
     if not tables.path_exists(spark, versions_path):
-        write_versions(latest_versions(fresh), versions_path, bucket_width)
+        write_versions(best, versions_path, bucket_width)
         return None
-    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return []
-    current = spark.read.parquet(versions_path).select(*VERSION_COLUMNS, "bucket").where(in_buckets(touched))
-    latest_versions(current.unionByName(fresh)).write.mode("overwrite").parquet(_staged_merge(versions_path))
-    write_versions(spark.read.parquet(_staged_merge(versions_path)), versions_path, bucket_width)
-    return touched
-
-
-def write_versions(rows: DataFrame, versions_path: str, bucket_width: int = VERSION_BUCKET_WIDTH) -> None:
-    """Overwrite the bucket partitions present in ``rows``. A bucket's rows go
-    to a few tasks by id range, so the number of files does not grow with that
-    of shuffle partitions."""
+    best.write.mode("overwrite").parquet(_staged_merge(versions_path))
+    return _add_staged(spark, versions_path, bucket_width)
+
+
+def merged_rows(spark: SparkSession, versions_path: str, buckets: list[int | None]) -> DataFrame:
+    """Rows of the last merge that are now their comics' latest versions, also
+    if the table had them before."""
+    latest = _beside_stored(spark, versions_path, buckets).where("_rank = _held.rank")
+    return latest.withColumn("_version", F.col("_held.number")).drop("_rank", "_held")
+
+
+def fold_versions(
+    spark: SparkSession, versions_path: str, buckets: list[int | None], bucket_width: int = VERSION_BUCKET_WIDTH
+) -> list[int | None]:
+    """Write those of ``buckets`` anew, without superseded rows, that hold many
+    of them or many files; return these buckets."""
+    stored = stored_versions(spark, versions_path).where(in_buckets(buckets))
+    files = F.size(F.collect_set("_metadata.file_path"))
+    per_comic = stored.groupBy("bucket", "comic_id").agg(F.count("*").alias("n")).groupBy("bucket").agg((F.sum("n") / F.count("*")).alias("n"))
+    crowded = per_comic.where(F.col("n") > ROWS_PER_COMIC).select("bucket")
+    crowded = crowded.union(stored.groupBy("bucket").agg(files.alias("n")).where(F.col("n") > MOST_FILES).select("bucket"))
+    found = [r["bucket"] for r in crowded.distinct().collect()]
+    if found:
+        newest_rows(stored.where(in_buckets(found))).write.mode("overwrite").parquet(_staged_merge(versions_path))
+        write_versions(stored_versions(spark, _staged_merge(versions_path)), versions_path, bucket_width)
+    return found
+
+
+def write_versions(
+    rows: DataFrame, versions_path: str, bucket_width: int = VERSION_BUCKET_WIDTH, mode: str = "overwrite"
+) -> None:
+    """Overwrite the bucket partitions present in ``rows``, or append to them. A
+    bucket's rows go to a few tasks by id range, so the number of files does not
+    grow with that of shuffle partitions."""
     span = F.call_function("div", F.col("comic_id"), F.lit(max(1, bucket_width // FILES_PER_BUCKET)).cast("bigint"))
-    rows.repartition("bucket", span).write.mode("overwrite").option(
+    rows.repartition("bucket", span).write.mode(mode).option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("bucket").parquet(versions_path)
 
@@ -430,7 +500,7 @@ def read_versions(spark: SparkSession, versions_path: str) -> DataFrame:
     """The latest-version table: one row per comic, the fifteen raw columns."""
     if not tables.path_exists(spark, versions_path):
         return spark.createDataFrame([], schemas.RAW)
-    return spark.read.parquet(versions_path).select(*schemas.RAW_COLUMNS)
+    return newest_rows(stored_versions(spark, versions_path)).select(*schemas.RAW_COLUMNS)
 
 
 def merge_latest_versions(
@@ -444,7 +514,8 @@ def merge_latest_versions(
     """
     candidates = raw_candidates(raw).unionByName(attempt_candidates(feed))
     finish_merge(spark, versions_path)
-    merge_versions(spark, versions_path, candidates)
+    if touched := merge_versions(spark, versions_path, candidates):
+        fold_versions(spark, versions_path, touched)
     return read_versions(spark, versions_path)
 
 

@@ -188,6 +188,30 @@ def test_upsert_rewrites_only_touched_buckets(spark, workdir):
     assert got == {5: "raw 5", 150: "edited", 250: "raw 250"}
 
 
+def test_a_merge_stores_only_newer_versions_until_buckets_are_folded(spark, workdir, monkeypatch):
+    path = f"{workdir}/versions"
+
+    def merge(day, title):
+        at = T0 + dt.timedelta(days=day)
+        rows = [(100 + day, 7, "a", at, at, 200, json.dumps(comic_payload(7, title=title)), None)]
+        return ingest.merge_versions(spark, path, ingest.attempt_candidates(spark.createDataFrame(rows, schemas.FEED_FETCHES)), 100)
+
+    def seven():
+        return ingest.read_versions(spark, path).where("comic_id = 7").first()["title"]
+
+    ingest.merge_versions(spark, path, ingest.attempt_candidates(make_feed(spark, list(range(1, 51)))), 100)
+    for day in (40, 41, 30, 41):  # an older version and a repeated one add nothing
+        assert merge(day, f"day {day}") == [0]
+    assert ingest.stored_versions(spark, path).count() == 52
+    assert seven() == "day 41" and ingest.read_versions(spark, path).count() == 50
+    assert ingest.fold_versions(spark, path, [0], 100) == []
+    monkeypatch.setattr(ingest, "MOST_FILES", 1)
+    assert ingest.fold_versions(spark, path, [0], 100) == [0]
+    assert ingest.stored_versions(spark, path).count() == 50 and seven() == "day 41"
+    ingest.finish_merge(spark, path, 100)
+    assert ingest.stored_versions(spark, path).count() == 50
+
+
 def test_reruns_append_nothing_when_a_payload_names_another_id(spark, workdir):
     # Made-up payloads: requests for 3 and 6 answer with the ids 1 and 2.
     bodies = {3: json.dumps(comic_payload(1)), 6: json.dumps(comic_payload(2))}
