@@ -53,7 +53,9 @@ class LiveModel:
         def stored(rows: DataFrame) -> DataFrame:
             return rows if buckets is None else rows.where(ingest.in_buckets(buckets))
 
-        versions = ingest.newest_rows(stored(ingest.stored_versions(spark, self.versions_path)).drop("source_url", "raw_json"))
+        versions = stored(ingest.stored_versions(spark, self.versions_path)).drop("source_url", "raw_json")
+        if not versions.where("_version > 0").isEmpty():  # else each comic has one row
+            versions = ingest.newest_rows(versions)
         _replace_buckets(model.dim_build(model.staged(versions, *extra), *extra), self.dim_path)
         _replace_buckets(model.fact_build(stored(spark.read.parquet(self.dim_path)), *extra), self.fact_path)
 
