@@ -37,6 +37,9 @@ DEFAULT_TIMEOUT = 30.0
 # Requests each fetch task keeps in flight.
 DEFAULT_CONCURRENCY = 4
 
+# Answer for a missing file of a ``file://`` feed.
+_NOT_FOUND = "<html><body>404 Not Found</body></html>"
+
 
 def comic_url(base_url: str, comic_id: int) -> str:
     return f"{base_url.rstrip('/')}/{comic_id}/info.0.json"
@@ -47,8 +50,12 @@ def head_url(base_url: str) -> str:
 
 
 def _get(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
-    """(status, body, transport error) of one GET."""
+    """(status, body, transport error) of one GET. Local files are opened
+    directly, which takes a tenth of the time of a request."""
     try:
+        if url.startswith("file:///") and "#" not in url:
+            with open(urllib.request.url2pathname(url.removeprefix("file://")), "rb") as file:
+                return 200, file.read().decode("utf-8", errors="replace"), None
         with urllib.request.urlopen(url, timeout=timeout) as response:
             status = getattr(response, "status", None) or 200
             return status, response.read().decode("utf-8", errors="replace"), None
@@ -56,8 +63,10 @@ def _get(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
         return err.code, err.read().decode("utf-8", errors="replace"), None
     except urllib.error.URLError as err:
         if url.startswith("file:") and isinstance(err.reason, FileNotFoundError):
-            return 404, "<html><body>404 Not Found</body></html>", None
+            return 404, _NOT_FOUND, None
         return None, None, str(err.reason)
+    except FileNotFoundError:
+        return 404, _NOT_FOUND, None
     except (TimeoutError, OSError) as err:
         return None, None, str(err) or type(err).__name__
 
@@ -104,12 +113,14 @@ def _fetcher(base_url: str, timeout: float, clock: Callable[[], float], concurre
         ctx = TaskContext.get()
         next_id = _attempt_ids(ctx.partitionId() if ctx else 0)
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            # Threads only pay where requests wait for an answer.
+            each = map if base_url.startswith("file:///") else pool.map
             for batch in batches:
                 wanted = [None if pd.isna(v) else int(v) for v in batch["requested_id"]]
                 rows = [
                     (next_id(sent, requested is None), requested, url, _utc_micros(sent), _utc_micros(landed),
                      status, body, error)
-                    for requested, url, sent, landed, status, body, error in pool.map(one, wanted)
+                    for requested, url, sent, landed, status, body, error in each(one, wanted)
                 ]
                 frame = pd.DataFrame(rows, columns=columns)
                 frame["requested_id"] = frame["requested_id"].astype("Int64")

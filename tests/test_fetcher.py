@@ -104,3 +104,16 @@ def test_attempt_ids_never_repeat_with_a_fixed_clock():
     assert len(set(ids)) == len(ids) and max(ids) < 2**63
     with pytest.raises(ValueError):
         _attempt_ids(1 << 16)
+
+
+def test_local_files_are_read_without_requests(tmp_path, monkeypatch):
+    def refuse(*args, **options):
+        raise AssertionError("a request was made")
+
+    monkeypatch.setattr(fetcher.urllib.request, "urlopen", refuse)
+    (tmp_path / "7 a").mkdir()
+    (tmp_path / "7 a" / "info.0.json").write_text("{}")
+    assert fetcher._get(f"file://{tmp_path}/7%20a/info.0.json", 1) == (200, "{}", None)
+    assert fetcher._get(f"file://{tmp_path}/8/info.0.json", 1)[0] == 404
+    status, body, error = fetcher._get(f"file://{tmp_path}/7%20a", 1)  # a folder
+    assert (status, body) == (None, None) and error
