@@ -364,6 +364,19 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert max(held.values()) == 1
 
 
+def test_only_runs_without_rare_seeds_are_looked_up():
+    words_of = np.random.default_rng(5).integers(0, 2**63, 400).astype(np.uint64)
+    place = passages.seeds(words_of)[0]
+    assert passages.unpaired_runs(words_of, place).tolist() == list(range(351))
+    assert not len(passages.unpaired_runs(words_of, place[:1])) and not len(passages.unpaired_runs(words_of[:49], place))
+    start = passages.unpaired_runs(words_of, place[(place >= 100) & (place < 300)])
+    assert {*range(100, 251)} <= {*start.tolist()} <= {*range(60, 291)}
+    # The same run in another text is looked up there too, whatever surrounds it.
+    other = np.concatenate([words_of[300:], words_of[150:200], words_of[:90]])
+    frequent = [p for p in passages.seeds(other)[0].tolist() if 100 <= p <= 145 and p + 50 in place]
+    assert 100 in passages.unpaired_runs(other, np.array(frequent))
+
+
 def test_chains_skip_gaps_but_keep_order():
     x = np.array([0, 5, 40, 45, 80, 10])
     y = np.array([100, 105, 143, 148, 183, 20])
