@@ -14,7 +14,7 @@ import corpus_pipeline
 from panelsmith.llm import mixing, near_dups, ngram_lm, packing, passages, quality, sharding, simple8b, token_files
 from panelsmith.llm import draws, tokens, topk_index, vector_dups
 from panelsmith.llm.components import connected_components
-from panelsmith.llm.text import shingle_set, words
+from panelsmith.llm.text import runs, shingle_set, spread, words
 from panelsmith.llm.tokens import TextEncoder, tokenizer_content
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row string"
@@ -364,6 +364,14 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert max(held.values()) == 1
 
 
+def test_long_runs_hash_like_short_ones():
+    hashes = np.random.default_rng(6).integers(0, 2**63, 90).astype(np.uint64)
+    total = np.zeros(41, np.uint64)
+    for i in range(50):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + 41]
+    assert (runs(hashes, 50) == spread(total)).all() and not len(runs(hashes[:49], 50))
+
+
 def test_only_runs_without_rare_seeds_are_looked_up():
     words_of = np.random.default_rng(5).integers(0, 2**63, 400).astype(np.uint64)
     place = passages.seeds(words_of)[0]
