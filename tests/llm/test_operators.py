@@ -4,6 +4,7 @@ import functools
 import os
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -311,6 +312,28 @@ def test_language_model_matches_plain_one(spark, order):
         assert abs(got[i] - want) < 1e-6
 
 
+def test_language_model_splits_frequent_histories(spark, monkeypatch):
+    # Made-up texts, in many chunks and buckets, with histories of any frequency.
+    monkeypatch.setattr(ngram_lm, "_BUCKET_TOKENS", 400)
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.5, 40) if i < 500) for _ in range(60)]
+    rows = spark.createDataFrame([(i, text, i % 4 > 0) for i, text in enumerate(texts)], "doc_id long, text string, learn boolean").repartition(5)
+    whole, split = ({r["doc_id"]: r["score"] for r in ngram_lm.score_documents(rows, frequent=most).collect()} for most in (10**6, 3))
+    assert len(whole) == 60 and all(abs(split[i] - score) < 1e-9 for i, score in whole.items())
+
+
+def test_language_model_keeps_few_bytes_a_word(spark):
+    # Made-up texts of frequent and rare words.
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{int(i)}" for i in rng.zipf(1.3, 1000)) for _ in range(300)]
+    rows = spark.createDataFrame([(i, text, i % 10 > 0) for i, text in enumerate(texts)], "doc_id long, text string, learn boolean").coalesce(1)
+    folder = Path(spark.sparkContext._jsc.sc().getCheckpointDir().get().removeprefix("file:"))
+    before = set(folder.rglob("part-*"))
+    scored = ngram_lm.score_documents(rows)
+    assert sum(file.stat().st_size for file in set(folder.rglob("part-*")) - before) < 15 * 300_000
+    assert scored.count() == 300
+
+
 def test_language_model_is_exact_on_counts(docs):
     learn = F.coalesce(F.col("doc_id") % 4 != 0, F.lit(True))
     got = ngram_lm.score_documents(docs.withColumn("learn", learn)).collect()
