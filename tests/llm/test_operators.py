@@ -76,6 +76,17 @@ def test_encoder_remembers_pieces_in_use(monkeypatch):
         assert encoder.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_before_stops_are_encoded_once(name):
+    content = tokenizer_content(None, name)
+    encoder, plain = TextEncoder(content), Tokenizer.from_str(content)
+    text = "one two, two. two one, one."
+    assert encoder.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert set(encoder._known) == {"one", " two", " one", ",", "."}
+    text = "a |b | c| two|one || x.|,y |"  # new pieces with the character that parts them
+    assert encoder.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_fills_sequences_without_gaps(docs):
     tokenizer = tokenizer_content(None, "byte_bpe_50k.json")
     pieces = packing.token_pieces(docs, tokenizer, 128, keep_ids=True)
